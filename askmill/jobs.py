@@ -12,6 +12,7 @@ from askmill.plans import (
     feeds,
     imports,
     integrity,
+    learning,
     loading,
     lookups,
     network,
@@ -33,6 +34,7 @@ _MODULES = (
     threads,
     network,
     estimates,
+    learning,
     integrity,
     imports,
     saves,

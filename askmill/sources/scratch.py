@@ -10,7 +10,7 @@ from functools import cache
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from askmill.sources import files
 
@@ -56,8 +56,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and take the named aggregates over them in the same pass."""
-    observation = Observation()
-    columns = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *columns)), observation.get
+def materialize_with(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and take the named aggregates over what was written."""
+    # An Observation would save the second scan, but in Spark 4.1 it leaves the session unable to
+    # serialize any MLlib model that has a training summary.
+    stored = materialize(rows)
+    [measured] = stored.agg(*[each.alias(name) for name, each in measures.items()]).collect()
+    return stored, measured.asDict()
