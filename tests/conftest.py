@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from askmill import build_session
-from tests.support import settings
+from tests.odd_data import odd_tables, write_in_pieces
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -37,3 +40,18 @@ def as_if_large(spark, monkeypatch):
     }
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_folder(odd, tmp_path_factory):
+    return write_in_pieces(tmp_path_factory.mktemp("odd"), odd, 2)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

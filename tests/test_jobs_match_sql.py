@@ -15,3 +15,16 @@ def check(spark, name, folder):
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_the_sample_data(spark, data_root, name):
     check(spark, name, data_root / "sf0.01")
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_on_odd_rows_with_the_plans_of_huge_tables(spark, odd_folder, as_if_large, name):
+    check(spark, name, odd_folder)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_folder, name):
+    if name in EXACT_JOBS:
+        check(spark, name, empty_folder)
+    else:
+        assert JOBS[name](spark, empty_folder).isEmpty()
