@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from askmill.operators.joins import lookup
 from askmill.operators.trees import Forest
-from askmill.schema import STORED_TABLES, foreign_keys_of
+from askmill.schema import STORED_TABLES, foreign_keys_of, parents_first
+from askmill.session import side_by_side
 from askmill.sources.dataset import Tables
 from askmill.sources.scratch import materialize
 
@@ -15,16 +16,20 @@ from askmill.sources.scratch import materialize
 def cascade_of_orphans(tables: Tables) -> dict[str, DataFrame]:
     """Per table with foreign keys, the ``id`` of each row to remove and whether it is ``direct``.
 
-    A direct row points at a parent that never existed; the others at one that is removed. The
-    tables are declared parents first, so each is visited once.
+    A direct row points at a parent that never existed; the others at one that is removed. Taking
+    the tables parents first means that each is visited once.
     """
     removed: dict[str, DataFrame] = {}
-    for name in filter(foreign_keys_of, STORED_TABLES):
+
+    def doomed_rows(name: str) -> DataFrame:
         rows = _with_fate_of_parents(tables, name, removed)
         for key in foreign_keys_of(name):
             if key.parent == name:
                 rows = _pass_down(materialize(rows), key.column)
-        removed[name] = materialize(rows.where("doomed").select("id", "direct"))
+        return materialize(rows.where("doomed").select("id", "direct"))
+
+    for wave in parents_first(filter(foreign_keys_of, STORED_TABLES)):
+        removed |= zip(wave, side_by_side(tables[wave[0]].sparkSession, doomed_rows, wave))
     return removed
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,18 +74,22 @@ def repeated_ids(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def orphans(tables: Tables, keys: Iterable[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+def orphans(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """Every non-null value of the foreign keys that no parent row has, with the row that holds it."""
     found = union_all(
         lookup(pointers, ids_as(tables[parent], "value"), "value", "left_anti", spread_by="id")
         for parent, pointers in _pointers_by_parent(tables, keys).items()
     )
     return found.select(
-        "table_name", "column_name", "id", "parent_table", F.col("value").alias("missing_id")
+        F.get(F.lit([key.table for key in keys]), "key").alias("table_name"),
+        F.get(F.lit([key.column for key in keys]), "key").alias("column_name"),
+        "id",
+        F.get(F.lit([key.parent for key in keys]), "key").alias("parent_table"),
+        F.col("value").alias("missing_id"),
     )
 
 
-def referenced_parents(tables: Tables, keys: Iterable[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+def referenced_parents(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """The rows that the foreign keys point at, with the number of rows that point at each."""
     return union_all(
         pointers.groupBy(F.col("value").alias("id"))
@@ -96,16 +100,10 @@ def referenced_parents(tables: Tables, keys: Iterable[ForeignKey] = FOREIGN_KEYS
     )
 
 
-def _pointers_by_parent(tables: Tables, keys: Iterable[ForeignKey]) -> dict[str, DataFrame]:
+def _pointers_by_parent(tables: Tables, keys: Sequence[ForeignKey]) -> dict[str, DataFrame]:
     """The values of the keys, pooled per parent table so that each parent is joined once."""
     pools: dict[str, list[DataFrame]] = {}
-    for key in keys:
-        pointers = tables[key.table].select(
-            F.lit(key.table).alias("table_name"),
-            F.lit(key.column).alias("column_name"),
-            "id",
-            F.lit(key.parent).alias("parent_table"),
-            F.col(key.column).alias("value"),
-        )
+    for number, key in enumerate(keys):
+        pointers = tables[key.table].select(F.lit(number), "id", key.column).toDF("key", "id", "value")
         pools.setdefault(key.parent, []).append(pointers.where(F.col("value").isNotNull()))
     return {parent: union_all(pool) for parent, pool in pools.items()}

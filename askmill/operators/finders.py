@@ -14,7 +14,7 @@ from askmill.functions.text import text_key
 from askmill.operators.associations import through
 from askmill.operators.counts import count_by
 from askmill.operators.frames import union_all
-from askmill.operators.joins import lookup
+from askmill.operators.joins import ids_as, lookup
 from askmill.schema import FORUM_TABLES, STRING, parent_of
 from askmill.sources.dataset import Tables
 
@@ -92,6 +92,8 @@ FINDERS = {
     ),
 }
 
+_REQUEST = ("kind", "number", "text")
+
 
 def first_matches(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each value of ``columns``, the lowest ``id`` that has it and ``num_matches``."""
@@ -154,63 +156,45 @@ def answer(tables: Tables, name: str, log: DataFrame) -> DataFrame:
 def count_results(tables: Tables, log: DataFrame) -> DataFrame:
     """How many records each call of a mixed log finds: ``call_id``, ``finder``, ``num_results``.
 
-    Each table is scanned once and lists, per row, every request that the row would answer. All
-    finders then share the same few joins. ``num_results`` is null for an unknown finder.
+    Every finder is reduced to a count per argument, and the calls meet all counts in one join. So
+    no call is ever paired with its records. ``num_results`` is null for an unknown finder.
     """
-    request = F.coalesce(
-        *[
-            F.when(F.col("finder") == name, _request(name, list(finder.arguments)))
-            for name, finder in FINDERS.items()
-        ]
-    )
-    calls = log.select("call_id", "finder", request.alias("request")).distinct()
-    offers = union_all(_offers(name, tables[name]) for name in FORUM_TABLES)
-    asked = calls.select("request").distinct()
-    matches = lookup(offers, asked, "request", "left_semi", spread_by="id")
-
-    far_ends = union_all(
-        tables[name].select(_far_end(name, "id").alias("far"), F.lit(True).alias("exists"))
-        for name in sorted({finder.far_table for finder in FINDERS.values() if finder.far})
-    )
-    checked = lookup(matches, far_ends, "far", "left", spread_by="id", skew_of=offers)
-    counts = count_by(checked.where(F.col("far").isNull() | F.col("exists")), "request", "matches")
-
-    finds_one = F.col("finder").isin([name for name, each in FINDERS.items() if each.finds_one])
-    num_results = F.when(finds_one, F.least(or_zero("matches"), F.lit(1))).when(
-        F.col("request").isNotNull(), or_zero("matches")
-    )
-    answered = lookup(calls, counts, "request", "left", spread_by="call_id")
+    requests = {name: _request(name, list(finder.arguments)) for name, finder in FINDERS.items()}
+    request = {
+        part: F.coalesce(*[F.when(F.col("finder") == name, requests[name][part]) for name in FINDERS])
+        for part in _REQUEST
+    }
+    calls = log.withColumns(request).select("call_id", "finder", *_REQUEST)
+    counts = union_all(_result_counts(tables, name) for name in FINDERS)
+    answered = lookup(calls.distinct(), counts, _REQUEST, "left", spread_by="call_id", skew_of=calls)
+    num_results = F.when(F.col("kind").isNotNull(), or_zero("num_results"))
     return answered.select("call_id", "finder", num_results.alias("num_results"))
 
 
-def _request(name: str, columns: Sequence[str]) -> Column:
-    """A finder and its arguments, taken from ``columns``, in a shape that all finders share."""
+def _request(name: str, columns: Sequence[str]) -> dict[str, Column]:
+    """A finder and its arguments, taken from ``columns``, as the join key that all finders share."""
     finder = FINDERS[name]
-    takes_text = FORUM_TABLES[finder.table].types[finder.columns[0]] == STRING
-    texts = [text_key(column) for column in columns if takes_text] + [F.lit("")] * 2
-    return F.struct(
-        F.lit(list(FINDERS).index(name)).alias("finder"),
-        (F.lit(0) if takes_text else F.col(columns[0])).cast("bigint").alias("number"),
-        texts[0].alias("text"),
-        texts[1].alias("second_text"),
-    )
-
+    number, text = F.col(columns[0]), F.lit("")
+    if FORUM_TABLES[finder.table].types[finder.columns[0]] == STRING:
+        # The length keeps the names "ab", "c" apart from "a", "bc".
+        joined = F.concat(F.length(columns[0]).cast("string"), F.lit(":"), *columns)
+        number, text = F.lit(0).cast("bigint"), text_key(joined)
+    return dict(zip(_REQUEST, [F.lit(list(FINDERS).index(name)), number, text]))
 
-def _far_end(table: str, column: str) -> Column:
-    return F.struct(F.lit(table).alias("table"), F.col(column).alias("id"))
 
-
-def _offers(table_name: str, table: DataFrame) -> DataFrame:
-    """Per row and finder: the request it answers, and the record that must exist for it to count."""
-    offers = [
-        F.struct(
-            _request(name, finder.columns).alias("request"),
-            (_far_end(finder.far_table, finder.far) if finder.far else F.lit(None)).alias("far"),
-        )
-        for name, finder in FINDERS.items()
-        if finder.table == table_name
-    ]
-    return table.select("id", F.inline(F.array(*offers)))
+def _result_counts(tables: Tables, name: str) -> DataFrame:
+    """``num_results`` for every request of one finder that finds anything."""
+    finder = FINDERS[name]
+    rows = tables[finder.table]
+    if finder.far:
+        known = ids_as(tables[finder.far_table], finder.far)
+        rows = lookup(rows, known, finder.far, spread_by="id")
+    if finder.finds_one:
+        rows = rows.withColumn("num_results", F.lit(1).cast("bigint"))
+    else:
+        rows = count_by(rows, finder.columns[0], "num_results")
+    counts = rows.withColumns(_request(name, finder.columns)).select(*_REQUEST, "num_results")
+    return counts.distinct() if finder.returns is Returns.FIRST else counts
 
 
 def _fail_on_repeated_id(records: DataFrame, table_name: str) -> DataFrame:

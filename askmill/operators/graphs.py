@@ -2,72 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.operators.frames import empty_frame
-from askmill.operators.joins import Salting, lookup
+from askmill.operators.frames import empty_frame, union_all
+from askmill.operators.joins import lookup, repeated_lookup
 from askmill.sources.scratch import materialize, materialize_with
 
+# Iterations between two stored states: what a lost executor can cost at most.
+_ITERATIONS_PER_STORE = 5
+
+_SOURCE = ("source", "from_floor")
+_TARGET = ("target", "to_floor")
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of every ``id``. Repeated edges add weight; nodes without any feed all nodes.
 
-    A score is a floor that all nodes share plus the damped inflow of the node. Most nodes have no
-    inflow, so what the floor contributes is summed once, and only the edges that leave a node with
-    inflow take part in the iterations.
+    A score is a floor that all nodes share plus the node's own gain. Most nodes gain nothing, so
+    the state holds only the others and one extra row for the floor. An iteration is then one join
+    and one sum, with no total to collect in between.
     """
+    spark = nodes.sparkSession
     num_nodes = max(nodes.count(), 1)
+    flows = materialize(_flows(edges, num_nodes, damping))
+    reset = _floor_row(spark, (1 - damping) / num_nodes)
+    state = _floor_row(spark, 1 / num_nodes)
+    with repeated_lookup(flows, _SOURCE, spread_by=_TARGET) as flows_with:
+        for done in range(1, iterations + 1):
+            moved = flows_with(state).select(*_TARGET, F.col("value") * F.col("factor"))
+            state = reset.union(moved).groupBy(*_SOURCE).agg(F.sum("value").alias("value"))
+            if done % _ITERATIONS_PER_STORE == 0 or done == iterations:
+                state = materialize(state)
+
+    floor = state.where("from_floor").first()["value"]
+    gains = state.where(~F.col("from_floor")).select(F.col("source").alias("id"), "value")
+    score = (floor + F.coalesce("value", F.lit(0.0))).alias("score")
+    return nodes.select("id").join(gains, "id", "left").select("id", score)
+
+
+def _floor_row(spark: SparkSession, value: float) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select("id", F.lit(True), F.lit(value)).toDF(*_SOURCE, "value")
+
+
+def _flows(edges: DataFrame, num_nodes: int, damping: float) -> DataFrame:
+    """The ``factor`` by which each gain, and the floor, adds to the next gains and the next floor."""
     weighted = materialize(edges.groupBy("source", "target").agg(F.count("*").alias("weight")))
-    out_weights = weighted.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    shares = materialize(
-        lookup(weighted, out_weights, "source", spread_by="target").select(
-            "source", "target", (F.col("weight") / F.col("out_weight")).alias("share")
-        )
+    givers, measured = materialize_with(
+        weighted.groupBy("source").agg(F.sum("weight").alias("given")), givers=F.count("*")
+    )
+    links = lookup(weighted, givers, "source", spread_by="target").select(
+        "source", "target", (damping * F.col("weight") / F.col("given")).alias("factor")
     )
-    receivers = materialize(shares.groupBy("target").agg(F.sum("share").alias("share")))
-    givers = receivers.select(F.col("target").alias("source"))
-    onward = materialize(lookup(shares, givers, "source", "left_semi", spread_by="target"))
-
-    # Salted, partitioned and sorted once, so that an iteration shuffles scores and never edges.
-    salting = Salting.measure(onward, ["source"])
-    keys = salting.join_keys
-    onward = salting.scatter(onward, ["target"]).repartition(*keys).sortWithinPartitions(*keys)
-    onward.persist()
-    floor = 1 / num_nodes
-    inflows = empty_frame(nodes.sparkSession, "source bigint, inflow double")
-    try:
-        for _ in range(iterations):
-            from_floor = receivers.select("target", (F.col("share") * floor).alias("flow"))
-            passed_on = onward.join(salting.replicate(inflows), keys).select(
-                "target", (F.col("share") * F.col("inflow") * damping).alias("flow")
-            )
-            inflows, measured = materialize_with(
-                from_floor.unionByName(passed_on)
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.sum("flow").alias("inflow")),
-                total=F.coalesce(F.sum("inflow"), F.lit(0.0)),
-            )
-            # Scores sum to 1, so whatever did not flow along an edge is spread evenly.
-            floor = (1 - damping * measured["total"]) / num_nodes
-    finally:
-        onward.unpersist()
-    score = floor + damping * F.coalesce("inflow", F.lit(0.0))
-    scored = nodes.select("id").join(inflows.withColumnRenamed("source", "id"), "id", "left")
-    return scored.select("id", score.alias("score"))
+    gainers = materialize(links.groupBy("target").agg(F.sum("factor")).toDF("source", "factor"))
+    passed_on = lookup(links, gainers, "source", "left_semi", spread_by="target", skew_of=weighted)
+    dead_ends = gainers.join(givers, "source", "left_anti")
+    all_dead_ends = _floor_row(edges.sparkSession, damping * (1 - measured["givers"] / num_nodes))
+
+    floor, no = (F.lit(0), F.lit(True)), F.lit(False)
+    parts = [
+        passed_on.select("source", no, "target", no, "factor"),
+        gainers.select(*floor, "source", no, "factor"),
+        dead_ends.select("source", no, *floor, F.lit(damping / num_nodes)),
+        all_dead_ends.select(*floor, *floor, "value"),
+    ]
+    return union_all(part.toDF(*_SOURCE, *_TARGET, "factor") for part in parts)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For every ``id``, the lowest id of its component and its size: ``group_id``, ``group_size``.
 
     Each pass merges every node into the one among itself and its neighbours with the lowest hash.
-    That shrinks any graph, even a long chain, by a constant factor on average (randomised
-    contraction; Bögeholz, Brand and Todor, 2020). The result does not depend on the hashes.
+    Unlike the lowest id, that shrinks even a long chain of rising ids by a steady factor (after
+    randomised contraction; Bögeholz, Brand and Todor, 2020). The result does not depend on it.
     """
     merges = []
     edges, num_edges = _simple_edges(edges)
     while num_edges:
-        merge = materialize(_choose_leaders(edges, seed=len(merges)))
+        merge = materialize(_choose_leaders(edges))
         merges.append(merge)
         edges, num_edges = _simple_edges(_contract(edges, merge))
 
@@ -101,15 +113,13 @@ def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["num_edges"]
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
-        return F.xxhash64(F.lit(seed), node)
-
-    winner = F.when(draw("source") < draw("target"), F.col("source")).otherwise(F.col("target"))
+def _choose_leaders(edges: DataFrame) -> DataFrame:
+    lower = F.xxhash64("source") < F.xxhash64("target")
+    winner = F.when(lower, F.col("source")).otherwise(F.col("target"))
     return (
         edges.select(F.explode(F.array("source", "target")).alias("id"), winner.alias("leader"))
         .groupBy("id")
-        .agg(F.min_by("leader", draw("leader")).alias("leader"))
+        .agg(F.min_by("leader", F.xxhash64("leader")).alias("leader"))
     )
 
 

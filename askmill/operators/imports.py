@@ -13,7 +13,7 @@ from askmill.operators.constraints import is_complete, stored_ids
 from askmill.operators.frames import union_all
 from askmill.operators.joins import lookup
 from askmill.operators.writes import INSERTED, REJECTED, assign_ids, largest_ids
-from askmill.schema import STORED_TABLES, foreign_keys_of
+from askmill.schema import STORED_TABLES, foreign_keys_of, parents_first, parents_of
 from askmill.sources.dataset import Tables
 from askmill.sources.scratch import materialize
 
@@ -37,11 +37,6 @@ NAMINGS = {
 FIELDS = {"fname": "first_name", "lname": "last_name", "name": "department_name"}
 
 
-def parents_of(targets: Iterable[str]) -> list[str]:
-    """The tables in which rows for ``targets`` look up their parents."""
-    return sorted({key.parent for target in targets for key in foreign_keys_of(target)})
-
-
 def append(tables: Tables, rows: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Decide the import rows for ``targets`` against the filled tables.
 
@@ -61,15 +56,10 @@ def replay(rows: DataFrame, targets: Iterable[str]) -> DataFrame:
     A row sees only earlier accepted rows. It is enough to take the tables parents first and to
     compare ``seq``, so the number of passes depends on the schema and not on the data.
     """
-    waiting, parents, passes = list(targets), {}, []
-    while waiting:
-        ready = [name for name in waiting if set(parents_of([name])) <= {*parents, name}]
-        if not ready:
-            raise ValueError(f"the parents of {', '.join(waiting)} are not part of the import")
-        decided = _insert(rows, ready, parents, {})
-        parents |= {name: _accepted(decided, name) for name in ready}
-        passes.append(decided)
-        waiting = [name for name in waiting if name not in ready]
+    parents, passes = {}, []
+    for wave in parents_first(targets):
+        passes.append(_insert(rows, wave, parents, {}))
+        parents |= {name: _accepted(passes[-1], name) for name in wave}
     return union_all(passes)
 
 

@@ -7,7 +7,8 @@ not so when one side is an aggregate. ``lookup`` does not depend on it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -103,26 +104,54 @@ def lookup(
     *,
     spread_by: str | Sequence[str],
     skew_of: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """Equal to ``rows.join(table, on, how)``, where a key may be frequent in ``rows`` only.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A side whose size is within the
     session's threshold is broadcast; otherwise hot keys are measured and salted. ``spread_by``
     names columns that tell the rows of one key apart. If ``rows`` is costly to compute twice,
-    ``skew_of`` gives a cheaper frame with the same keys to measure instead.
+    ``skew_of`` gives a cheaper frame with the same keys to measure instead. Spark takes
+    ``exploded`` rows to be no larger than before, so they are never broadcast.
     """
     keys = _names(on)
     if fits_broadcast(table):
-        return rows.join(table, keys, how)
-    if fits_broadcast(rows):
+        return rows.join(F.broadcast(table), keys, how)
+    if not exploded and fits_broadcast(rows):
         # Spark cannot broadcast the preserved side of a join, and would shuffle the whole table.
         wanted = table if how == "inner" else table.join(rows.select(*keys), keys, "left_semi")
         return rows.join(wanted, keys, how)
     salting = Salting.measure(rows if skew_of is None else skew_of, keys)
     scattered = salting.scatter(rows, _names(spread_by))
+    if exploded:
+        scattered = scattered.hint("merge")
     return scattered.join(salting.replicate(table), salting.join_keys, how).drop(SALT)
 
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, on: str | Sequence[str], *, spread_by: str | Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins ``rows`` with one table after another, for iterations.
+
+    The rows are broadcast if their size allows. Otherwise they are salted, partitioned and sorted
+    once and cached, so that each join shuffles only the table. Store the last result before leaving
+    the block.
+    """
+    keys = _names(on)
+    if fits_broadcast(rows):
+        yield lambda table: F.broadcast(rows).join(table, keys)
+        return
+    salting = Salting.measure(rows, keys)
+    keys = salting.join_keys
+    placed = salting.scatter(rows, _names(spread_by)).repartition(*keys).sortWithinPartitions(*keys)
+    placed.persist()
+    try:
+        yield lambda table: placed.join(salting.replicate(table).hint("merge"), keys).drop(SALT)
+    finally:
+        placed.unpersist()
+
+
 def ids_as(table: DataFrame, name: str) -> DataFrame:
     """The ids of ``table`` under the name of a column that points at them."""
     return table.select(F.col("id").alias(name))

@@ -8,6 +8,7 @@ sampled and would differ from run to run, so the placed rows are written once an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,24 +17,35 @@ from askmill.functions.numbers import or_zero
 from askmill.sources.scratch import materialize
 
 _RANGE = "_range"
+_SERIES = "_series"
 _CARRY = "_carry"
 
 
-def with_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, which must leave no ties."""
+def with_index(
+    rows: DataFrame, order: Sequence[Column | str], name: str, series: Column | None = None
+) -> DataFrame:
+    """Number all rows from 1 in ``order``, which must leave no ties.
+
+    ``series`` may split the rows into a handful of separately numbered lists; a row where it is
+    null gets no number. For many groups, use ``with_position``.
+    """
     placed = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        rows.withColumn(_SERIES, F.lit(0) if series is None else series)
+        .repartitionByRange(_SERIES, *order)
+        .sortWithinPartitions(_SERIES, *order)
         .withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    # One row per partition. Within one, the generated numbers are consecutive already.
-    extents = sorted(placed.groupBy(_RANGE).agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
-    next_index = 1
-    for partition, first, count in extents:
-        shifts[partition] = next_index - first
-        next_index += count
-    return placed.withColumn(name, F.col(name) + F.get(F.lit(shifts), _RANGE)).drop(_RANGE)
+    # About one row per partition. Within one, the generated numbers are consecutive already.
+    runs = placed.dropna(subset=_SERIES).groupBy(_SERIES, _RANGE).agg(F.min(name), F.count("*"))
+    index = F.lit(None).cast("bigint")
+    for value, extents in groupby(sorted(runs.collect()), key=lambda run: run[_SERIES]):
+        shifts, next_index = [], 1
+        for _, partition, first, count in extents:
+            shifts += [0] * (partition - len(shifts)) + [next_index - first]
+            next_index += count
+        shifted = F.col(name) + F.get(F.lit(shifts), _RANGE)
+        index = F.when(F.col(_SERIES) == value, shifted).otherwise(index)
+    return placed.select(*rows.columns, index.alias(name))
 
 
 def with_running_total(

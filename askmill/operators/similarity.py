@@ -72,7 +72,7 @@ def _light_pairs(light: DataFrame) -> DataFrame:
     # A fixed partition count, as the join's output is far larger than the input that Spark sees.
     by_user = light.select("user", *_ITEM).repartition(shuffle_partitions(light.sparkSession), "user")
     counted = (
-        by_user.join(_as_other(by_user, "user").hint("shuffle_hash"), "user")
+        by_user.join(_as_other(by_user, "user"), "user")
         .where(F.col("item") < F.col("other"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
@@ -107,7 +107,8 @@ def _search_shelves(best: DataFrame, heavy: DataFrame, n: int) -> DataFrame:
     shelves = materialize(_as_other(slots, *shelf, "slot"))
 
     def read(probes: DataFrame, slot: Column) -> DataFrame:
-        return lookup(probes.withColumn("slot", slot), shelves, [*shelf, "slot"], spread_by="item")
+        wanted = probes.withColumn("slot", slot)
+        return lookup(wanted, shelves, [*shelf, "slot"], spread_by="item", exploded=True)
 
     possible = F.least("rank", "reach")
     at_best = _similarity(possible, F.greatest("other_size", possible))
@@ -149,9 +150,9 @@ def _improve(best: DataFrame, pairs: DataFrame, heavy: DataFrame, n: int) -> Dat
         }
     )
     users = heavy.select(F.col("item").alias("fewer"), "rank", "user")
-    tests = lookup(tests, users, ["fewer", "rank"], spread_by="more")
+    tests = lookup(tests, users, ["fewer", "rank"], spread_by="more", exploded=True)
     members = heavy.select(F.col("item").alias("more"), "user")
-    common = lookup(tests, members, ["more", "user"], "left_semi", spread_by="fewer")
+    common = lookup(tests, members, ["more", "user"], "left_semi", spread_by="fewer", exploded=True)
     counted = common.groupBy(*_PAIR).agg((F.max("shared") + F.count("*")).alias("shared"))
     merged = best.select(*_PAIR, "shared").unionByName(counted)
     return materialize(_best(merged.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), n))

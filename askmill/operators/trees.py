@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askmill.functions.numbers import or_zero
 from askmill.operators.counts import with_counts
 from askmill.operators.frames import empty_frame, union_all
-from askmill.operators.joins import lookup
+from askmill.operators.joins import fits_broadcast, lookup
 from askmill.operators.numbering import with_running_total
 from askmill.sources.scratch import materialize, materialize_with
 
@@ -21,69 +22,89 @@ from askmill.sources.scratch import materialize, materialize_with
 # goes on at ``next_id``, or has ended: ``broken`` then tells whether a missing parent ended it.
 _PATH = ("id", "top_id", "next_id", "length", "weight", "broken")
 
+# Joins per pass once the paths are few enough to broadcast, when a join costs less than a pass.
+_HOPS_WHEN_SMALL = 5
+
+
+@dataclass(frozen=True)
+class Level:
+    """The paths that one pass extended. Column ``stop_k`` is the ancestor k strides up."""
+
+    paths: DataFrame
+    stride: int
+
 
 @dataclass(frozen=True)
 class Forest:
-    """The paths from all nodes upwards. Unfinished ones in ``levels[k]`` cover 2^k nodes."""
+    """The paths from all nodes upwards: one node long at the ``start``, then longer per level."""
 
-    levels: list[DataFrame]
+    start: DataFrame
+    levels: list[Level]
 
     @classmethod
     def climb(cls, nodes: DataFrame, weight: Column | None = None) -> Forest:
         """Follow ``parent_id`` from every ``id`` until it is null or names no node."""
-        paths = nodes.select(
-            "id",
-            F.col("id").alias("top_id"),
-            F.col("parent_id").alias("next_id"),
-            F.lit(1).cast("bigint").alias("length"),
-            (F.lit(0) if weight is None else weight).cast("bigint").alias("weight"),
-            F.lit(False).alias("broken"),
+        start = materialize(
+            nodes.select(
+                "id",
+                F.col("id").alias("top_id"),
+                F.col("parent_id").alias("next_id"),
+                F.lit(1).cast("bigint").alias("length"),
+                (F.lit(0) if weight is None else weight).cast("bigint").alias("weight"),
+                F.lit(False).alias("broken"),
+            )
         )
-        level, unfinished = _store(paths)
-        levels, continuations = [level], level
-        while unfinished:
-            level, remaining = _store(_extend(level, continuations))
-            # The shortest unfinished path that has an end reaches it in every pass. If none did,
-            # all the others lie on or below a cycle.
-            if remaining == unfinished:
-                break
-            levels.append(level)
-            unfinished = remaining
-            # A finished path is needed again only if this pass used it.
-            used = level.where(F.col("next_id").isNull() & F.col("rest").isNotNull())
-            continuations = level.select(*_PATH).unionByName(used.select("rest.*").distinct())
-        return cls(levels)
+        ended = F.col("next_id").isNull()
+        levels, paths, continuations, stride = [], start, start, 1
+        while True:
+            hops = _HOPS_WHEN_SMALL if fits_broadcast(_onward(continuations)) else 1
+            paths, measured = materialize_with(
+                _extend(paths.where(~ended), continuations, hops),
+                unfinished=F.count_if(~ended),
+                longest=F.max(F.when(ended, F.col("length")).otherwise(1)),
+            )
+            levels.append(Level(paths, stride))
+            stride *= hops + 1
+            # All paths shorter than the stride have ended now, and a longer one that ends would
+            # contain one of every such length. Otherwise only cycles and their branches are left.
+            if not measured["unfinished"] or measured["longest"] < stride - 1:
+                return cls(start, levels)
+            # A path that had ended before is needed again only if this pass used it.
+            used = paths.select("first_used.*").where(F.col("id").isNotNull() & ended)
+            continuations = paths.select(*_PATH).unionByName(used.distinct())
 
     def tops(self) -> DataFrame:
         """Per node whose path ends: ``top_id``, ``depth``, the path's ``weight`` and ``broken``."""
-        paths = union_all(level.select(*_PATH) for level in self.levels)
+        paths = union_all([self.start, *[level.paths.select(*_PATH) for level in self.levels]])
         depth = (F.col("length") - 1).alias("depth")
         return paths.where(F.col("next_id").isNull()).select("id", "top_id", depth, "weight", "broken")
 
     def subtrees(self) -> DataFrame:
         """Per node whose path ends: ``num_descendants`` and ``height``.
 
-        Each distance is a sum of distinct powers of two. So if every node hands what it has
-        gathered 2^k steps up, once for each k, each ancestor receives it exactly once.
+        Each distance is made in exactly one way from at most one stop of each level. So if, level
+        by level, every node hands what it has gathered to its stops, each ancestor gets it once.
         """
-        spark = self.levels[0].sparkSession
-        gathered = empty_frame(spark, "id bigint, num_descendants bigint, height bigint")
-        totals = [F.sum("num_descendants").alias("num_descendants"), F.max("height").alias("height")]
-        nothing = {"num_descendants": F.lit(0), "height": F.lit(0)}
-        # Long jumps go first: few nodes have one, so few rows are carried through the later steps.
-        for k, level in reversed(list(enumerate(self.levels))):
-            jumps = level.where(F.col("next_id").isNotNull()).select("id", "next_id")
-            kept = F.struct("id", "num_descendants", "height")
-            handed_up = F.struct(
-                F.col("next_id").alias("id"),
-                (F.col("num_descendants") + 1).alias("num_descendants"),
-                (F.col("height") + 2**k).alias("height"),
-            )
+        schema = "id bigint, num_descendants bigint, height bigint"
+        gathered = empty_frame(self.start.sparkSession, schema)
+        totals = [
+            or_zero(F.sum("num_descendants")).alias("num_descendants"),
+            or_zero(F.max("height")).alias("height"),
+        ]
+        # Long strides go first: few nodes have one, so few rows are carried through the others.
+        for level in reversed(self.levels):
+            stops = [name for name in level.paths.columns if name.startswith("stop_")]
+            receivers = F.posexplode(F.array("id", *stops)).alias("hop", "id")
             gathered = (
-                union_all([gathered, jumps.withColumns(nothing)])
+                union_all([gathered, level.paths.select("id", *stops)])
                 .groupBy("id")
-                .agg(*totals, F.max("next_id").alias("next_id"))
-                .select(F.inline(F.array(kept, handed_up)))
+                .agg(*totals, *[F.max(stop).alias(stop) for stop in stops])
+                .select(receivers, "num_descendants", "height")
+                .select(
+                    "id",
+                    (F.col("num_descendants") + F.least("hop", F.lit(1))).alias("num_descendants"),
+                    (F.col("height") + F.col("hop").cast("bigint") * level.stride).alias("height"),
+                )
                 .where(F.col("id").isNotNull() & (F.col("num_descendants") > 0))
             )
         return with_counts(self.tops().select("id"), "id", gathered.groupBy("id").agg(*totals))
@@ -110,21 +131,23 @@ def preorder(nodes: DataFrame, scope: str) -> DataFrame:
     return nodes.join(paths, "id").select("id", scope, F.col("weight").alias("position"), "depth")
 
 
-def _store(paths: DataFrame) -> tuple[DataFrame, int]:
-    level, measured = materialize_with(paths, unfinished=F.count("next_id"))
-    return level, measured["unfinished"]
-
-
-def _extend(paths: DataFrame, continuations: DataFrame) -> DataFrame:
-    """Append to each unfinished path the one that starts at its ``next_id``, kept as ``rest``."""
-    unfinished = paths.where(F.col("next_id").isNotNull()).select(*_PATH)
-    onward = continuations.select(F.col("id").alias("next_id"), F.struct(*_PATH).alias("rest"))
-    return lookup(unfinished, onward, "next_id", "left", spread_by="id").select(
-        "id",
-        F.coalesce("rest.top_id", "top_id").alias("top_id"),
-        "rest.next_id",
-        (F.col("length") + F.coalesce("rest.length", F.lit(0))).alias("length"),
-        (F.col("weight") + F.coalesce("rest.weight", F.lit(0))).alias("weight"),
-        F.coalesce("rest.broken", F.lit(True)).alias("broken"),
-        "rest",
-    )
+def _onward(continuations: DataFrame) -> DataFrame:
+    return continuations.select(F.col("id").alias("next_id"), F.struct(*_PATH).alias("rest"))
+
+
+def _extend(paths: DataFrame, continuations: DataFrame, hops: int) -> DataFrame:
+    """Append to each path, ``hops`` times, the continuation that starts at its ``next_id``."""
+    onward = _onward(continuations)
+    joined = {
+        "top_id": F.coalesce("rest.top_id", "top_id"),
+        "next_id": F.col("rest.next_id"),
+        "length": F.col("length") + or_zero("rest.length"),
+        "weight": F.col("weight") + or_zero("rest.weight"),
+        "broken": F.coalesce("rest.broken", F.col("broken") | F.col("next_id").isNotNull()),
+    }
+    paths = paths.select(*_PATH)
+    for hop in range(1, hops + 1):
+        noted = {f"stop_{hop}": F.col("next_id")} | ({"first_used": F.col("rest")} if hop == 1 else {})
+        found = lookup(paths, onward, "next_id", "left", spread_by="id")
+        paths = found.withColumns(joined | noted).drop("rest")
+    return paths

@@ -27,8 +27,6 @@ NO_MATCH = "no_match"
 ALREADY_SAVED = "already_saved"
 ID_TAKEN = "id_taken"
 
-MAX_ID = 2**63 - 1
-
 
 def largest_ids(ids: DataFrame) -> dict[str, int]:
     """The largest ``id`` of each ``target`` table that has any."""
@@ -42,17 +40,13 @@ def assign_ids(rows: DataFrame, needs_id: Column, after: Mapping[str, int]) -> D
     A table's ids start above its entry in ``after``, or at 1. The result is materialized, so the
     ids stay the same however often it is read.
     """
-    series = F.when(needs_id, F.col("target"))
-    indexed = with_index(rows.withColumn("_series", series), ["_series", "seq"], "_index")
-    spans = indexed.dropna(subset="_series").groupBy("_series").agg(F.min("_index"), F.count("*"))
-    new_id = F.lit(None).cast("bigint")
-    for target, first, count in spans.collect():
-        last_id = after.get(target, 0)
-        if last_id + count > MAX_ID:
-            raise OverflowError(f"{target} has no {count} ids left above {last_id}")
-        number = F.col("_index") - first + (last_id + 1)
-        new_id = F.when(F.col("_series") == target, number).otherwise(new_id)
-    return indexed.select(*rows.columns, new_id.alias("new_id"))
+    last_ids = [F.when(F.col("target") == target, last) for target, last in after.items()]
+    new_id = F.try_add(F.coalesce(*last_ids, F.lit(0)), "new_id")
+    exhausted = F.raise_error(F.concat("target", F.lit(" has no 64-bit ids left")))
+    numbered = with_index(rows, ["seq"], "new_id", series=F.when(needs_id, F.col("target")))
+    return numbered.withColumn(
+        "new_id", F.when(F.col("new_id").isNotNull(), F.coalesce(new_id, exhausted))
+    )
 
 
 def inserted_rows(decided: DataFrame, targets: Iterable[str]) -> dict[str, DataFrame]:

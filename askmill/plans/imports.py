@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from askmill.operators import imports
 from askmill.operators.writes import REJECTED, inserted_rows
-from askmill.schema import FORUM_TABLES, SCHOOL_TABLES
+from askmill.schema import FORUM_TABLES, SCHOOL_TABLES, parents_of
 from askmill.sources.warehouse import open_output
 
 __all__ = [
@@ -85,7 +85,7 @@ def _append(
     shown: Sequence[Column | str],
 ) -> DataFrame:
     """Append the rows that earlier runs into the same output have not decided yet."""
-    reads = {"import_rows", *targets, *imports.parents_of(targets)}
+    reads = {"import_rows", *targets, *parents_of(targets)}
     warehouse = open_output(spark, data_dir, output_dir, reads)
     rows = warehouse.pending(warehouse["import_rows"], f"{job}_outcomes")
     decided = imports.append(warehouse, rows, targets)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from askmill.operators.frames import union_all
 from askmill.schema import FORUM_TABLES, SCHOOL_TABLES, STORED_TABLES, STRING
 from askmill.school import School
+from askmill.session import side_by_side
 from askmill.sources.warehouse import open_tables
 
 __all__ = ["load_forum", "load_school", "departments_all"]
@@ -33,8 +34,7 @@ def departments_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
     """Fail on a missing table or column before any view is replaced."""
     tables = open_tables(spark, data_dir)
-    for name in names:
-        tables.verify(name)
+    side_by_side(spark, tables.verify, names)
     for name in names:
         tables[name].createOrReplaceTempView(name)
     return union_all(_column_report(name, tables[name]) for name in names)

@@ -5,7 +5,7 @@ Parquet enforces none of this, so every reader, check and write takes its rules
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 BIGINT = "bigint"
@@ -138,3 +138,17 @@ def foreign_keys_of(table: str) -> list[ForeignKey]:
 def parent_of(table: str, column: str) -> str:
     """The table that ``table.column`` points at."""
     return {key.column: key.parent for key in foreign_keys_of(table)}[column]
+
+
+def parents_of(tables: Iterable[str]) -> list[str]:
+    """The tables that ``tables`` point at."""
+    return sorted({key.parent for table in tables for key in foreign_keys_of(table)})
+
+
+def parents_first(tables: Iterable[str]) -> Iterator[list[str]]:
+    """The tables in waves. A table points at none of the others in its own or a later wave."""
+    waiting = list(tables)
+    while waiting:
+        wave = [name for name in waiting if set(parents_of([name])) & set(waiting) <= {name}]
+        waiting = [name for name in waiting if name not in wave]
+        yield wave

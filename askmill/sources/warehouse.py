@@ -10,15 +10,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.operators.frames import empty_frame, latest_per_key, overlay, union_all
 from askmill.schema import STORED_TABLES
+from askmill.session import side_by_side
 from askmill.sources import files
 from askmill.sources.dataset import Dataset
 from askmill.sources.scratch import output_folder
@@ -106,16 +105,11 @@ class Warehouse:
         stream and the micro-batch that the changes came from.
         """
         kinds = {"replace": replace or {}, "append": append or {}, "upsert": upsert or {}}
-        inherit_job_group = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inherit_job_group(self._change), name, rows, kind)
-                for kind, changes in kinds.items()
-                for name, rows in changes.items()
-            }
+        changes = [(name, rows, kind) for kind in kinds for name, rows in kinds[kind].items()]
+        written = side_by_side(self.spark, lambda each: (each[0], self._change(*each)), changes)
         state = {
             "number": self._state["number"] + 1,
-            "tables": self._state["tables"] | {name: job.result() for name, job in writes.items()},
+            "tables": self._state["tables"] | dict(written),
             "batches": self._state["batches"] | dict([batch] if batch else []),
         }
         text = json.dumps(state, indent=1)
@@ -182,6 +176,5 @@ def open_output(
     written on as nulls.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir), open_tables(spark, data_dir))
-    for name in reads:
-        warehouse.verify(name)
+    side_by_side(spark, warehouse.verify, reads)
     return warehouse
