@@ -27,7 +27,7 @@ SLOTS_PER_PARTITION = 64
 MIN_ROWS_PER_PIECE = 1000
 
 
-def hash_slot(keys: Sequence[str], slots: int) -> Column:
+def hash_slot(keys: Sequence[Column | str], slots: int) -> Column:
     """Which of ``slots`` counters the key belongs to. Null keys have a slot too."""
     return F.pmod(F.xxhash64(*keys), F.lit(slots))
 
@@ -48,7 +48,7 @@ class Salting:
     """
 
     keys: Sequence[str]
-    slots: int
+    slot: Column
     pieces: DataFrame | None
 
     @classmethod
@@ -56,21 +56,24 @@ class Salting:
         """Find the hot keys in one pass over the key columns."""
         spark = rows.sparkSession
         most_pieces = 2 * shuffle_partitions(spark)
-        slots = SLOTS_PER_PARTITION * shuffle_partitions(spark)
+        # Equal keys of different types hash differently, so both sides are hashed as these types.
+        typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        slot = hash_slot(typed, SLOTS_PER_PARTITION * shuffle_partitions(spark))
         # The rollup's grand total sorts first, ahead of the fullest slots.
         counts = (
-            rows.rollup(hash_slot(keys, slots).alias("slot"))
+            rows.select(slot.alias("slot"))
+            .rollup("slot")
             .count()
             .orderBy(F.desc("count"), F.asc_nulls_first("slot"))
             .take(most_pieces + 1)
         )
         total = counts[0]["count"] if counts else 0
         size = max(total / most_pieces, MIN_ROWS_PER_PIECE)
-        hot = {slot: math.ceil(count / size) for slot, count in counts[1:] if count > size}
+        hot = {at: math.ceil(count / size) for at, count in counts[1:] if count > size}
         if not hot:
-            return cls(keys, slots, None)
+            return cls(keys, slot, None)
         pieces = pa.table({"_slot": list(hot), "_pieces": list(hot.values())})
-        return cls(keys, slots, spark.createDataFrame(pieces))
+        return cls(keys, slot, spark.createDataFrame(pieces))
 
     @property
     def join_keys(self) -> list[str]:
@@ -89,7 +92,7 @@ class Salting:
         if self.pieces is None:
             return rows
         return (
-            rows.withColumn("_slot", hash_slot(self.keys, self.slots))
+            rows.withColumn("_slot", self.slot)
             .join(F.broadcast(self.pieces), "_slot", "left")
             .fillna({"_pieces": 1})
             .select(*rows.columns, salt.alias(SALT))

@@ -2,19 +2,24 @@
 
 import importlib
 import importlib.util
+import itertools
 import math
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from askmill.jobs import JOBS
 from askmill.schema import TABLES
+from askmill.sources import files
 
 ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
 
@@ -27,6 +32,12 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(records, schema)
 
 
+def frame(spark, rows, *columns):
+    """A DataFrame of 64-bit integers."""
+    values = [pa.array(column, pa.int64()) for column in zip(*rows)]
+    return spark.createDataFrame(pa.table(values, names=columns))
+
+
 def add_file(folder, name, rows):
     """Add one Parquet file to a table in ``folder``."""
     location = Path(folder) / f"{name}.parquet"
@@ -82,9 +93,35 @@ def assert_same(actual, expected):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
-def plan_of(frame):
+def plan_of(result):
     """The physical plan as text."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(result):
+    """The share of the rows that the busiest task of the last stage puts out."""
+    tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_commit(number, published=False):
+    """Stop the job at its nth commit, when the data is written: before or after it is published."""
+    publish, commits = files.publish_text, itertools.count(1)
+
+    def publish_or_stop(*arguments):
+        stop = next(commits) == number
+        if published or not stop:
+            publish(*arguments)
+        if stop:
+            raise Stopped
+
+    with mock.patch.object(files, "publish_text", publish_or_stop):
+        yield
 
 
 @contextmanager

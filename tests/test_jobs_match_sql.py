@@ -1,15 +1,19 @@
 """Every job with a fixed result against the same result stated in SQL and run by DuckDB."""
 
+import re
+
 import pytest
 
 from askmill.jobs import JOBS
-from tests.support import assert_same, run_sql, sql_of
+from tests.support import assert_same, plan_of, run_sql, sql_of
 
 EXACT_JOBS = [name for name in JOBS if sql_of(name)]
 
 
 def check(spark, name, folder):
-    assert_same(JOBS[name](spark, str(folder)), run_sql(sql_of(name), folder))
+    result = JOBS[name](spark, str(folder))
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
+    assert_same(result, run_sql(sql_of(name), folder))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
