@@ -4,6 +4,7 @@ from askmill.forum import Forum
 from askmill.school import School
 from askmill.session import build_session
 from askmill.sources.dataset import Dataset
+from askmill.sources.sqlite import SqliteFile
 from askmill.sources.warehouse import Warehouse
 
-__all__ = ["Dataset", "Forum", "School", "Warehouse", "build_session"]
+__all__ = ["Dataset", "Forum", "School", "SqliteFile", "Warehouse", "build_session"]

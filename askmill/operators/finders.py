@@ -17,6 +17,7 @@ from askmill.operators.frames import union_all
 from askmill.operators.joins import ids_as, lookup
 from askmill.schema import FORUM_TABLES, STRING, parent_of
 from askmill.sources.dataset import Tables
+from askmill.sources.scratch import materialize
 
 
 class Returns(Enum):
@@ -164,9 +165,9 @@ def count_results(tables: Tables, log: DataFrame) -> DataFrame:
         part: F.coalesce(*[F.when(F.col("finder") == name, requests[name][part]) for name in FINDERS])
         for part in _REQUEST
     }
-    calls = log.withColumns(request).select("call_id", "finder", *_REQUEST)
+    calls = materialize(log.withColumns(request).select("call_id", "finder", *_REQUEST).distinct())
     counts = union_all(_result_counts(tables, name) for name in FINDERS)
-    answered = lookup(calls.distinct(), counts, _REQUEST, "left", spread_by="call_id", skew_of=calls)
+    answered = lookup(calls, counts, _REQUEST, "left", spread_by="call_id")
     num_results = F.when(F.col("kind").isNotNull(), or_zero("num_results"))
     return answered.select("call_id", "finder", num_results.alias("num_results"))
 

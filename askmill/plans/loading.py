@@ -1,4 +1,4 @@
-"""Opening a data set and seeing what it holds."""
+"""Opening, creating and emptying tables."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from askmill.operators.frames import union_all
 from askmill.schema import FORUM_TABLES, SCHOOL_TABLES, STORED_TABLES, STRING
 from askmill.school import School
 from askmill.session import side_by_side
-from askmill.sources.warehouse import open_tables
+from askmill.sources.dataset import Tables
+from askmill.sources.warehouse import open_output, open_tables
 
-__all__ = ["load_forum", "load_school", "departments_all"]
+__all__ = ["load_forum", "load_school", "departments_all", "create_tables", "reset_tables"]
 
 
 def load_forum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,32 @@ def departments_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return School.open(spark, data_dir).departments
 
 
+def create_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Start a new output from the school's tables as they are, and count the rows stored there.
+
+    Fails if the output has either table, so that live data is never replaced by accident.
+    """
+    warehouse = open_output(spark, data_dir, output_dir, reads=SCHOOL_TABLES)
+    warehouse.require_absent(SCHOOL_TABLES)
+    warehouse.commit(replace={name: warehouse[name] for name in SCHOOL_TABLES})
+    return _row_counts(warehouse, SCHOOL_TABLES, "num_rows")
+
+
+def reset_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the output five empty forum tables, and count the rows that it thereby leaves behind."""
+    warehouse = open_output(spark, data_dir, output_dir, reads=[])
+    before = _row_counts(warehouse, FORUM_TABLES, "rows_before")
+    warehouse.reset_tables(FORUM_TABLES)
+    return before
+
+
+def _row_counts(tables: Tables, names: Iterable[str], label: str) -> DataFrame:
+    return union_all(
+        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias(label))
+        for name in names
+    )
+
+
 def _load(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
     """Fail on a missing table or column before any view is replaced."""
     tables = open_tables(spark, data_dir)

@@ -23,3 +23,11 @@ LOAD_FORUM = _column_report(FORUM_TABLES)
 LOAD_SCHOOL = _column_report(SCHOOL_TABLES)
 
 DEPARTMENTS_ALL = "SELECT id, name FROM departments"
+
+CREATE_TABLES = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS num_rows FROM {name}" for name in SCHOOL_TABLES
+)
+
+RESET_TABLES = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_before FROM {name}" for name in FORUM_TABLES
+)

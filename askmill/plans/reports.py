@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.forum import Forum
@@ -12,7 +12,8 @@ from askmill.operators.joins import ids_as, lookup, with_existing
 from askmill.operators.numbering import with_position
 from askmill.operators.ranking import top_per_group
 from askmill.school import School
-from askmill.sources.scratch import materialize, output_folder
+from askmill.sources.scratch import materialize
+from askmill.sources.warehouse import open_output
 
 __all__ = [
     "question_summary",
@@ -111,12 +112,13 @@ def question_pages(
 ) -> DataFrame:
     """Export every question as JSON pages that hold its replies, by id, and their authors' names.
 
-    The pages go to ``<output_dir>/question_pages``, one document per line; that folder must not
-    exist. A question without replies has one empty page.
+    The pages go to a new folder under ``<output_dir>/question_pages``, one document per line. A
+    question without replies has one empty page.
     """
-    forum = Forum.open(spark, data_dir)
+    warehouse = open_output(spark, data_dir, output_dir, reads=["questions", "replies", "users"])
+    forum = Forum(warehouse)
 
-    def page_of(position: str):
+    def page_of(position: str) -> Column:
         return F.call_function("div", F.col(position) - 1, F.lit(page_size)) + 1
 
     # Replies are numbered and named without their bodies, which are shuffled as little as possible.
@@ -144,9 +146,8 @@ def question_pages(
     pages = covers.join(contents, ["question_id", "page"], "left").select(
         "question_id", "page", "num_pages", "title", F.coalesce("replies", F.array()).alias("replies")
     )
-    folder = f"{output_folder(spark, output_dir)}/question_pages"
-    pages.write.json(folder, ignoreNullFields=False)
-    return spark.read.schema(pages.schema).json(folder, mode="FAILFAST")
+    warehouse.commit(export={"question_pages": pages})
+    return warehouse["question_pages"]
 
 
 def department_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:

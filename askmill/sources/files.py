@@ -52,10 +52,15 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``. That folder alone is removed when the JVM exits."""
-    folder = f"{parent}/askmill-scratch-{uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new folder inside ``parent``. It alone is removed, on request or when the JVM exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/askmill-scratch-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -6,6 +6,9 @@ A written table cuts the lineage, outlives any executor and gives the optimizer
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -14,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from askmill.sources import files
 
-_scratch_by_shared_folder: dict[str, str] = {}
+_lasting_folders: dict[str, files.TemporaryFolder] = {}
+_passing_folder: ContextVar[files.TemporaryFolder | None] = ContextVar("scratch", default=None)
 
 
 @cache
@@ -38,11 +42,23 @@ def output_folder(spark: SparkSession, path: str | None) -> str:
     return path or f"{shared_folder(spark)}/askmill-output-{uuid4().hex}"
 
 
-def _scratch_path(spark: SparkSession) -> str:
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that this thread materialized inside it."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    token = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(token)
+        folder.remove()
+
+
+def _lasting_folder(spark: SparkSession) -> files.TemporaryFolder:
     shared = shared_folder(spark)
-    if shared not in _scratch_by_shared_folder:
-        _scratch_by_shared_folder[shared] = files.make_temporary_folder(spark, shared)
-    return f"{_scratch_by_shared_folder[shared]}/{uuid4().hex}"
+    if shared not in _lasting_folders:
+        _lasting_folders[shared] = files.TemporaryFolder(spark, shared)
+    return _lasting_folders[shared]
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -51,7 +67,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The scan belongs to ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = _scratch_path(spark)
+    folder = _passing_folder.get() or _lasting_folder(spark)
+    path = f"{folder.path}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

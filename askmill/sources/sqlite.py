@@ -1,0 +1,55 @@
+"""Reading the stored tables from a SQLite file, to query it in place or to move it to Parquet."""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from dataclasses import dataclass
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from askmill.schema import BIGINT, STORED_TABLES
+
+_LOWEST_ID, _HIGHEST_ID = -(2**63), 2**63 - 1
+_ROWS_PER_BATCH = 10_000
+
+
+@dataclass(frozen=True)
+class SqliteFile:
+    """The tables of a file that every executor sees at ``path`` and that nobody is writing to.
+
+    Each task reads its own range of ids.
+    """
+
+    spark: SparkSession
+    path: str
+    rows_per_task: int = 1_000_000
+
+    def __getitem__(self, name: str) -> DataFrame:
+        table = STORED_TABLES[name]
+        uri = f"{Path(self.path).resolve().as_uri()}?mode=ro"
+        query = f"SELECT {', '.join(table.columns)} FROM {name} WHERE id BETWEEN ? AND ?"
+        types = [pa.int64() if kind == BIGINT else pa.string() for kind in table.types.values()]
+        schema = pa.schema(zip(table.columns, types))
+        ranges = self._id_ranges(uri, name)
+
+        def read(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(sqlite3.connect(uri, uri=True)) as database:
+                for number in (number for batch in tasks for number in batch["id"].to_pylist()):
+                    cursor = database.execute(query, ranges[number])
+                    while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+                        yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+        return self.spark.range(0, len(ranges), 1, len(ranges)).mapInArrow(read, table.ddl)
+
+    def _id_ranges(self, uri: str, name: str) -> list[tuple[int, int]]:
+        """Inclusive ranges with equally many rows, however uneven the gaps between the ids."""
+        step = f"SELECT id FROM {name} WHERE id >= ? ORDER BY id LIMIT 1 OFFSET ?"
+        starts = [_LOWEST_ID]
+        with closing(sqlite3.connect(uri, uri=True)) as database:
+            while found := database.execute(step, (starts[-1], self.rows_per_task)).fetchone():
+                starts.append(found[0])
+        return list(zip(starts, [start - 1 for start in starts[1:]] + [_HIGHEST_ID]))

@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askmill.operators.frames import empty_frame, latest_per_key, overlay, union_all
 from askmill.schema import STORED_TABLES
@@ -46,7 +47,7 @@ class Warehouse:
         if name not in self:
             return self._base[name]
         table = self._state["tables"][name]
-        return self._read(table["schema"], table["folders"])
+        return self._read(table, table["folders"])
 
     def get(self, name: str, schema: str) -> DataFrame:
         """A committed table, or an empty one with ``schema`` before its first commit."""
@@ -96,16 +97,17 @@ class Warehouse:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         upsert: Mapping[str, DataFrame] | None = None,
+        export: Mapping[str, DataFrame] | None = None,
         batch: tuple[str, int] | None = None,
     ) -> None:
         """Change several tables at once, or none of them.
 
-        ``upsert`` matches rows on the table's first column. The first change to a stored table
-        copies its rows from the base; later ones write only what changed. ``batch`` records the
-        stream and the micro-batch that the changes came from.
+        ``upsert`` matches rows on the table's first column, and ``export`` replaces a table with
+        JSON lines. The first change to a stored table copies its rows from the base; later ones
+        write only what changed. ``batch`` names the stream and micro-batch that the changes are of.
         """
-        kinds = {"replace": replace or {}, "append": append or {}, "upsert": upsert or {}}
-        changes = [(name, rows, kind) for kind in kinds for name, rows in kinds[kind].items()]
+        kinds = {"replace": replace, "append": append, "upsert": upsert, "export": export}
+        changes = [(*table, kind) for kind in kinds for table in (kinds[kind] or {}).items()]
         written = side_by_side(self.spark, lambda each: (each[0], self._change(*each)), changes)
         state = {
             "number": self._state["number"] + 1,
@@ -118,45 +120,54 @@ class Warehouse:
 
     def _change(self, name: str, rows: DataFrame, kind: str) -> dict:
         """Write one table's share of a commit and return its entry in the commit file."""
-        if kind != "replace" and name in self:
+        adds = kind in ("append", "upsert")
+        if adds and name in self:
             table = self._state["tables"][name]
-            added = self._write(name, rows.to(self[name].schema), overlays=kind == "upsert")
-            return self._fold(name, table["schema"], [*table["folders"], added])
-        if kind != "replace" and name in STORED_TABLES:
+            conformed = rows.to(StructType.fromDDL(table["schema"]))
+            added = self._write(name, table, conformed, overlays=kind == "upsert")
+            return table | {"folders": self._fold(name, table, [*table["folders"], added])}
+        if adds and name in STORED_TABLES:
             stored = self._base[name]
+            rows = rows.to(stored.schema)
             rows = overlay(stored, rows, "id") if kind == "upsert" else stored.unionByName(rows)
-        schema = ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes)
-        return {"schema": schema, "folders": [self._write(name, rows, overlays=False)]}
-
-    def _fold(self, name: str, schema: str, folders: list[dict]) -> dict:
-        """Keep the folders few. One is rewritten only once the newer ones outweigh it."""
-        if len(folders) > MAX_FOLDERS:
-            sizes = [files.size_in_bytes(self.spark, self._location(each)) for each in folders]
-            outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-            start = next(outweighed, len(folders) - 2)
-            overlays = start > 0 and any(folder["overlays"] for folder in folders[start:])
-            folded = self._write(name, self._read(schema, folders[start:]), overlays)
-            folders = [*folders[:start], folded]
-        return {"schema": schema, "folders": folders}
-
-    def _write(self, name: str, rows: DataFrame, overlays: bool) -> dict:
+        table = {
+            "format": "json" if kind == "export" else "parquet",
+            "schema": ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes),
+        }
+        return table | {"folders": [self._write(name, table, rows, overlays=False)]}
+
+    def _fold(self, name: str, table: dict, folders: list[dict]) -> list[dict]:
+        """Keep the folders few. An old one is rewritten only once the newer ones outweigh it."""
+        if len(folders) <= MAX_FOLDERS:
+            return folders
+        sizes = [files.size_in_bytes(self.spark, self._location(each)) for each in folders]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        start = next(outweighed, len(folders) - 2)
+        overlays = start > 0 and any(folder["overlays"] for folder in folders[start:])
+        folded = self._write(name, table, self._read(table, folders[start:]), overlays)
+        return [*folders[:start], folded]
+
+    def _write(self, name: str, table: dict, rows: DataFrame, overlays: bool) -> dict:
         number = self._state["number"] + 1
         folder = {"path": f"{name}/{number:06d}-{uuid4().hex[:12]}", "overlays": overlays}
-        rows.write.parquet(self._location(folder))
+        rows.write.save(self._location(folder), table["format"], ignoreNullFields=False)
         return folder
 
-    def _read(self, schema: str, folders: list[dict]) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        rows = reader.parquet(*[self._location(each) for each in folders if not each["overlays"]])
+    def _read(self, table: dict, folders: list[dict]) -> DataFrame:
+        def scan(*chosen: dict) -> DataFrame:
+            paths = [self._location(folder) for folder in chosen]
+            return self.spark.read.load(paths, table["format"], table["schema"], mode="FAILFAST")
+
+        rows = scan(*[folder for folder in folders if not folder["overlays"]])
         changes = [
-            reader.parquet(self._location(folder)).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(folders)
+            scan(folder).withColumn("_order", F.lit(order))
+            for order, folder in enumerate(folders)
             if folder["overlays"]
         ]
         if not changes:
             return rows
         key = rows.columns[0]
-        return overlay(rows, latest_per_key(union_all(changes), key, "_age").drop("_age"), key)
+        return overlay(rows, latest_per_key(union_all(changes), key, "_order").drop("_order"), key)
 
     def _location(self, folder: dict) -> str:
         return f"{self.path}/{folder['path']}"

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askmill.sources.scratch import materialize
+from askmill.sources.scratch import materialize, short_lived
 from askmill.sources.warehouse import Warehouse
 
 # State is kept for good, so it belongs on disk and not on the heap. A session's own choice wins.
@@ -48,10 +48,11 @@ def run(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        # Always read, and only once: reading the batch is what advances the stream's state.
-        rows = materialize(batch, warehouse.spark)
-        if not warehouse.has_batch(name, batch_id):
-            warehouse.commit(**step(rows), batch=(name, batch_id))
+        with short_lived(warehouse.spark):
+            # Always read, and only once: reading the batch is what advances the stream's state.
+            rows = materialize(batch, warehouse.spark)
+            if not warehouse.has_batch(name, batch_id):
+                warehouse.commit(**step(rows), batch=(name, batch_id))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _defaults(stream.sparkSession, STATE_SETTINGS):

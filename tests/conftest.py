@@ -5,7 +5,10 @@ import pytest
 
 from askmill import build_session
 from tests.odd_data import odd_tables, write_in_pieces
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, salt_small_tables, settings, write_tables
+
+# The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -31,14 +34,9 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Make small tables take the paths of huge ones: no broadcasts, many tasks, salted joins."""
-    monkeypatch.setattr("askmill.operators.joins.MIN_ROWS_PER_PIECE", 1)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE), salt_small_tables():
         yield
 
 

@@ -23,6 +23,15 @@ from askmill.sources import files
 
 ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def salt_small_tables():
+    return mock.patch("askmill.operators.joins.MIN_ROWS_PER_PIECE", 1)
+
 
 def arrow_table(name, rows):
     """A declared table from tuples in schema order or from dicts that leave out their nulls."""

@@ -1,34 +1,50 @@
-"""Every job with a fixed result against the same result stated in SQL and run by DuckDB."""
+"""Every job with a fixed result against the same result stated in SQL and run by DuckDB.
+
+Each job meets the sample data, empty tables, and odd rows under the plans of huge tables. One small
+job leaves most cores idle, so the selected cases are started together, each in its own session.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from askmill.jobs import JOBS
-from tests.support import assert_same, plan_of, run_sql, sql_of
+from tests.support import AS_IF_LARGE, assert_same, plan_of, run_sql, salt_small_tables, sql_of
 
-EXACT_JOBS = [name for name in JOBS if sql_of(name)]
+CASES = [
+    (data, name)
+    for data in ("sample", "odd", "empty")
+    for name in JOBS
+    if sql_of(name) or data == "empty"
+]
 
 
-def check(spark, name, folder):
-    result = JOBS[name](spark, str(folder))
+def check(session, name, folder):
+    result = JOBS[name](session, folder)
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
-    assert_same(result, run_sql(sql_of(name), folder))
+    if sql_of(name):
+        assert_same(result, run_sql(sql_of(name), folder))
+    else:
+        assert result.isEmpty()
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, odd_folder, empty_folder):
+    folders = {"sample": str(data_root / "sf0.01"), "odd": odd_folder, "empty": empty_folder}
 
+    def run(data, name):
+        session = spark.newSession()
+        for key, value in AS_IF_LARGE.items() if data == "odd" else ():
+            session.conf.set(key, value)
+        check(session, name, folders[data])
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_odd_rows_with_the_plans_of_huge_tables(spark, odd_folder, as_if_large, name):
-    check(spark, name, odd_folder)
+    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    with salt_small_tables(), ThreadPoolExecutor(6) as pool:
+        yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_folder, name):
-    if name in EXACT_JOBS:
-        check(spark, name, empty_folder)
-    else:
-        assert JOBS[name](spark, empty_folder).isEmpty()
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_job_matches_its_sql(checks, data, name):
+    checks[data, name].result()

@@ -1,5 +1,7 @@
 """Reading declared tables, committing output tables and finding the shared folder."""
 
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,12 +11,20 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from askmill import Dataset, Warehouse
+from askmill import Dataset, SqliteFile, Warehouse
 from askmill.plans import loading, saves
 from askmill.schema import FORUM_TABLES, SCHOOL_TABLES
-from askmill.sources import scratch
+from askmill.sources import files, scratch
 from askmill.sources.dataset import SchemaError
-from tests.support import add_file, arrow_table, frame, rows_of, write_tables
+from tests.support import (
+    add_file,
+    arrow_table,
+    frame,
+    in_order,
+    largest_task_share,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -47,6 +57,29 @@ def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path, job):
         job(spark, str(tmp_path))
 
 
+def test_a_sqlite_file_is_read_whole_in_ranges(spark, odd, tmp_path):
+    path = tmp_path / "a forum?.db"
+    with closing(sqlite3.connect(path)) as database, database:
+        for name, table in FORUM_TABLES.items():
+            columns = ", ".join(["id INTEGER PRIMARY KEY", *table.values])
+            database.execute(f"CREATE TABLE {name} ({columns})")
+        database.executemany("INSERT INTO replies VALUES (?, ?, ?, ?, ?)", odd["replies"])
+    tables = SqliteFile(spark, str(path), rows_per_task=100)
+    assert rows_of(tables["replies"]) == in_order(odd["replies"])
+    assert largest_task_share(tables["replies"]) == 100 / len(odd["replies"])
+    assert tables["users"].isEmpty()
+
+
+def test_the_table_jobs_start_and_empty_an_output(spark, odd, odd_folder, tmp_path):
+    loading.create_tables(spark, odd_folder, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        loading.create_tables(spark, odd_folder, str(tmp_path))
+    loading.reset_tables(spark, odd_folder, str(tmp_path))
+    again = loading.reset_tables(spark, odd_folder, str(tmp_path))
+    assert dict(rows_of(again)) == dict.fromkeys(FORUM_TABLES, 0)
+    assert rows_of(Warehouse(spark, str(tmp_path))["professors"]) == in_order(odd["professors"])
+
+
 def test_create_makes_typed_empty_tables_once(warehouse):
     warehouse.create_tables(SCHOOL_TABLES)
     for name, table in SCHOOL_TABLES.items():
@@ -116,6 +149,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert written and all(file.startswith(shared) for file in written)
 
 
+def test_short_lived_results_are_removed_and_no_others(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived(spark):
+        [passing] = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing) and lasting.count() == 3
+
+
 def session_without_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={})

@@ -179,7 +179,8 @@ def test_pruning_splits_each_table_and_leaves_no_orphan(spark, odd, odd_folder,
 
 def test_pages_are_json_documents_that_hold_each_reply_once(spark, odd, odd_folder, tmp_path):
     reports.question_pages(spark, odd_folder, str(tmp_path), page_size=7)
-    lines = [line for file in Path(tmp_path).glob("*/*.json") for line in file.read_bytes().splitlines()]
+    [folder] = Warehouse(spark, str(tmp_path)).folders("question_pages")
+    lines = b"".join(file.read_bytes() for file in Path(folder).glob("*.json")).splitlines()
     pages = sorted(map(json.loads, lines), key=lambda page: (page["question_id"], page["page"]))
     questions = {question[0] for question in odd["questions"]}
     assert {page["question_id"] for page in pages} == questions
