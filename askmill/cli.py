@@ -15,7 +15,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     job = JOBS[options["job"]]
     options["pace"] = Pace(options.get("files_per_batch"), options.get("interval"))
-    arguments = {name: options[name] for name in inspect.signature(job).parameters if name in options}
+    parameters = inspect.signature(job).parameters
+    arguments = {name: options[name] for name in parameters if name in options}
     result = job(build_session(options["master"]), **arguments)
     if options["result_dir"]:
         result.write.parquet(options["result_dir"])
@@ -38,10 +39,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--master", help="Spark master, if spark-submit does not set it")
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "output_dir":
-            command.add_argument("--output-dir", required=True, help="folder of the tables to write")
+            command.add_argument("--output-dir", required=True, help="folder to write tables to")
         elif name == "pace":
             command.add_argument("--files-per-batch", type=int, help="size of a micro-batch")
-            command.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
+            command.add_argument("--interval", help="keep running at a pace such as '1 minute'")
         elif isinstance(parameter.default, int | float):
             command.add_argument(
                 f"--{name.replace('_', '-')}",

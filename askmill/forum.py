@@ -156,7 +156,7 @@ class Forum:
         return count_by(self.follows, "question_id", "num_followers")
 
     def liked_pairs(self) -> DataFrame:
-        """Each known ``user_id`` and known ``question_id`` they liked, once, with ``first_like_id``."""
+        """Distinct pairs of a known user and a known question they liked, and ``first_like_id``."""
         likes = with_existing(self.likes, "user_id", self.users)
         likes = with_existing(likes, "question_id", self.questions, skew_of=self.likes)
         return likes.groupBy("user_id", "question_id").agg(F.min("id").alias("first_like_id"))
@@ -165,7 +165,9 @@ class Forum:
         """The questions with no reply by anyone but their author, and ``num_own_replies``."""
         # All replies are the author's exactly if the lowest and the highest replier are.
         repliers = self.replies.groupBy(F.col("question_id").alias("id")).agg(
-            F.count("*").alias("replies"), F.min("user_id").alias("low"), F.max("user_id").alias("high")
+            F.count("*").alias("replies"),
+            F.min("user_id").alias("low"),
+            F.max("user_id").alias("high"),
         )
         only_author = (F.col("low") == F.col("user_id")) & (F.col("high") == F.col("user_id"))
         questions = self.questions
@@ -180,7 +182,7 @@ class Forum:
         return with_counts(ids_as(questions, "question_id"), "question_id", self.like_counts())
 
     def author_totals(self) -> DataFrame:
-        """Per author, known or not: ``num_questions``, their ``num_likes`` and ``average_karma``."""
+        """Per author, known or not: ``num_questions``, ``num_likes`` and ``average_karma``."""
         questions = self.questions.select(F.col("id").alias("question_id"), "user_id")
         return (
             with_counts(questions, "question_id", self.like_counts())
@@ -195,7 +197,7 @@ class Forum:
         return ids_as(users, "user_id").join(karma, "user_id", "left")
 
     def most_liked(self, n: int | None) -> DataFrame:
-        """The ``n`` most liked questions in order, ties by lower id; all if n is None or negative."""
+        """The ``n`` most liked questions in order, ties by lower id. None or -1 gives them all."""
         return self._most(self.like_counts(), "num_likes", n)
 
     def most_followed(self, n: int | None) -> DataFrame:
@@ -212,6 +214,6 @@ class Forum:
     # Writing
 
     def save_users(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Apply calls ``(seq, id, fname, lname)``: the outcome of each, and all users afterwards."""
+        """Apply calls ``(seq, id, fname, lname)``. Returns their outcomes and the users after."""
         outcomes = writes.save(self.tables, calls.distinct(), "users")
         return outcomes, overlay(self.users, writes.saved_rows(outcomes, "users"), "id")

@@ -1 +1 @@
-"""Building blocks from DataFrames to DataFrames. Each stays balanced when one key is very frequent."""
+"""Building blocks from DataFrames to DataFrames. Each stays balanced under a hot key."""

@@ -75,7 +75,7 @@ def repeated_ids(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def orphans(tables: Tables, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """Every non-null value of the foreign keys that no parent row has, with the row that holds it."""
+    """Each non-null value of the foreign keys that no parent has, with the row that holds it."""
     found = union_all(
         lookup(pointers, ids_as(tables[parent], "value"), "value", "left_anti", spread_by="id")
         for parent, pointers in _pointers_by_parent(tables, keys).items()
@@ -104,6 +104,7 @@ def _pointers_by_parent(tables: Tables, keys: Sequence[ForeignKey]) -> dict[str,
     """The values of the keys, pooled per parent table so that each parent is joined once."""
     pools: dict[str, list[DataFrame]] = {}
     for number, key in enumerate(keys):
-        pointers = tables[key.table].select(F.lit(number), "id", key.column).toDF("key", "id", "value")
-        pools.setdefault(key.parent, []).append(pointers.where(F.col("value").isNotNull()))
+        children = tables[key.table].where(F.col(key.column).isNotNull())
+        pointers = children.select(F.lit(number), "id", key.column).toDF("key", "id", "value")
+        pools.setdefault(key.parent, []).append(pointers)
     return {parent: union_all(pool) for parent, pool in pools.items()}

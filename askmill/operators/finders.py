@@ -162,7 +162,7 @@ def count_results(tables: Tables, log: DataFrame) -> DataFrame:
     """
     requests = {name: _request(name, list(finder.arguments)) for name, finder in FINDERS.items()}
     request = {
-        part: F.coalesce(*[F.when(F.col("finder") == name, requests[name][part]) for name in FINDERS])
+        part: F.coalesce(*[F.when(log.finder == name, requests[name][part]) for name in FINDERS])
         for part in _REQUEST
     }
     calls = materialize(log.withColumns(request).select("call_id", "finder", *_REQUEST).distinct())
@@ -173,7 +173,7 @@ def count_results(tables: Tables, log: DataFrame) -> DataFrame:
 
 
 def _request(name: str, columns: Sequence[str]) -> dict[str, Column]:
-    """A finder and its arguments, taken from ``columns``, as the join key that all finders share."""
+    """A finder and its arguments, taken from ``columns``, as the join key of all finders."""
     finder = FINDERS[name]
     number, text = F.col(columns[0]), F.lit("")
     if FORUM_TABLES[finder.table].types[finder.columns[0]] == STRING:

@@ -46,7 +46,7 @@ def _floor_row(spark: SparkSession, value: float) -> DataFrame:
 
 
 def _flows(edges: DataFrame, num_nodes: int, damping: float) -> DataFrame:
-    """The ``factor`` by which each gain, and the floor, adds to the next gains and the next floor."""
+    """The ``factor`` by which each gain and the floor add to the next gains and floor."""
     weighted = materialize(edges.groupBy("source", "target").agg(F.count("*").alias("weight")))
     givers, measured = materialize_with(
         weighted.groupBy("source").agg(F.sum("weight").alias("given")), givers=F.count("*")
@@ -107,8 +107,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     """Each undirected edge once and no loops, with their number."""
-    ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
-    simple = edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
+    ordered = edges.select(F.least("source", "target"), F.greatest("source", "target"))
+    simple = ordered.toDF("source", "target").where(F.col("source") != F.col("target")).distinct()
     stored, measured = materialize_with(simple, num_edges=F.count("*"))
     return stored, measured["num_edges"]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.text import text_key
@@ -94,17 +94,13 @@ def _insert(
         records = materialize(_resolve(records, NAMINGS[table], candidates, [column], records))
 
     accepted = F.col("id").isNotNull()
-    owners = {name: [each for each in targets if name in STORED_TABLES[each].types] for name in values}
-    return records.select(
-        "seq",
-        "target",
-        F.when(accepted, INSERTED).otherwise(REJECTED).alias("status"),
-        "id",
-        *[
-            F.when(accepted & F.col("target").isin(owners[name]), F.col(name)).alias(name)
-            for name in values
-        ],
-    )
+
+    def as_stored(column: str) -> Column:
+        owners = [target for target in targets if column in STORED_TABLES[target].types]
+        return F.when(accepted & F.col("target").isin(owners), F.col(column)).alias(column)
+
+    status = F.when(accepted, INSERTED).otherwise(REJECTED).alias("status")
+    return records.select("seq", "target", status, "id", *map(as_stored, values))
 
 
 def _accepted(records: DataFrame, table: str) -> DataFrame:

@@ -105,17 +105,19 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str | Sequence[str],
+    spread_by: str | Sequence[str] | None,
     skew_of: DataFrame | None = None,
     exploded: bool = False,
 ) -> DataFrame:
     """Equal to ``rows.join(table, on, how)``, where a key may be frequent in ``rows`` only.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A side whose size is within the
-    session's threshold is broadcast; otherwise hot keys are measured and salted. ``spread_by``
-    names columns that tell the rows of one key apart. If ``rows`` is costly to compute twice,
-    ``skew_of`` gives a cheaper frame with the same keys to measure instead. Spark takes
-    ``exploded`` rows to be no larger than before, so they are never broadcast.
+    session's threshold is broadcast; otherwise hot keys are measured and salted.
+
+    ``spread_by`` names columns that tell the rows of one key apart, or is None if no key repeats.
+    If ``rows`` is costly to compute twice, ``skew_of`` gives a cheaper frame with the same keys to
+    measure instead. Spark takes ``exploded`` rows to be no larger than before, so they are never
+    broadcast.
     """
     keys = _names(on)
     if fits_broadcast(table):
@@ -124,6 +126,8 @@ def lookup(
         # Spark cannot broadcast the preserved side of a join, and would shuffle the whole table.
         wanted = table if how == "inner" else table.join(rows.select(*keys), keys, "left_semi")
         return rows.join(wanted, keys, how)
+    if spread_by is None:
+        return rows.join(table, keys, how)
     salting = Salting.measure(rows if skew_of is None else skew_of, keys)
     scattered = salting.scatter(rows, _names(spread_by))
     if exploded:

@@ -70,7 +70,8 @@ def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
 def _light_pairs(light: DataFrame) -> DataFrame:
     """Pairs in both directions, with the number of light users they have ``shared``."""
     # A fixed partition count, as the join's output is far larger than the input that Spark sees.
-    by_user = light.select("user", *_ITEM).repartition(shuffle_partitions(light.sparkSession), "user")
+    partitions = shuffle_partitions(light.sparkSession)
+    by_user = light.select("user", *_ITEM).repartition(partitions, "user")
     counted = (
         by_user.join(_as_other(by_user, "user"), "user")
         .where(F.col("item") < F.col("other"))
@@ -140,7 +141,7 @@ def _with_cutoff(rows: DataFrame, best: DataFrame, n: int, spread_by: str) -> Da
 
 
 def _improve(best: DataFrame, pairs: DataFrame, heavy: DataFrame, n: int) -> DataFrame:
-    """Add to ``shared`` the heavy users that each pair has in common, and merge it into the lists."""
+    """Add each pair's common heavy users to its ``shared``, and merge it into the lists."""
     has_fewer = F.col("heavy") <= F.col("other_heavy")
     tests = materialize(pairs.select(*_PAIR, "shared")).withColumns(
         {

@@ -77,7 +77,8 @@ class Forest:
         """Per node whose path ends: ``top_id``, ``depth``, the path's ``weight`` and ``broken``."""
         paths = union_all([self.start, *[level.paths.select(*_PATH) for level in self.levels]])
         depth = (F.col("length") - 1).alias("depth")
-        return paths.where(F.col("next_id").isNull()).select("id", "top_id", depth, "weight", "broken")
+        ended = paths.where(F.col("next_id").isNull())
+        return ended.select("id", "top_id", depth, "weight", "broken")
 
     def subtrees(self) -> DataFrame:
         """Per node whose path ends: ``num_descendants`` and ``height``.
@@ -147,7 +148,9 @@ def _extend(paths: DataFrame, continuations: DataFrame, hops: int) -> DataFrame:
     }
     paths = paths.select(*_PATH)
     for hop in range(1, hops + 1):
-        noted = {f"stop_{hop}": F.col("next_id")} | ({"first_used": F.col("rest")} if hop == 1 else {})
+        noted = {f"stop_{hop}": F.col("next_id")}
+        if hop == 1:
+            noted["first_used"] = F.col("rest")
         found = lookup(paths, onward, "next_id", "left", spread_by="id")
         paths = found.withColumns(joined | noted).drop("rest")
     return paths

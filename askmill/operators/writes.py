@@ -75,16 +75,13 @@ def create(tables: Tables, calls: DataFrame, targets: Iterable[str]) -> DataFram
 
 
 def mark_taken_ids(records: DataFrame, taken: DataFrame) -> DataFrame:
-    """Give the status ``id_taken`` to valid records whose id is ``taken`` or was brought earlier."""
+    """Give the status ``id_taken`` to valid records whose id is ``taken`` or came earlier."""
     keys = ["target", "id"]
     valid = F.col("status") == VALID
-    winners = (
-        records.where(valid & F.col("id").isNotNull())
-        .groupBy(*keys)
-        .agg(F.min("seq").alias("seq"))
-        .join(taken, keys, "left_anti")
-        .select("seq", F.lit(True).alias("_wins"))
-    )
+    claims = records.where(valid & F.col("id").isNotNull())
+    earliest = claims.groupBy(*keys).agg(F.min("seq").alias("seq"))
+    free = lookup(earliest, taken, keys, "left_anti", spread_by=None)
+    winners = free.select("seq", F.lit(True).alias("_wins"))
     loses = valid & F.col("id").isNotNull() & F.col("_wins").isNull()
     return (
         records.join(winners, "seq", "left")
@@ -94,7 +91,7 @@ def mark_taken_ids(records: DataFrame, taken: DataFrame) -> DataFrame:
 
 
 def with_generated_ids(tables: Tables, records: DataFrame) -> DataFrame:
-    """Add ``new_id`` to the valid records without an id, above all ids that are stored or brought."""
+    """Add ``new_id`` to valid records without an id, above all that are stored or brought."""
     valid = F.col("status") == VALID
     brought = records.where(valid).select("target", "id")
     after = largest_ids(stored_ids(tables, STORED_TABLES).unionByName(brought))

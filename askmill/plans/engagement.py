@@ -30,29 +30,32 @@ __all__ = [
 
 
 def question_num_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the likes of every question, keeping those with none."""
+    """Produce the like counter shown with each question; an unliked question shows 0."""
     forum = Forum.open(spark, data_dir)
     return forum.num_likes(forum.questions)
 
 
 def user_average_karma(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every user's likes received per question written; null without questions."""
+    """Rate users by how well their questions do: their likes divided by their number.
+
+    An author whom nobody liked has 0.0. A user who never asked has no rating, which is null.
+    """
     forum = Forum.open(spark, data_dir)
     return forum.average_karma(forum.users)
 
 
 def most_followed_questions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Find the most followed questions. Unknown and unfollowed ones take no place."""
+    """Chart the questions that most people watch. Only existing, followed ones take a place."""
     return Forum.open(spark, data_dir).most_followed(n)
 
 
 def most_liked_questions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Find the most liked questions. Unknown and unliked ones take no place."""
+    """Chart the best liked questions for the front page. Only existing, liked ones take a place."""
     return Forum.open(spark, data_dir).most_liked(n)
 
 
 def question_like_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all liked questions; any most-liked list is a prefix of this one."""
+    """Extend the most-liked chart to its very end, so that any page of it can be served."""
     forum = Forum.open(spark, data_dir)
     known = ids_as(forum.questions, "question_id")
     liked = forum.like_counts().join(known, "question_id", "left_semi")
@@ -60,7 +63,7 @@ def question_like_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_questions_per_author(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Find the most liked questions of each known author."""
+    """Pick the highlights for each known author's profile: their ``n`` best liked questions."""
     forum = Forum.open(spark, data_dir)
     questions = forum.questions.select(F.col("id").alias("question_id"), "title", "user_id")
     liked = questions.join(forum.like_counts(), "question_id")
@@ -72,7 +75,7 @@ def top_questions_per_author(spark: SparkSession, data_dir: str, n: int = 3) ->
 
 
 def karma_leaderboard(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """List the known authors with the highest karma, with their names and totals."""
+    """Chart the known authors by karma, showing the two counts behind each rating."""
     forum = Forum.open(spark, data_dir)
     authors = forum.users.withColumnRenamed("id", "user_id").join(forum.author_totals(), "user_id")
     order = [*descending_by_ratio("num_likes", "num_questions"), "user_id"]
@@ -80,9 +83,13 @@ def karma_leaderboard(spark: SparkSession, data_dir: str, n: int = 100) -> DataF
 
 
 def follow_like_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, for every question, how many of its distinct followers also liked it."""
+    """Show whether watching turns into approval: the share of a question's followers who like it.
+
+    People are counted here, not rows, so repeats make no difference.
+    """
     forum = Forum.open(spark, data_dir)
-    people = _edges(forum).groupBy("question_id", "user_id").agg(
+    edges = _edges(forum)
+    people = edges.groupBy("question_id", "user_id").agg(
         F.bool_or(F.col("table_name") == "question_follows").alias("follows"),
         F.bool_or(F.col("table_name") == "question_likes").alias("likes"),
     )
@@ -96,7 +103,7 @@ def follow_like_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the repeated likes and the repeated follows, which inflate counts, rankings and karma."""
+    """Report users who liked or followed one question several times, as each time counts."""
     return (
         _edges(Forum.open(spark, data_dir))
         .groupBy("table_name", "question_id", "user_id")

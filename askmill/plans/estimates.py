@@ -17,7 +17,7 @@ __all__ = ["approx_author_reach", "approx_most_liked", "approx_karma_quantiles"]
 
 
 def approx_author_reach(spark: SparkSession, data_dir: str, precision: int = 13) -> DataFrame:
-    """Estimate how many different people liked, followed or replied to each author's questions.
+    """Gauge each author's audience: the distinct people who reacted to their questions in any way.
 
     Each question gets a HyperLogLog sketch of 2^precision registers, and an author's sketches are
     merged, so no like is ever joined. The default has a standard error of about 1.2%.
@@ -43,14 +43,17 @@ def approx_author_reach(spark: SparkSession, data_dir: str, precision: int = 13)
 def approx_most_liked(
     spark: SparkSession, data_dir: str, one_in: int = 1000, counters: int = 2**16
 ) -> DataFrame:
-    """Spot the questions that hold at least one in a thousand of all likes, with their counts.
+    """Detect runaway questions, with one or more in every ``one_in`` likes of the whole forum.
 
     A first pass hashes the likes into a fixed number of counters. A frequent question can only be
     in a counter that reaches the share itself, and at most ``one_in`` do. A second pass counts just
     the questions of those counters, so the long tail is never shuffled and the counts are exact.
     """
-    likes = Forum.open(spark, data_dir).likes.withColumn("slot", hash_slot(["question_id"], counters))
-    slots, measured = materialize_with(count_by(likes, "slot", "est_likes"), total=F.sum("est_likes"))
+    slot = hash_slot(["question_id"], counters)
+    likes = Forum.open(spark, data_dir).likes.withColumn("slot", slot)
+    slots, measured = materialize_with(
+        count_by(likes, "slot", "est_likes"), total=F.sum("est_likes")
+    )
     total = F.lit(measured["total"]).cast("bigint")
     frequent = F.col("est_likes") * one_in >= total
     suspects = likes.join(F.broadcast(slots.where(frequent)), "slot", "left_semi")
@@ -64,10 +67,14 @@ def approx_karma_quantiles(
     percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Estimate how karma is distributed over the known authors; ranks are off by 1/accuracy at most."""
+    """Show what karma is usual and what is exceptional among the known authors.
+
+    The rank of each quantile is off by a share of 1/``accuracy`` at most.
+    """
     forum = Forum.open(spark, data_dir)
     authors = forum.author_totals().join(ids_as(forum.users, "user_id"), "user_id")
-    quantiles = F.percentile_approx("average_karma", [percent / 100 for percent in percents], accuracy)
+    shares = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx("average_karma", shares, accuracy)
     summary = authors.agg(quantiles.alias("karma"), F.count("*").alias("num_authors"))
     rows = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "karma"))
     return summary.select(rows, "num_authors")

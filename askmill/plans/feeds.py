@@ -18,13 +18,16 @@ __all__ = ["conform_records", "assign_ids", "ingest_records", "like_counts_merge
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the feed into typed rows: keep known fields, drop others, leave missing ones null."""
+    """Make the feed queryable as one wide typed table, without judging or storing its records.
+
+    A record fills only the columns of its own table; an unreadable one fills none.
+    """
     records = parse_records(open_tables(spark, data_dir)["raw_records"].drop("sent_at").distinct())
     return records.where(F.col("status") != UNKNOWN_TARGET).drop("attributes", "status")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that loading the feed would generate, for the valid records that bring none."""
+    """Preview the ids that loading the feed would generate for valid records that bring none."""
     tables = open_tables(spark, data_dir)
     valid = parse_records(tables["raw_records"]).where(F.col("status") == VALID)
     records = materialize(valid.select("seq", "target", "status", "id").distinct())
@@ -33,7 +36,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the feed into the seven tables and quarantine the records that cannot be stored.
+    """Store every record of the feed that is complete and has a free id or none.
 
     Returns the status and id of every record. Refused ones go to ``quarantine/raw_records`` with
     their text. Records that an earlier run into the same output has decided are skipped.
@@ -57,7 +60,7 @@ def ingest_records(spark: SparkSession, data_dir: str, output_dir: str | None =
 def like_counts_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the table ``like_counts`` current by merging the feed's new likes into it.
+    """Add the feed's likes to the table ``like_counts``, which saves recounting all stored likes.
 
     The stored likes are counted once, on the first run. A like whose id is stored or came earlier
     in the feed is not new. ``merged_likes`` remembers the records seen, so none counts twice.

@@ -29,7 +29,7 @@ __all__ = [
 
 
 def forum_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the five forum tables from the import, replacing whatever they held."""
+    """Seed the forum from scratch: the import alone replaces whatever its five tables held."""
     warehouse = open_output(spark, data_dir, output_dir, reads=["import_rows"])
     rows = warehouse["import_rows"]
     decided = imports.replay(rows, FORUM_TABLES)
@@ -39,7 +39,7 @@ def forum_import(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def school_setup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Create the two school tables and fill them from the import; fail if either exists."""
+    """Seed a new school from the import. Refuses an output that has either table already."""
     warehouse = open_output(spark, data_dir, output_dir, reads=["import_rows"])
     warehouse.require_absent(SCHOOL_TABLES)
     rows = warehouse["import_rows"]
@@ -50,28 +50,28 @@ def school_setup(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def bulk_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the import's users and departments, with consecutive new ids in list order."""
+    """Add the import's users and departments, which depend on nothing, after the stored ones."""
     return _append(spark, data_dir, output_dir, "bulk_insert", ["users", "departments"], [])
 
 
 def insert_with_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the import's questions and professors, finding author or department by name."""
+    """Add the import's questions and professors; ``parent_id`` is their author or department."""
     targets = ["questions", "professors"]
     shown = [F.coalesce("user_id", "department_id").alias("parent_id")]
     return _append(spark, data_dir, output_dir, "insert_with_lookup", targets, shown)
 
 
 def insert_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the import's follows and likes, given a question's title and a user's first name."""
+    """Add the import's follows and likes, looking up both of their ends."""
     targets = ["question_follows", "question_likes"]
     shown = ["question_id", _user_or_follower()]
     return _append(spark, data_dir, output_dir, "insert_links", targets, shown)
 
 
 def insert_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the import's replies, each finding its parent by text among stored or earlier ones."""
+    """Add the import's replies. A parent may be stored or may come earlier in the import."""
     shown = ["question_id", "reply_id", "user_id"]
     return _append(spark, data_dir, output_dir, "insert_replies", ["replies"], shown)
 

@@ -23,40 +23,41 @@ __all__ = [
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the required values that the readable records of the raw feed lack."""
+    """Tell the senders of the raw feed which required column is missing from which record."""
     records = parse_records(open_tables(spark, data_dir)["raw_records"])
     missing = F.explode(constraints.missing_columns(STORED_TABLES)).alias("column_name")
-    return records.where(F.col("status") == MISSING_VALUE).select("seq", missing, "target").distinct()
+    incomplete = records.where(F.col("status") == MISSING_VALUE)
+    return incomplete.select("seq", missing, "target").distinct()
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that a table would hold twice if the raw feed were added to it."""
+    """Warn of id clashes before the raw feed is loaded, within it or with the stored rows."""
     tables = open_tables(spark, data_dir)
     incoming = parse_records(tables["raw_records"]).select("seq", "target", "id").distinct()
     return constraints.repeated_ids(constraints.stored_ids(tables, STORED_TABLES), incoming)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every value of the nine foreign keys that has no parent row."""
+    """Report dangling foreign keys, which writes let through: one row per child row and key."""
     return constraints.orphans(open_tables(spark, data_dir))
 
 
 def check_referenced_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows that cannot be removed or given another id without orphaning a child."""
+    """Show what a deletion would break: each row that others point at, and how many do."""
     return constraints.referenced_parents(open_tables(spark, data_dir))
 
 
 def check_unsaved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the create calls that must be refused because their record has an id."""
+    """Catch attempts to create a record a second time: calls that bring an id."""
     calls = open_tables(spark, data_dir)["school_creates"]
     return constraints.already_saved(calls).select("seq", "target", "id").distinct()
 
 
 def prune_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Copy the seven tables without their orphans and all that hangs on them; list what went.
+    """Write a consistent copy of the seven tables, as a cascading delete of orphans would leave.
 
-    Removed rows are kept whole in the tables ``quarantine/NAME``. A row is ``direct`` if it was an
-    orphan to begin with.
+    Returns the ids that went; a row is ``direct`` if it was an orphan to begin with. The rows
+    themselves are kept in the tables ``quarantine/NAME``.
     """
     tables = open_tables(spark, data_dir)
     warehouse = open_output(spark, data_dir, output_dir, reads=STORED_TABLES)

@@ -18,17 +18,20 @@ __all__ = ["load_forum", "load_school", "departments_all", "create_tables", "res
 
 
 def load_forum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the five forum tables as views and report what each of their columns holds."""
+    """Make the forum queryable with ``spark.sql``, and profile it to catch a bad delivery early.
+
+    One row per declared column gives its type, the rows and nulls it has and its longest text.
+    """
     return _load(spark, data_dir, FORUM_TABLES)
 
 
 def load_school(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the two school tables as views and report what each of their columns holds."""
+    """Make the school queryable with ``spark.sql``, with the same profile as ``load_forum``."""
     return _load(spark, data_dir, SCHOOL_TABLES)
 
 
 def departments_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every department."""
+    """Return the whole directory of departments, staffed or not."""
     return School.open(spark, data_dir).departments
 
 

@@ -34,13 +34,16 @@ __all__ = [
 
 
 def answer_finder_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records that each call of the mixed log finds; null for an unknown finder."""
+    """Size up the answer to every logged call, which shows misses and very large results.
+
+    ``num_results`` is null where the call names no known finder.
+    """
     tables = open_tables(spark, data_dir)
     return finders.count_results(tables, tables["finder_calls"])
 
 
 def first_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the record that each full name and each title resolves to, and how many share it."""
+    """Expose ambiguous names and titles: the id that a lookup picks, and among how many."""
     tables = open_tables(spark, data_dir)
     matches = union_all(
         finders.first_matches(tables[finder.table], finder.columns).withColumn(
@@ -88,42 +91,42 @@ def like_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def questions_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the questions of every requested user."""
+    """Gather what the users in the log have asked."""
     return _answer(spark, data_dir, "questions_by_user")
 
 
 def replies_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the replies of every requested user."""
+    """Gather what the users in the log have replied."""
     return _answer(spark, data_dir, "replies_by_user")
 
 
 def replies_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the replies, at every depth, on every requested question."""
+    """Gather the discussions of the questions in the log, flattened."""
     return _answer(spark, data_dir, "replies_by_question")
 
 
 def followers_for_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the followers of every requested question, once per follow."""
+    """Name the followers of the questions in the log, once per follow."""
     return _answer(spark, data_dir, "followers_for_question")
 
 
 def followed_questions_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the questions that every requested user follows, once per follow."""
+    """Gather the watch lists of the users in the log, one row per follow."""
     return _answer(spark, data_dir, "followed_questions_for_user")
 
 
 def likers_for_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the likers of every requested question, once per like."""
+    """Name the likers of the questions in the log, once per like."""
     return _answer(spark, data_dir, "likers_for_question")
 
 
 def liked_questions_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the questions that every requested user liked, once per like."""
+    """Gather what the users in the log have liked, one row per like."""
     return _answer(spark, data_dir, "liked_questions_for_user")
 
 
 def num_likes_for_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the like count of each call's question, 0 included."""
+    """Tell each call how often its question was liked; an unknown question has 0."""
     return _answer(spark, data_dir, "num_likes_for_question")
 
 

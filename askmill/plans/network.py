@@ -1,4 +1,4 @@
-"""The forum as a network: who answers whom, whose likes carry weight, which questions go together."""
+"""The forum as a network of users and questions, linked by replies and likes."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ __all__ = ["reply_interactions", "user_reply_groups", "user_influence", "related
 
 
 def reply_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count who answers whom, and how often the other answers back."""
+    """Tell dialogues from one-way attention: replies between two users, in each direction."""
     links = _reply_links(Forum.open(spark, data_dir))
     # Both directions of a pair meet in one group, which saves joining the counts to themselves.
     pairs = links.groupBy(
@@ -32,7 +32,7 @@ def reply_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_reply_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the users into groups that are connected, at any remove, by answering one another."""
+    """Find the circles that never talk to each other: the components of the reply network."""
     forum = Forum.open(spark, data_dir)
     links = _reply_links(forum).select("source", "target").distinct()
     for end, other in (("source", "target"), ("target", "source")):
@@ -43,7 +43,10 @@ def user_reply_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_influence(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Score users by PageRank: each like of another known user's question is a link to its author."""
+    """Rate users by PageRank, so that a like from a well-liked author is worth more.
+
+    Each like of another known user's question is a link to its author.
+    """
     forum = Forum.open(spark, data_dir)
     authors = with_existing(forum.questions, "user_id", forum.users).select(
         F.col("id").alias("question_id"), F.col("user_id").alias("target")
@@ -58,7 +61,10 @@ def user_influence(
 
 
 def related_questions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """For every question, find the questions whose likers overlap most with its own."""
+    """Fill the "see also" box of each question with those that the same people liked.
+
+    ``similarity`` is the share of the likers of either question who liked both.
+    """
     members = Forum.open(spark, data_dir).liked_pairs().select("question_id", "user_id")
     related = most_similar(members.toDF("item", "user"), n)
     return related.toDF("question_id", "position", "related_id", "shared_likers", "similarity")

@@ -69,8 +69,7 @@ pairs AS (
     FROM likers a JOIN likers b ON a.user_id = b.user_id AND a.question_id <> b.question_id
     GROUP BY a.question_id, b.question_id, a.size, b.size
 )
-SELECT question_id,
-       row_number() OVER (PARTITION BY question_id ORDER BY similarity DESC, related_id) AS position,
-       related_id, shared_likers, similarity
-FROM pairs QUALIFY position <= 5
+SELECT question_id, row_number() OVER best AS position, related_id, shared_likers, similarity
+FROM pairs WINDOW best AS (PARTITION BY question_id ORDER BY similarity DESC, related_id)
+QUALIFY position <= 5
 """

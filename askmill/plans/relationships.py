@@ -29,78 +29,78 @@ __all__ = [
 
 
 def user_authored_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair users with the questions they wrote."""
+    """From each user to what they asked."""
     forum = Forum.open(spark, data_dir)
     return forum.authored_questions(forum.users)
 
 
 def user_authored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair users with the replies they wrote."""
+    """From each user to what they replied."""
     forum = Forum.open(spark, data_dir)
     return forum.authored_replies(forum.users)
 
 
 def user_followed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair users with the questions they follow, once per follow."""
+    """From each user to their watch list, one row per follow."""
     forum = Forum.open(spark, data_dir)
     return forum.followed_questions(forum.users)
 
 
 def user_liked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair users with the questions they liked, once per like."""
+    """From each user to what they liked, one row per like."""
     forum = Forum.open(spark, data_dir)
     return forum.liked_questions(forum.users)
 
 
 def question_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each question its author."""
+    """From each question to the user who asked it."""
     forum = Forum.open(spark, data_dir)
     return forum.author_of(forum.questions)
 
 
 def question_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair questions with their replies, nested ones included."""
+    """From each question to its whole discussion, flattened."""
     forum = Forum.open(spark, data_dir)
     return forum.replies_to(forum.questions)
 
 
 def question_followers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair questions with their followers, once per follow."""
+    """From each question to its followers, one row per follow."""
     forum = Forum.open(spark, data_dir)
     return forum.followers_of(forum.questions)
 
 
 def question_likers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair questions with their likers, once per like."""
+    """From each question to its likers, one row per like."""
     forum = Forum.open(spark, data_dir)
     return forum.likers_of(forum.questions)
 
 
 def reply_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each reply its author."""
+    """From each reply to the user who wrote it."""
     forum = Forum.open(spark, data_dir)
     return forum.author_of(forum.replies)
 
 
 def reply_question(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each reply its question."""
+    """From each reply to the question it was posted under."""
     forum = Forum.open(spark, data_dir)
     return forum.question_of(forum.replies)
 
 
 def reply_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each reply the reply that it answers."""
+    """From each reply one step up its thread."""
     forum = Forum.open(spark, data_dir)
     return forum.parent_of(forum.replies)
 
 
 def reply_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair replies with the replies that directly answer them."""
+    """From each reply one step down its thread."""
     forum = Forum.open(spark, data_dir)
     return forum.children_of(forum.replies)
 
 
 def department_professors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair departments with their professors."""
+    """From each department to its staff."""
     school = School.open(spark, data_dir)
     return school.professors_of(school.departments)

@@ -26,7 +26,7 @@ __all__ = [
 
 
 def question_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the question index: each question with its author and its like, follow and reply counts."""
+    """Give a listing page all it needs in one row per question: title, author and activity."""
     forum = Forum.open(spark, data_dir)
     questions = forum.questions.select(F.col("id").alias("question_id"), "title", "user_id")
     authors = forum.users.toDF("user_id", "author_fname", "author_lname")
@@ -44,7 +44,7 @@ def question_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each user's profile: what they wrote, followed and liked, and the karma they earned.
+    """Give a profile page all it needs in one row per user: activity, likes received and karma.
 
     Follows and likes of unknown questions do not count.
     """
@@ -74,7 +74,10 @@ def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the questions that nobody but their author replied to, with the interest they drew."""
+    """Show moderators which questions still wait for an answer, and how many people care.
+
+    An author's own replies do not answer their question.
+    """
     forum = Forum.open(spark, data_dir)
     unanswered = forum.unanswered().select(
         F.col("id").alias("question_id"), "title", "user_id", "num_own_replies"
@@ -83,21 +86,24 @@ def unanswered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def followed_reply_feed(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Build each user's feed: the newest replies on the questions they follow.
+    """Tell each known user what is new on their watch list: its ``n`` latest replies, by id.
 
     Only a question's ``n`` newest replies can be in a feed, and only from the user's ``n`` most
     recently answered questions. So followers are never paired with all replies.
     """
     forum = Forum.open(spark, data_dir)
     replies = forum.replies.select("id", "question_id", F.col("user_id").alias("author_id"))
+    kept = F.collect_list(F.struct("id", "author_id")).alias("replies")
     recent = (
         top_per_group(replies, ["question_id"], [F.desc("id")], n)
         .groupBy("question_id")
-        .agg(F.max("id").alias("newest"), F.collect_list(F.struct("id", "author_id")).alias("replies"))
+        .agg(F.max("id").alias("newest"), kept)
         .join(ids_as(forum.questions, "question_id"), "question_id")
     )
     follows = forum.follows.select(F.col("follower_id").alias("user_id"), "question_id")
-    followed = lookup(follows.distinct(), recent, "question_id", spread_by="user_id", skew_of=follows)
+    followed = lookup(
+        follows.distinct(), recent, "question_id", spread_by="user_id", skew_of=follows
+    )
     liveliest = top_per_group(followed, ["user_id"], [F.desc("newest")], n)
     entries = liveliest.select("user_id", "question_id", F.inline("replies"))
     return (
@@ -110,10 +116,11 @@ def followed_reply_feed(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 def question_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = 50
 ) -> DataFrame:
-    """Export every question as JSON pages that hold its replies, by id, and their authors' names.
+    """Render discussions as JSON pages of bounded size, ready to serve without further lookups.
 
-    The pages go to a new folder under ``<output_dir>/question_pages``, one document per line. A
-    question without replies has one empty page.
+    A page holds replies in id order with their authors' names. The pages go to a new folder under
+    ``<output_dir>/question_pages``, one document per line. A question without replies has one empty
+    page.
     """
     warehouse = open_output(spark, data_dir, output_dir, reads=["questions", "replies", "users"])
     forum = Forum(warehouse)
@@ -143,15 +150,16 @@ def question_pages(
         lookup(later_pages, headers.where(F.col("num_pages") > 1), "question_id", spread_by="page")
     )
 
+    replies = F.coalesce("replies", F.array()).alias("replies")
     pages = covers.join(contents, ["question_id", "page"], "left").select(
-        "question_id", "page", "num_pages", "title", F.coalesce("replies", F.array()).alias("replies")
+        "question_id", "page", "num_pages", "title", replies
     )
     warehouse.commit(export={"question_pages": pages})
     return warehouse["question_pages"]
 
 
 def department_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the professors of every department, keeping empty departments."""
+    """Show the size of each department, so that those without staff stand out with 0."""
     school = School.open(spark, data_dir)
     departments = school.departments.withColumnRenamed("id", "department_id")
     staff = count_by(school.professors, "department_id", "num_professors")

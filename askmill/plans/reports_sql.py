@@ -54,7 +54,9 @@ WITH entries AS (
                AS entry
     FROM replies r LEFT JOIN users u ON u.id = r.user_id
 ),
-pages AS (SELECT question_id, page, list(entry ORDER BY entry.id) AS entries FROM entries GROUP BY ALL)
+pages AS (
+    SELECT question_id, page, list(entry ORDER BY entry.id) AS entries FROM entries GROUP BY ALL
+)
 SELECT q.id AS question_id, coalesce(p.page, 1) AS page,
        count(*) OVER (PARTITION BY q.id) AS num_pages, q.title, coalesce(p.entries, []) AS replies
 FROM questions q LEFT JOIN pages p ON p.question_id = q.id

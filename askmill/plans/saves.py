@@ -26,7 +26,7 @@ __all__ = [
 
 
 def user_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the save calls into users: insert those without an id, rename those with one.
+    """Bring ``users`` up to date with the save calls: a call with an id renames, one without adds.
 
     Returns all users with ``last_seq``, the last call that wrote them. The table
     ``user_save_outcomes`` reports each refused call and each new id.
@@ -44,7 +44,10 @@ def user_save(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def user_save_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the change log of the save calls: status, id and replaced names. Nothing is stored."""
+    """Trace the save calls for an audit: the effect of each, and the names that it overwrote.
+
+    Nothing is stored.
+    """
     tables = open_tables(spark, data_dir)
     return writes.with_replaced_values(tables, _dry_run(tables), "users").select(
         "seq",
@@ -56,13 +59,13 @@ def user_save_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_save_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the users that the save calls would add, each with its call and its new id."""
+    """Preview the users that the save calls would add, each with its call and its new id."""
     decided = _dry_run(open_tables(spark, data_dir))
     return decided.where(F.col("status") == writes.INSERTED).drop("status")
 
 
 def user_save_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored users whose names the save calls would change in the end, old beside new."""
+    """Preview the net renames among the stored users, old names beside new."""
     tables = open_tables(spark, data_dir)
     before = tables["users"].toDF("id", "old_fname", "old_lname")
     after = writes.saved_rows(_dry_run(tables), "users")
@@ -73,7 +76,7 @@ def user_save_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_create(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the department create calls: refuse saved or nameless records and append the rest."""
+    """Open the requested departments, and tell each call its new id or why it was refused."""
     warehouse = open_output(spark, data_dir, output_dir, reads=["departments", "school_creates"])
     return _create(warehouse, "departments").select("seq", "status", "new_id", "name")
 
@@ -81,7 +84,10 @@ def department_create(
 def professor_create(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the professor create calls. An unknown department is flagged, but does not refuse one."""
+    """Enter the requested professors, and tell each call its new id or why it was refused.
+
+    An unknown department shows in ``department_exists``, but refuses nothing.
+    """
     reads = ["professors", "departments", "school_creates"]
     warehouse = open_output(spark, data_dir, output_dir, reads)
     outcomes = _create(warehouse, "professors")

@@ -14,21 +14,26 @@ __all__ = ["reply_thread_roots", "reply_subtree_sizes", "reply_thread_order"]
 
 
 def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the top and the depth of every reply, and expose broken or circular threads.
+    """Trace each reply to the top of its thread, which also reveals damaged threads.
 
     A thread is ``rooted``, ``broken`` if its top names a missing parent, or ``cyclic`` if it has no
     top.
     """
     replies = Forum.open(spark, data_dir).replies
     status = (
-        F.when(F.col("top_id").isNull(), "cyclic").when(F.col("broken"), "broken").otherwise("rooted")
+        F.when(F.col("top_id").isNull(), "cyclic")
+        .when(F.col("broken"), "broken")
+        .otherwise("rooted")
     )
     paths = replies.select("id").join(_forest(replies).tops(), "id", "left")
     return paths.select("id", status.alias("status"), "top_id", "depth")
 
 
 def reply_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much discussion each reply set off. Replies on or below a cycle are left out."""
+    """Size the branch under each reply, to find those that started a debate.
+
+    Replies on or below a cycle are left out.
+    """
     replies = Forum.open(spark, data_dir).replies
     children = count_by(replies, "reply_id", "num_children", key="id")
     sizes = with_counts(_forest(replies).subtrees(), "id", children)
@@ -36,7 +41,7 @@ def reply_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_thread_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each question's replies into threaded reading order, with their indentation.
+    """Lay out each discussion for display: a reply, then its branch, then its next sibling.
 
     A reply whose parent is missing or belongs to another question is shown at the top level.
     """

@@ -5,7 +5,8 @@ paths AS (
     SELECT id, if(reply_id IS NULL, 'rooted', 'broken') AS status, [id] AS path FROM replies r
     WHERE NOT EXISTS (SELECT 1 FROM replies p WHERE p.id = r.reply_id)
     UNION ALL
-    SELECT r.id, p.status, list_append(p.path, r.id) FROM replies r JOIN paths p ON p.id = r.reply_id
+    SELECT r.id, p.status, list_append(p.path, r.id)
+    FROM replies r JOIN paths p ON p.id = r.reply_id
 )"""
 
 REPLY_THREAD_ROOTS = f"""

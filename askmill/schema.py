@@ -41,7 +41,7 @@ class Table:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """``table.column`` points at ``parent.id``. The key is declared, but writes do not enforce it."""
+    """``table.column`` points at ``parent.id``. Declared only: writes do not enforce it."""
 
     table: str
     column: str

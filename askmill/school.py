@@ -34,7 +34,7 @@ class School:
         return self.tables["professors"]
 
     def professors_of(self, departments: DataFrame) -> DataFrame:
-        """``source_id``, the id of a given department, and the columns of each of its professors."""
+        """Each professor of the departments, after ``source_id``, the id of the department."""
         return to_many(departments, self.professors, "department_id")
 
     def create_departments(self, records: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ _DAILY_MOST_LIKED = "day date, position bigint, question_id bigint, num_likes bi
 def stream_question_num_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep every question's like count and newest like current as likes arrive.
+    """Run the like counters live: per question, its likes so far and the newest of them.
 
     ``live_like_counts`` has a row for each liked id. It is matched with the questions when read, so
     a question that is stored later still gets its earlier likes.
@@ -54,13 +54,14 @@ def stream_question_num_likes(
     run(counts, warehouse, "question_num_likes", store, pace)
     stored = warehouse.get("live_like_counts", counts.schema.toDDL())
     questions = ids_as(warehouse["questions"], "question_id")
-    return questions.join(stored, "question_id", "left").withColumn("num_likes", or_zero("num_likes"))
+    matched = questions.join(stored, "question_id", "left")
+    return matched.withColumn("num_likes", or_zero("num_likes"))
 
 
 def stream_user_karma(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep every author's karma current while questions and likes arrive in any order.
+    """Run karma live from two streams, where a like may overtake its own question.
 
     The stream's state is each question's like count and, once the question has come, its author.
     ``credited_likes`` holds what has been added to ``live_karma`` so far, so a batch adds only the
@@ -80,7 +81,7 @@ def stream_user_karma(
     def credit(changed: DataFrame) -> Changes:
         credited = warehouse.get("credited_likes", _CREDITED)
         increments = (
-            lookup(changed, credited, "question_id", "left", spread_by="question_id")
+            lookup(changed, credited, "question_id", "left", spread_by=None)
             .groupBy("user_id")
             .agg(
                 F.count_if(F.col("credited_likes").isNull()).alias("num_questions"),
@@ -88,13 +89,10 @@ def stream_user_karma(
             )
         )
         totals = warehouse.get("live_karma", _KARMA).drop("average_karma")
-        karma = add_counts(totals, materialize(increments), ["user_id"])
-        return {
-            "upsert": {
-                "credited_likes": changed.select("question_id", F.col("likes").alias("credited_likes")),
-                "live_karma": karma.withColumn("average_karma", ratio("num_likes", "num_questions")),
-            }
-        }
+        authors = add_counts(totals, materialize(increments), ["user_id"])
+        karma = authors.withColumn("average_karma", ratio("num_likes", "num_questions"))
+        now_credited = changed.select("question_id", F.col("likes").alias("credited_likes"))
+        return {"upsert": {"credited_likes": now_credited, "live_karma": karma}}
 
     run(tallies.where(F.col("user_id").isNotNull()), warehouse, "user_karma", credit, pace)
     return warehouse.get("live_karma", _KARMA)
@@ -107,7 +105,7 @@ def stream_most_followed(
     pace: Pace = Pace(),
     n: int = 10,
 ) -> DataFrame:
-    """Keep a live list of the most followed questions.
+    """Republish the most-followed chart after every micro-batch.
 
     Counts only grow, so the next list is the best of the last one and the questions that changed.
     """
@@ -124,7 +122,8 @@ def stream_most_followed(
             .groupBy("question_id", "title")
             .agg(F.max("num_followers").alias("num_followers"))
         )
-        return {"replace": {"live_most_followed": top(contenders, order, n).select(*listed.columns)}}
+        chart = top(contenders, order, n).select(*listed.columns)
+        return {"replace": {"live_most_followed": chart}}
 
     run(counts, warehouse, "most_followed", rank, pace)
     return warehouse.get("live_most_followed", _MOST_FOLLOWED)
@@ -137,7 +136,10 @@ def stream_daily_most_liked(
     pace: Pace = Pace(),
     n: int = 10,
 ) -> DataFrame:
-    """Keep each UTC day's most liked questions from the raw feed; late likes correct earlier days."""
+    """Publish a most-liked chart per UTC day from the raw feed.
+
+    A like counts for the day it was sent, so a late one reopens that day's chart.
+    """
     warehouse = open_output(spark, data_dir, output_dir, reads=["questions"])
     raw = Dataset(spark, data_dir).stream("raw_records", pace.files_per_batch)
     counts = (

@@ -27,7 +27,7 @@ _HOURLY_LOOKUPS = "hour_start timestamp, finder string, num_calls bigint, num_fo
 def stream_reply_parents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Match arriving replies with the replies they answer, so that those authors can be notified.
+    """Feed "someone answered you" notices: one row as soon as a reply and its parent are both in.
 
     A stream-stream join would keep all children of a popular reply in one partition of its state.
     Instead ``reply_authors`` holds every reply seen and ``waiting_replies`` those that came before
@@ -42,7 +42,8 @@ def stream_reply_parents(
         children = batch.where(F.col("parent_id").isNotNull())
         tried = materialize(lookup(children, authors, "parent_id", "left", spread_by="id"))
         found = F.col("parent_user_id").isNotNull()
-        matches = tried.where(found).unionByName(lookup(waiting, arrived, "parent_id", spread_by="id"))
+        released = lookup(waiting, arrived, "parent_id", spread_by="id")
+        matches = tried.where(found).unionByName(released)
         return {
             "append": {
                 "reply_authors": arrived,
@@ -60,7 +61,7 @@ def stream_reply_parents(
 def stream_question_lookups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Answer timed question lookups as they arrive, and count calls and hits per UTC hour.
+    """Serve timed question lookups continuously, and monitor their hit rate by UTC hour.
 
     ``question_lookups`` gets each call with the id it found, and ``hourly_lookups`` the counts.
     """

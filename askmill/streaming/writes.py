@@ -26,7 +26,7 @@ _VALIDATION_OUTCOMES = "seq bigint, target string, status string"
 def stream_user_save(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``users`` current from save calls that may come late or twice.
+    """Apply save calls to ``users`` continuously, in whatever order they are delivered.
 
     The call with the highest ``seq`` wins whenever it arrives; ``user_versions`` remembers it. New
     ids depend on the order of arrival, so only users stored before the stream can be renamed.
@@ -37,6 +37,7 @@ def stream_user_save(
     def merge(batch: DataFrame) -> Changes:
         calls = batch.withColumn("target", F.lit("users"))
         complete = calls.where(is_complete(["users"]))
+        nameless = calls.where(~is_complete(["users"])).drop("target")
         after = writes.largest_ids(stored_ids(warehouse, ["users"]))
         numbered = writes.assign_ids(complete.where(F.col("id").isNull()), F.lit(True), after)
         inserts = numbered.withColumns({"id": F.col("new_id"), "inserted": F.lit(True)})
@@ -45,7 +46,7 @@ def stream_user_save(
         versions = warehouse.get("user_versions", _USER_VERSIONS)
         newer = ~F.col("inserted") & (F.col("seq") > F.col("last_seq"))
         updates = (
-            lookup(latest, versions, "id", "left", spread_by="seq")
+            lookup(latest, versions, "id", "left", spread_by=None)
             .where(F.col("last_seq").isNull() | newer)
             .join(warehouse["users"].select("id"), "id")
             .withColumn("inserted", F.lit(False))
@@ -58,7 +59,7 @@ def stream_user_save(
                 "users": saved.select("id", "fname", "lname"),
                 "user_versions": saved.select("id", "last_seq", "inserted"),
             },
-            "append": {"quarantine/user_saves": calls.where(~is_complete(["users"])).drop("target")},
+            "append": {"quarantine/user_saves": nameless},
         }
 
     calls = Dataset(spark, data_dir).stream("user_saves", pace.files_per_batch)
@@ -77,7 +78,7 @@ def stream_user_save(
 def stream_school_create(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append departments and professors from create calls, each exactly once and with a new id."""
+    """Serve create calls continuously. A call delivered again adds nothing and changes no id."""
     warehouse = open_output(spark, data_dir, output_dir, reads=SCHOOL_TABLES)
 
     def create(batch: DataFrame) -> Changes:
@@ -94,14 +95,18 @@ def stream_school_create(
 def stream_record_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Check raw records as they arrive: typed rows go to ``valid/TARGET``, others to a quarantine."""
+    """Screen the raw feed on its way in, so that its readers see only complete, typed records.
+
+    Those go to ``valid/TARGET``, and the rest to ``quarantine/invalid_records`` with the reason.
+    """
     warehouse = open_output(spark, data_dir, output_dir, reads=[])
 
     def route(batch: DataFrame) -> Changes:
         valid = F.col("status") == VALID
+        routed = {name: batch.where(valid & (batch.target == name)) for name in STORED_TABLES}
         typed = {
-            f"valid/{name}": batch.where(valid & (F.col("target") == name)).select("seq", *table.columns)
-            for name, table in STORED_TABLES.items()
+            f"valid/{name}": rows.select("seq", *STORED_TABLES[name].columns)
+            for name, rows in routed.items()
         }
         return {
             "append": {

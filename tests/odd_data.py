@@ -19,10 +19,10 @@ TEXTS = [
     "Ada",
     "ada",
     "Ada ",
-    "René",
-    "René",
+    "Ren\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "Rene\N{COMBINING ACUTE ACCENT}",
     "O'Neil \"x\" \\ %_",
-    "two\nlines\r ",
+    "two\nlines\r\N{LINE SEPARATOR}",
     "\U0001f600 日本語",
     "long " * 80,
     "long " * 80 + "!",
@@ -59,7 +59,8 @@ def odd_tables(seed=0):
 
     def moment():
         start = datetime(2025, 3, 1, 22, tzinfo=UTC)
-        return maybe(start + timedelta(minutes=30 * dice.randrange(8), microseconds=-dice.randrange(2)))
+        later = timedelta(minutes=30 * dice.randrange(8), microseconds=-dice.randrange(2))
+        return maybe(start + later)
 
     def log(key, count, make, copies=True):
         rows = [{key: number, **make()} for number in ids(count)]

@@ -38,5 +38,7 @@ def test_quantiles_are_off_by_half_a_percent_of_the_authors_at_most(spark, folde
 
 def test_questions_that_share_a_counter_are_told_apart(spark, folder):
     likes = Counter(row["question_id"] for row in read_rows(folder, "question_likes"))
-    frequent = [(*entry, likes.total()) for entry in likes.items() if entry[1] * 50 >= likes.total()]
-    assert rows_of(estimates.approx_most_liked(spark, folder, one_in=50, counters=4)) == sorted(frequent)
+    total = likes.total()
+    frequent = [(key, count, total) for key, count in likes.items() if count * 50 >= total]
+    found = estimates.approx_most_liked(spark, folder, one_in=50, counters=4)
+    assert rows_of(found) == sorted(frequent)

@@ -114,7 +114,8 @@ def test_karma_is_zero_without_likes_and_null_without_questions(tables):
 
 
 @pytest.mark.parametrize(
-    ("n", "ids"), [(0, []), (1, [4]), (2, [4, 1]), (5000, [4, 1, 3]), (-1, [4, 1, 3]), (None, [4, 1, 3])]
+    ("n", "ids"),
+    [(0, []), (1, [4]), (2, [4, 1]), (5000, [4, 1, 3]), (-1, [4, 1, 3]), (None, [4, 1, 3])],
 )
 def test_most_liked_comes_in_order_without_unknown_or_unliked_questions(tables, n, ids):
     likes = [(2, 1, 2), (3, 4, 1), (4, 4, 1), (5, 99, 1), (6, 99, 1), (7, 99, 2)]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from askmill.operators.graphs import connected_components, pagerank
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, rows_of
 
 
 def test_pagerank_with_repeated_edges_and_dead_ends(spark):
@@ -18,7 +18,8 @@ def test_pagerank_with_repeated_edges_and_dead_ends(spark):
     scores = np.full(size, 1 / size)
     for _ in range(iterations):
         scores = (1 - damping) / size + damping * scores @ (weights / weights.sum(axis=1)[:, None])
-    ranked = pagerank(spark.range(size), frame(spark, edges, "source", "target"), iterations, damping)
+    links = frame(spark, edges, "source", "target")
+    ranked = pagerank(spark.range(size), links, iterations, damping)
     assert [score for _, score in rows_of(ranked)] == pytest.approx(scores, rel=1e-12)
 
 
@@ -31,4 +32,4 @@ def test_components_of_a_chain_a_star_and_scattered_pairs(spark):
         merged = groups[source] | groups[target]
         groups |= dict.fromkeys(merged, merged)
     found = connected_components(spark.range(650), frame(spark, edges, "source", "target"))
-    assert rows_of(found) == in_order((node, min(group), len(group)) for node, group in groups.items())
+    assert rows_of(found) == [(node, min(group), len(group)) for node, group in groups.items()]

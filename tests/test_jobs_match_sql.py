@@ -39,7 +39,8 @@ def checks(request, spark, data_root, odd_folder, empty_folder):
             session.conf.set(key, value)
         check(session, name, folders[data])
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.parent is request.node]
     with salt_small_tables(), ThreadPoolExecutor(6) as pool:
         yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

@@ -58,7 +58,8 @@ def test_even_keys_are_not_salted(table, as_if_large):
 
 def test_keys_of_different_widths_still_meet(rows, table, as_if_large):
     narrow = rows.withColumn("key", F.col("key").cast("int"))
-    assert rows_of(lookup(narrow, table, "key", spread_by="id")) == rows_of(narrow.join(table, "key"))
+    joined = lookup(narrow, table, "key", spread_by="id")
+    assert rows_of(joined) == rows_of(narrow.join(table, "key"))
 
 
 def test_a_key_may_repeat_in_the_table(rows, table, as_if_large):

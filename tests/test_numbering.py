@@ -25,12 +25,14 @@ def rows(spark, as_if_large):
 def test_the_index_does_not_depend_on_the_partitioning(rows, partitions):
     order = [F.desc("group"), "order"]
     indexed = numbering.with_index(rows.repartition(partitions), order, "n")
-    assert rows_of(indexed) == rows_of(rows.withColumn("n", F.row_number().over(Window.orderBy(order))))
+    number = F.row_number().over(Window.orderBy(order))
+    assert rows_of(indexed) == rows_of(rows.withColumn("n", number))
 
 
 def test_series_are_numbered_apart(rows):
     series = F.when(F.col("value") > 0, F.col("value"))
-    number = F.when(series.isNotNull(), F.row_number().over(Window.partitionBy(series).orderBy("order")))
+    in_series = Window.partitionBy(series).orderBy("order")
+    number = F.when(series.isNotNull(), F.row_number().over(in_series))
     indexed = numbering.with_index(rows, ["order"], "n", series)
     assert rows_of(indexed) == rows_of(rows.withColumn("n", number))
 
@@ -53,7 +55,9 @@ def test_a_large_group_is_numbered_by_several_tasks(rows):
 @pytest.mark.parametrize("n", [3, ranking.SHORT_LIST + 1])
 def test_top_lists_short_and_long(rows, n):
     def first(window):
-        return rows.withColumn("position", F.row_number().over(window)).where(F.col("position") <= n)
+        numbered = rows.withColumn("position", F.row_number().over(window))
+        return numbered.where(F.col("position") <= n)
 
     assert rows_of(ranking.top(rows, ["order"], n)) == rows_of(first(Window.orderBy("order")))
-    assert rows_of(ranking.top_per_group(rows, ["group"], ["order"], n)) == rows_of(first(in_group()))
+    per_group = ranking.top_per_group(rows, ["group"], ["order"], n)
+    assert rows_of(per_group) == rows_of(first(in_group()))

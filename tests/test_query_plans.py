@@ -36,7 +36,8 @@ def test_a_top_list_needs_no_full_sort(plan, name):
 
 @pytest.mark.parametrize("name", ["top_questions_per_author", "followed_reply_feed"])
 def test_groups_are_cut_short_before_they_are_shuffled(plan, name):
-    assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit .* Partial", plan(name))
+    limit_below_shuffle = r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit .* Partial"
+    assert re.search(limit_below_shuffle, plan(name))
 
 
 def test_likes_are_counted_before_they_are_shuffled(plan):

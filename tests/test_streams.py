@@ -95,7 +95,8 @@ def test_each_create_call_is_inserted_once(spark, odd, arrivals, tmp_path):
 
 
 def test_valid_records_are_routed_and_the_others_quarantined(spark, odd, arrivals, tmp_path):
-    result = JOBS["stream_record_validation"](spark, arrivals, str(tmp_path), Pace(files_per_batch=2))
+    pace = Pace(files_per_batch=2)
+    result = JOBS["stream_record_validation"](spark, arrivals, str(tmp_path), pace)
     statuses = {row.seq: row.status for row in result.collect()}
     written = Warehouse(spark, str(tmp_path))
     typed = run_sql(sql_of("conform_records"), arrivals).to_pylist()

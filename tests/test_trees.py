@@ -43,7 +43,8 @@ def check_forest(spark, parents):
         for distance, node in enumerate(path):
             below[node] += distance > 0
             heights[node] = max(heights[node], distance)
-    assert rows_of(forest.subtrees()) == in_order((node, below[node], heights[node]) for node in below)
+    subtrees = [(node, below[node], heights[node]) for node in sorted(below)]
+    assert rows_of(forest.subtrees()) == subtrees
     return forest
 
 

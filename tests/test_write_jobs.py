@@ -27,7 +27,7 @@ def calls_in_order(log):
 
 
 def insert_one_by_one(tables, log, targets):
-    """Add the import rows for ``targets`` to lists of tuples; return the numbers of the rejected."""
+    """Add the import rows for ``targets`` to lists of tuples; return the rejected ``seq``."""
 
     def first(table, position, text):
         return min((row[0] for row in tables.get(table, []) if row[position] == text), default=None)
@@ -111,7 +111,8 @@ def test_saves_store_what_single_calls_would(spark, odd, odd_folder, tmp_path):
 
 
 def test_creates_append_the_inserted_records(spark, odd, odd_folder, tmp_path):
-    for job, name in [(saves.department_create, "departments"), (saves.professor_create, "professors")]:
+    jobs = {"departments": saves.department_create, "professors": saves.professor_create}
+    for name, job in jobs.items():
         inserted = job(spark, odd_folder, str(tmp_path)).where("status = 'inserted'")
         added = rows_of(inserted.select("new_id", *STORED_TABLES[name].values))
         assert added
@@ -119,7 +120,8 @@ def test_creates_append_the_inserted_records(spark, odd, odd_folder, tmp_path):
 
 
 def test_ingest_stores_or_quarantines_every_record(spark, odd, odd_folder, tmp_path):
-    outcomes = {row.seq: row for row in feeds.ingest_records(spark, odd_folder, str(tmp_path)).collect()}
+    result = feeds.ingest_records(spark, odd_folder, str(tmp_path))
+    outcomes = {row.seq: row for row in result.collect()}
     expected = {name: list(odd[name]) for name in STORED_TABLES}
     for record in run_sql(sql_of("conform_records"), odd_folder).to_pylist():
         if (outcome := outcomes[record["seq"]]).status == "inserted":
@@ -157,7 +159,11 @@ def test_a_stop_and_a_repeat_apply_nothing_twice(spark, odd_folder, tmp_path, na
 
 @pytest.mark.parametrize(
     ("name", "log"),
-    [("user_save", "user_saves"), ("insert_replies", "import_rows"), ("like_counts_merge", "raw_records")],
+    [
+        ("user_save", "user_saves"),
+        ("insert_replies", "import_rows"),
+        ("like_counts_merge", "raw_records"),
+    ],
 )
 def test_a_growing_log_can_be_applied_in_steps(spark, odd, tmp_path, name, log):
     calls = calls_in_order(odd[log])
