@@ -216,4 +216,4 @@ class Forum:
     def save_users(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply calls ``(seq, id, fname, lname)``. Returns their outcomes and the users after."""
         outcomes = writes.save(self.tables, calls.distinct(), "users")
-        return outcomes, overlay(self.users, writes.saved_rows(outcomes, "users"), "id")
+        return outcomes, overlay(self.users, writes.saved_rows(outcomes, "users"), ["id"])

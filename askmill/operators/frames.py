@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,13 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
-def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """For each key, its row with the highest ``order``. Reduced before the shuffle."""
-    others = [column for column in rows.columns if column != key]
+    others = [column for column in rows.columns if column not in key]
     latest = F.max_by(F.struct(*others), order).alias("_latest")
-    return rows.groupBy(key).agg(latest).select(key, "_latest.*")
+    return rows.groupBy(*key).agg(latest).select(*key, "_latest.*")
 
 
-def overlay(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def overlay(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``table`` with ``changes`` in place of the rows with their keys, and added otherwise."""
-    return table.join(changes.select(key), key, "left_anti").unionByName(changes)
+    return table.join(changes.select(*key), list(key), "left_anti").unionByName(changes)

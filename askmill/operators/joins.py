@@ -20,11 +20,14 @@ from askmill.session import shuffle_partitions
 SALT = "_salt"
 
 # Keys are counted in this many hash slots per shuffle partition. The table rows of a hot slot are
-# all copied, so more slots mean fewer copies: with 64, about a sixteenth of the table at most.
-SLOTS_PER_PARTITION = 64
+# all copied, so more slots mean fewer copies: with 256, a twenty-fifth of the table at most.
+SLOTS_PER_PARTITION = 256
 
-# Splitting fewer rows than this gains nothing.
-MIN_ROWS_PER_PIECE = 1000
+# A piece holds an eighth of a partition's share, so that it matters little if several meet in one.
+PIECES_PER_PARTITION = 8
+
+# A key with fewer rows than this is not worth splitting.
+MIN_HOT_ROWS = 1000
 
 
 def hash_slot(keys: Sequence[Column | str], slots: int) -> Column:
@@ -55,21 +58,24 @@ class Salting:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Find the hot keys in one pass over the key columns."""
         spark = rows.sparkSession
-        most_pieces = 2 * shuffle_partitions(spark)
+        partitions = shuffle_partitions(spark)
         # Equal keys of different types hash differently, so both sides are hashed as these types.
         typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-        slot = hash_slot(typed, SLOTS_PER_PARTITION * shuffle_partitions(spark))
+        slot = hash_slot(typed, SLOTS_PER_PARTITION * partitions)
         # The rollup's grand total sorts first, ahead of the fullest slots.
         counts = (
             rows.select(slot.alias("slot"))
             .rollup("slot")
             .count()
             .orderBy(F.desc("count"), F.asc_nulls_first("slot"))
-            .take(most_pieces + 1)
+            .take(2 * partitions + 1)
         )
-        total = counts[0]["count"] if counts else 0
-        size = max(total / most_pieces, MIN_ROWS_PER_PIECE)
-        hot = {at: math.ceil(count / size) for at, count in counts[1:] if count > size}
+        share = counts[0]["count"] / partitions if counts else 0
+        hot = {
+            number: math.ceil(PIECES_PER_PARTITION * count / share)
+            for number, count in counts[1:]
+            if count > max(share / 2, MIN_HOT_ROWS)
+        }
         if not hot:
             return cls(keys, slot, None)
         pieces = pa.table({"_slot": list(hot), "_pieces": list(hot.values())})

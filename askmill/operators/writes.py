@@ -156,7 +156,7 @@ def applied(decided: DataFrame) -> DataFrame:
 def saved_rows(decided: DataFrame, target: str) -> DataFrame:
     """The last version of every record that the decided saves wrote."""
     columns = STORED_TABLES[target].columns
-    return latest_per_key(applied(decided).select("seq", *columns), "id", "seq").select(*columns)
+    return latest_per_key(applied(decided).select("seq", *columns), ["id"], "seq").drop("seq")
 
 
 def with_replaced_values(tables: Tables, decided: DataFrame, target: str) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askmill.operators.frames import empty_frame, latest_per_key, overlay, union_all
+from askmill.operators.joins import lookup
 from askmill.schema import STORED_TABLES
 from askmill.session import side_by_side
 from askmill.sources import files
 from askmill.sources.dataset import Dataset
-from askmill.sources.scratch import output_folder
+from askmill.sources.scratch import materialize, output_folder
 
 # A table with more folders than this has its newest ones folded into one.
 MAX_FOLDERS = 16
@@ -58,11 +59,14 @@ class Warehouse:
         if name not in self:
             self._base.verify(name)
 
-    def pending(self, calls: DataFrame, outcomes: str) -> DataFrame:
-        """The calls whose ``seq`` is not yet in the table ``outcomes``."""
-        if outcomes not in self:
+    def pending(self, calls: DataFrame, done: str, key: str = "seq") -> DataFrame:
+        """Those of ``calls``, one row per ``key``, that are not yet in the table ``done``."""
+        if done not in self:
             return calls
-        return calls.join(self[outcomes].select("seq"), "seq", "left_anti")
+        # Keys rise with time, so this bound lets the scan skip most of a long history.
+        lowest = calls.agg(F.min(key)).first()[0]
+        recent = self[done].select(key).where(F.col(key) >= F.lit(lowest))
+        return materialize(lookup(calls, recent, key, "left_anti", spread_by=None))
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether this micro-batch of the stream is committed already."""
@@ -98,17 +102,31 @@ class Warehouse:
         append: Mapping[str, DataFrame] | None = None,
         upsert: Mapping[str, DataFrame] | None = None,
         export: Mapping[str, DataFrame] | None = None,
+        keys: Mapping[str, list[str]] | None = None,
         batch: tuple[str, int] | None = None,
     ) -> None:
         """Change several tables at once, or none of them.
 
-        ``upsert`` matches rows on the table's first column, and ``export`` replaces a table with
-        JSON lines. The first change to a stored table copies its rows from the base; later ones
-        write only what changed. ``batch`` names the stream and micro-batch that the changes are of.
+        ``upsert`` matches rows on a table's first column, or on the leading columns that ``keys``
+        gave when the table was made. ``export`` replaces a table with JSON lines. The first change
+        to a stored table copies its rows from the base; later ones write only what changed.
+        ``batch`` names the stream and the micro-batch that the changes come from.
         """
+
+        def write(change: tuple[str, DataFrame, str]) -> tuple[str, dict]:
+            name, rows, kind = change
+            if kind in ("append", "upsert") and name in self:
+                return name, self._add(name, rows, overlays=kind == "upsert")
+            if kind in ("append", "upsert") and name in STORED_TABLES:
+                stored = self._base[name]
+                rows = rows.to(stored.schema)
+                rows = overlay(stored, rows, ["id"]) if kind == "upsert" else stored.union(rows)
+            key = (keys or {}).get(name, rows.columns[:1])
+            return name, self._make(name, rows, key, "json" if kind == "export" else "parquet")
+
         kinds = {"replace": replace, "append": append, "upsert": upsert, "export": export}
         changes = [(*table, kind) for kind in kinds for table in (kinds[kind] or {}).items()]
-        written = side_by_side(self.spark, lambda each: (each[0], self._change(*each)), changes)
+        written = side_by_side(self.spark, write, changes)
         state = {
             "number": self._state["number"] + 1,
             "tables": self._state["tables"] | dict(written),
@@ -118,24 +136,18 @@ class Warehouse:
         files.publish_text(self.spark, self._commits, f"{state['number']:012d}.json", text)
         self._state = state
 
-    def _change(self, name: str, rows: DataFrame, kind: str) -> dict:
-        """Write one table's share of a commit and return its entry in the commit file."""
-        adds = kind in ("append", "upsert")
-        if adds and name in self:
-            table = self._state["tables"][name]
-            conformed = rows.to(StructType.fromDDL(table["schema"]))
-            added = self._write(name, table, conformed, overlays=kind == "upsert")
-            return table | {"folders": self._fold(name, table, [*table["folders"], added])}
-        if adds and name in STORED_TABLES:
-            stored = self._base[name]
-            rows = rows.to(stored.schema)
-            rows = overlay(stored, rows, "id") if kind == "upsert" else stored.unionByName(rows)
-        table = {
-            "format": "json" if kind == "export" else "parquet",
-            "schema": ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes),
-        }
+    def _make(self, name: str, rows: DataFrame, key: list[str], file_format: str) -> dict:
+        """Write a whole table and return its entry in the commit file."""
+        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        table = {"format": file_format, "schema": schema, "key": key}
         return table | {"folders": [self._write(name, table, rows, overlays=False)]}
 
+    def _add(self, name: str, rows: DataFrame, overlays: bool) -> dict:
+        """Write one more folder of a table. If it ``overlays``, it hides older rows of its keys."""
+        table = self._state["tables"][name]
+        added = self._write(name, table, rows.to(StructType.fromDDL(table["schema"])), overlays)
+        return table | {"folders": self._fold(name, table, [*table["folders"], added])}
+
     def _fold(self, name: str, table: dict, folders: list[dict]) -> list[dict]:
         """Keep the folders few. An old one is rewritten only once the newer ones outweigh it."""
         if len(folders) <= MAX_FOLDERS:
@@ -166,7 +178,7 @@ class Warehouse:
         ]
         if not changes:
             return rows
-        key = rows.columns[0]
+        key = table["key"]
         return overlay(rows, latest_per_key(union_all(changes), key, "_order").drop("_order"), key)
 
     def _location(self, folder: dict) -> str:

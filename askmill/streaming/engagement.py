@@ -13,7 +13,7 @@ from askmill.functions.numbers import or_zero, ratio
 from askmill.functions.time import utc_day
 from askmill.operators.counts import add_counts
 from askmill.operators.frames import union_all
-from askmill.operators.joins import ids_as, lookup
+from askmill.operators.joins import ids_as, lookup, with_existing
 from askmill.operators.ranking import top, top_per_group
 from askmill.operators.records import valid_records
 from askmill.sources.dataset import Dataset
@@ -31,6 +31,7 @@ __all__ = [
 _CREDITED = "question_id bigint, credited_likes bigint"
 _KARMA = "user_id bigint, num_questions bigint, num_likes bigint, average_karma double"
 _MOST_FOLLOWED = "position bigint, question_id bigint, title string, num_followers bigint"
+_DAILY_LIKES = "day date, question_id bigint, num_likes bigint"
 _DAILY_MOST_LIKED = "day date, position bigint, question_id bigint, num_likes bigint"
 
 
@@ -142,25 +143,25 @@ def stream_daily_most_liked(
     """
     warehouse = open_output(spark, data_dir, output_dir, reads=["questions"])
     raw = Dataset(spark, data_dir).stream("raw_records", pace.files_per_batch)
-    counts = (
-        valid_records(raw.where(F.col("sent_at").isNotNull()), "question_likes")
-        .select("seq", utc_day("sent_at").alias("day"), "question_id")
-        .dropDuplicates(["seq"])
-        .groupBy("day", "question_id")
-        .agg(F.count("*").alias("num_likes"))
-    )
-
-    def rank(changed: DataFrame) -> Changes:
+    dated = raw.where(F.col("sent_at").isNotNull())
+    likes = valid_records(dated, "question_likes").withColumn("day", utc_day("sent_at"))
+    key = ["day", "question_id"]
+
+    def rank(batch: DataFrame) -> Changes:
+        increments = batch.groupBy(*key).agg(F.count("*").alias("num_likes"))
+        counts = warehouse.get("daily_likes", _DAILY_LIKES)
+        changed = materialize(add_counts(counts, increments, key))
+        known = with_existing(changed, "question_id", warehouse["questions"], spread_by="day")
         listed = warehouse.get("daily_most_liked", _DAILY_MOST_LIKED)
-        known = changed.join(ids_as(warehouse["questions"], "question_id"), "question_id")
         contenders = (
-            listed.drop("position")
-            .unionByName(known)
-            .groupBy("day", "question_id")
-            .agg(F.max("num_likes").alias("num_likes"))
+            union_all([listed, known]).groupBy(*key).agg(F.max("num_likes").alias("num_likes"))
         )
-        lists = top_per_group(contenders, ["day"], [F.desc("num_likes"), "question_id"], n)
-        return {"replace": {"daily_most_liked": lists.select(*listed.columns)}}
-
-    run(counts, warehouse, "daily_most_liked", rank, pace)
+        charts = top_per_group(contenders, ["day"], [F.desc("num_likes"), "question_id"], n)
+        return {
+            "upsert": {"daily_likes": changed},
+            "keys": {"daily_likes": key},
+            "replace": {"daily_most_liked": charts.select(*listed.columns)},
+        }
+
+    run(likes.select("seq", *key), warehouse, "daily_most_liked", rank, pace, once_per="seq")
     return warehouse.get("daily_most_liked", _DAILY_MOST_LIKED)

@@ -91,7 +91,6 @@ def stream_question_lookups(
         .stream("finder_calls", pace.files_per_batch)
         .where(F.col("called_at").isNotNull() & F.col("finder").isin(*QUESTION_FINDERS))
         .select("call_id", "called_at", "finder", "question_id", "title")
-        .dropDuplicates(["call_id"])
     )
-    run(calls, warehouse, "question_lookups", answer, pace)
+    run(calls, warehouse, "question_lookups", answer, pace, once_per="call_id")
     return warehouse.get("hourly_lookups", _HOURLY_LOOKUPS)

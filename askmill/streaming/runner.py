@@ -19,7 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-Changes = Mapping[str, Mapping[str, DataFrame]]
+# The keyword arguments of ``Warehouse.commit``.
+Changes = dict[str, Mapping]
 
 
 @dataclass(frozen=True)
@@ -40,19 +41,30 @@ def run(
     name: str,
     step: Callable[[DataFrame], Changes],
     pace: Pace,
+    once_per: str | None = None,
 ) -> None:
-    """Commit ``step(batch)``, the arguments of ``Warehouse.commit``, for every micro-batch.
+    """Commit ``step(batch)`` for every micro-batch.
 
     Spark repeats the last micro-batch after a stop. Its number is part of the commit, so a repeat
     is recognised and changes nothing.
+
+    If rows may be delivered again, ``once_per`` names their key, and ``step`` meets each key once.
+    The keys are committed to ``seen/NAME`` with their effects. A streaming ``dropDuplicates`` would
+    send all copies of a row to one task, whereas here they collapse before the shuffle.
     """
+    seen = f"seen/{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with short_lived(warehouse.spark):
             # Always read, and only once: reading the batch is what advances the stream's state.
-            rows = materialize(batch, warehouse.spark)
-            if not warehouse.has_batch(name, batch_id):
-                warehouse.commit(**step(rows), batch=(name, batch_id))
+            rows = materialize(batch.distinct() if once_per else batch, warehouse.spark)
+            if warehouse.has_batch(name, batch_id):
+                return
+            fresh = warehouse.pending(rows, seen, once_per) if once_per else rows
+            changes = step(fresh)
+            if once_per:
+                changes["append"] = {**changes.get("append", {}), seen: fresh.select(once_per)}
+            warehouse.commit(**changes, batch=(name, batch_id))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _defaults(stream.sparkSession, STATE_SETTINGS):

@@ -42,7 +42,7 @@ def stream_user_save(
         numbered = writes.assign_ids(complete.where(F.col("id").isNull()), F.lit(True), after)
         inserts = numbered.withColumns({"id": F.col("new_id"), "inserted": F.lit(True)})
 
-        latest = latest_per_key(complete.where(F.col("id").isNotNull()), "id", "seq")
+        latest = latest_per_key(complete.where(F.col("id").isNotNull()), ["id"], "seq")
         versions = warehouse.get("user_versions", _USER_VERSIONS)
         newer = ~F.col("inserted") & (F.col("seq") > F.col("last_seq"))
         updates = (
@@ -63,7 +63,7 @@ def stream_user_save(
         }
 
     calls = Dataset(spark, data_dir).stream("user_saves", pace.files_per_batch)
-    run(calls.dropDuplicates(["seq"]), warehouse, "user_save", merge, pace)
+    run(calls, warehouse, "user_save", merge, pace, once_per="seq")
 
     users = warehouse["users"].join(warehouse.get("user_versions", _USER_VERSIONS), "id", "left")
     return users.select(
@@ -88,7 +88,7 @@ def stream_school_create(
         return {"append": {**rows, "streamed_create_outcomes": outcomes}}
 
     calls = Dataset(spark, data_dir).stream("school_creates", pace.files_per_batch)
-    run(calls.dropDuplicates(["seq"]), warehouse, "school_create", create, pace)
+    run(calls, warehouse, "school_create", create, pace, once_per="seq")
     return warehouse.get("streamed_create_outcomes", _CREATE_OUTCOMES)
 
 
@@ -102,20 +102,22 @@ def stream_record_validation(
     warehouse = open_output(spark, data_dir, output_dir, reads=[])
 
     def route(batch: DataFrame) -> Changes:
+        records = materialize(parse_records(batch))
         valid = F.col("status") == VALID
-        routed = {name: batch.where(valid & (batch.target == name)) for name in STORED_TABLES}
+        routed = {name: records.where(valid & (records.target == name)) for name in STORED_TABLES}
         typed = {
             f"valid/{name}": rows.select("seq", *STORED_TABLES[name].columns)
             for name, rows in routed.items()
         }
+        invalid = records.where(~valid).select(*batch.columns, "status")
         return {
             "append": {
                 **typed,
-                "quarantine/invalid_records": batch.where(~valid).select(*raw.columns, "status"),
-                "validation_outcomes": batch.select("seq", "target", "status"),
+                "quarantine/invalid_records": invalid,
+                "validation_outcomes": records.select("seq", "target", "status"),
             }
         }
 
     raw = Dataset(spark, data_dir).stream("raw_records", pace.files_per_batch)
-    run(parse_records(raw.dropDuplicates(["seq"])), warehouse, "record_validation", route, pace)
+    run(raw, warehouse, "record_validation", route, pace, once_per="seq")
     return warehouse.get("validation_outcomes", _VALIDATION_OUTCOMES)

@@ -30,7 +30,7 @@ AS_IF_LARGE = {
 
 
 def salt_small_tables():
-    return mock.patch("askmill.operators.joins.MIN_ROWS_PER_PIECE", 1)
+    return mock.patch("askmill.operators.joins.MIN_HOT_ROWS", 1)
 
 
 def arrow_table(name, rows):
