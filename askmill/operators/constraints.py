@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from askmill.operators.frames import union_all
 from askmill.operators.joins import ids_as, lookup
-from askmill.schema import FOREIGN_KEYS, STORED_TABLES, ForeignKey
+from askmill.schema import FOREIGN_KEYS, SHORT_TEXT_LENGTH, SHORT_TEXTS, STORED_TABLES, ForeignKey
 from askmill.sources.dataset import Tables
 
 
@@ -49,6 +49,26 @@ def is_complete(targets: Iterable[str]) -> Column:
     return complete
 
 
+def failing_on_nulls(rows: DataFrame, table: str) -> DataFrame:
+    """The rows, with a check that fails their write if one lacks its id or a required value."""
+    for column in ["id", *STORED_TABLES[table].required]:
+        failure = F.raise_error(f"{table}.{column} must not be null")
+        rows = rows.withColumn(column, F.coalesce(column, failure))
+    return rows
+
+
+def overlong_texts(tables: Tables) -> DataFrame:
+    """The ``length`` in code points of each name and title that is longer than it should be."""
+    lengths = union_all(
+        tables[name]
+        .withColumns({column: F.length(column).cast("bigint") for column in columns})
+        .unpivot("id", list(columns), "column_name", "length")
+        .select(F.lit(name).alias("table_name"), "column_name", "id", "length")
+        for name, columns in SHORT_TEXTS.items()
+    )
+    return lengths.where(F.col("length") > SHORT_TEXT_LENGTH)
+
+
 def already_saved(calls: DataFrame) -> DataFrame:
     """The create calls whose record has an id. Any id counts, stored or not."""
     return calls.where(F.col("id").isNotNull())

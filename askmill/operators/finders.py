@@ -14,7 +14,7 @@ from askmill.functions.text import text_key
 from askmill.operators.associations import through
 from askmill.operators.counts import count_by
 from askmill.operators.frames import union_all
-from askmill.operators.joins import ids_as, lookup
+from askmill.operators.joins import ids_as, lookup, with_true_size
 from askmill.schema import FORUM_TABLES, STRING, parent_of
 from askmill.sources.dataset import Tables
 from askmill.sources.scratch import materialize
@@ -129,7 +129,7 @@ def answer(tables: Tables, name: str, log: DataFrame) -> DataFrame:
     finder = FINDERS[name]
     table = tables[finder.table]
     arguments = [F.col(argument).alias(column) for argument, column in finder.arguments.items()]
-    calls = log.where(F.col("finder") == name).select("call_id", *arguments).distinct()
+    calls = with_true_size(log.where(log.finder == name).select("call_id", *arguments).distinct())
     asked = calls.select(*finder.columns).distinct()
     match finder.returns:
         case Returns.ALL:

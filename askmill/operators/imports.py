@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.text import text_key
 from askmill.operators.constraints import is_complete, stored_ids
+from askmill.operators.finders import first_matches
 from askmill.operators.frames import union_all
 from askmill.operators.joins import lookup
 from askmill.operators.writes import INSERTED, REJECTED, assign_ids, largest_ids
@@ -63,6 +64,24 @@ def replay(rows: DataFrame, targets: Iterable[str]) -> DataFrame:
     return union_all(passes)
 
 
+def ambiguous_names(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Per import row and ``parent_table``: ``chosen_id`` and ``num_matches``, if that is over 1."""
+
+    def ambiguous(parent: str, naming: Naming) -> DataFrame:
+        children = [name for name in STORED_TABLES if parent in parents_of([name])]
+        asking = rows.where(F.col("target").isin(children) & F.col(naming.field).isNotNull())
+        wanted = asking.select("seq", text_key(naming.field).alias("_name"))
+        stored = tables[parent].withColumn("_name", text_key(naming.column))
+        shared = first_matches(stored, ["_name"]).where(F.col("num_matches") > 1)
+        return (
+            lookup(wanted, shared, "_name", spread_by="seq")
+            .select("seq", F.lit(parent), "id", "num_matches")
+            .toDF("seq", "parent_table", "chosen_id", "num_matches")
+        )
+
+    return union_all(ambiguous(parent, naming) for parent, naming in NAMINGS.items())
+
+
 def _insert(
     rows: DataFrame,
     targets: Sequence[str],

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.session import shuffle_partitions
+from askmill.sources.scratch import materialize
 
 SALT = "_salt"
 
@@ -42,6 +43,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` if they seem too large to broadcast, as Spark's estimate ignores filters."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 @dataclass(frozen=True)
 class Salting:
     """Into how many pieces the rows of each hot key are split for a join.

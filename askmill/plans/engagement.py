@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from askmill.forum import Forum
 from askmill.functions.numbers import descending_by_ratio, ratio
-from askmill.operators.counts import with_counts
+from askmill.functions.text import text_key
+from askmill.operators.counts import count_by, with_counts
+from askmill.operators.finders import first_matches
 from askmill.operators.frames import union_all
-from askmill.operators.joins import ids_as
+from askmill.operators.joins import ids_as, lookup, with_existing
 from askmill.operators.ranking import top, top_per_group
+from askmill.sources.scratch import materialize
 
 __all__ = [
     "question_num_likes",
@@ -26,6 +29,8 @@ __all__ = [
     "karma_leaderboard",
     "follow_like_overlap",
     "repeated_edges",
+    "karma_audit",
+    "duplicate_questions",
 ]
 
 
@@ -116,6 +121,42 @@ def repeated_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def karma_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each author's karma is earned, to expose those who inflate it.
+
+    ``earned_likes`` counts each other known user once per question, and so leaves out repeats, the
+    author's own likes and those of unknown users.
+    """
+    forum = Forum.open(spark, data_dir)
+    authors = forum.questions.select("id", "user_id").toDF("question_id", "author")
+    likes = with_existing(forum.likes, "user_id", forum.users)
+    earned = (
+        lookup(likes, authors, "question_id", spread_by="id", skew_of=forum.likes)
+        .where(F.col("user_id") != F.col("author"))
+        .drop("id")
+        .distinct()
+    )
+    counts = count_by(earned, "author", "earned_likes", key="user_id")
+    audit = with_counts(forum.author_totals(), "user_id", counts)
+    return audit.withColumn("earned_karma", ratio("earned_likes", "num_questions"))
+
+
+def duplicate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point each reposted question at its first posting, since copies split likes and replies.
+
+    Title and body must both be equal. They are compared through short keys, so no text is shuffled.
+    """
+    questions = Forum.open(spark, data_dir).questions
+    texts = ["title", "body"]
+    keyed = materialize(questions.select("id", *[text_key(text).alias(text) for text in texts]))
+    postings = first_matches(keyed, texts).toDF(*texts, "original_id", "num_postings")
+    return (
+        lookup(keyed, postings.where(F.col("num_postings") > 1), texts, spread_by="id")
+        .where(F.col("id") != F.col("original_id"))
+        .select(F.col("id").alias("question_id"), "original_id", "num_postings")
+    )
+
+
 def _edges(forum: Forum) -> DataFrame:
     """Likes and follows together, told apart by ``table_name``."""
     return union_all(

@@ -71,3 +71,21 @@ UNION ALL
 SELECT 'question_follows', question_id, follower_id, count(*), min(id), max(id)
 FROM question_follows GROUP BY question_id, follower_id HAVING count(*) > 1
 """
+
+KARMA_AUDIT = """
+WITH per_question AS (
+    SELECT q.user_id, count(l.id) AS likes,
+           count(DISTINCT u.id) FILTER (u.id <> q.user_id) AS earned
+    FROM questions q
+    LEFT JOIN question_likes l ON l.question_id = q.id LEFT JOIN users u ON u.id = l.user_id
+    GROUP BY q.id, q.user_id
+)
+SELECT user_id, count(*) AS num_questions, sum(likes)::BIGINT AS num_likes,
+       avg(likes) AS average_karma, sum(earned)::BIGINT AS earned_likes, avg(earned) AS earned_karma
+FROM per_question GROUP BY user_id
+"""
+
+DUPLICATE_QUESTIONS = """
+SELECT id AS question_id, min(id) OVER same AS original_id, count(*) OVER same AS num_postings
+FROM questions WINDOW same AS (PARTITION BY title, body) QUALIFY question_id <> original_id
+"""

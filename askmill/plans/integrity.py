@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from askmill.operators import constraints
 from askmill.operators.cascade import cascade_of_orphans
 from askmill.operators.frames import union_all
+from askmill.operators.imports import ambiguous_names
+from askmill.operators.joins import lookup
 from askmill.operators.records import MISSING_VALUE, parse_records
 from askmill.schema import STORED_TABLES
 from askmill.sources.warehouse import open_output, open_tables
@@ -18,6 +20,9 @@ __all__ = [
     "check_foreign_keys",
     "check_referenced_parents",
     "check_unsaved",
+    "check_text_lengths",
+    "check_reply_questions",
+    "check_import_names",
     "prune_orphans",
 ]
 
@@ -53,6 +58,31 @@ def check_unsaved(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.already_saved(calls).select("seq", "target", "id").distinct()
 
 
+def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report overlong names and titles, which a stricter database would refuse or cut."""
+    return constraints.overlong_texts(open_tables(spark, data_dir))
+
+
+def check_reply_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report replies filed under another question than their parent, which no key can catch."""
+    replies = open_tables(spark, data_dir)["replies"].select("id", "question_id", "reply_id")
+    parents = replies.select("id", "question_id").toDF("reply_id", "parent_question_id")
+    return (
+        lookup(replies.dropna(subset="reply_id"), parents, "reply_id", spread_by="id")
+        .where(F.col("question_id") != F.col("parent_question_id"))
+        .select(*replies.columns, "parent_question_id")
+    )
+
+
+def check_import_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn, before an import is appended, of names that fit several stored rows.
+
+    The import would silently take ``chosen_id``, the lowest, which may be the wrong one.
+    """
+    tables = open_tables(spark, data_dir)
+    return ambiguous_names(tables, tables["import_rows"])
+
+
 def prune_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a consistent copy of the seven tables, as a cascading delete of orphans would leave.
 

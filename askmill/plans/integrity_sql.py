@@ -1,7 +1,7 @@
 """The results of the integrity jobs in DuckDB's SQL."""
 
 from askmill.plans.feeds_sql import PARSED_FEED, STORED_IDS
-from askmill.schema import FOREIGN_KEYS
+from askmill.schema import FOREIGN_KEYS, SHORT_TEXTS
 
 _POINTERS = "\n    UNION ALL ".join(
     f"SELECT '{key.table}' AS table_name, '{key.column}' AS column_name, id,"
@@ -35,6 +35,36 @@ GROUP BY parent_table, s.id
 
 CHECK_UNSAVED = "SELECT DISTINCT seq, target, id FROM school_creates WHERE id IS NOT NULL"
 
+CHECK_TEXT_LENGTHS = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, id, length({column}) AS length"
+    f" FROM {table} WHERE length({column}) > 255"
+    for table, columns in SHORT_TEXTS.items()
+    for column in columns
+)
+
+CHECK_REPLY_QUESTIONS = """
+SELECT c.id, c.question_id, c.reply_id, p.question_id AS parent_question_id
+FROM replies c JOIN replies p ON p.id = c.reply_id WHERE p.question_id <> c.question_id
+"""
+
+CHECK_IMPORT_NAMES = """
+WITH matches AS (
+    SELECT seq, 'users' AS parent_table, id FROM import_rows JOIN users ON fname = first_name
+    WHERE target IN ('questions', 'question_follows', 'replies', 'question_likes')
+    UNION ALL
+    SELECT seq, 'questions', id FROM import_rows JOIN questions USING (title)
+    WHERE target IN ('question_follows', 'replies', 'question_likes')
+    UNION ALL
+    SELECT seq, 'replies', id FROM import_rows JOIN replies p ON p.body = parent_body
+    WHERE target = 'replies'
+    UNION ALL
+    SELECT seq, 'departments', id FROM import_rows JOIN departments ON name = department_name
+    WHERE target = 'professors'
+)
+SELECT seq, parent_table, min(id) AS chosen_id, count(*) AS num_matches
+FROM matches GROUP BY seq, parent_table HAVING count(*) > 1
+"""
+
 PRUNE_ORPHANS = f"""
 WITH RECURSIVE pointers AS ({_POINTERS}),
 removed AS (

@@ -86,6 +86,15 @@ FOREIGN_KEYS = (
     ForeignKey("professors", "department_id", "departments"),
 )
 
+# Names and titles are meant to fit this many characters. Longer ones are stored whole all the same.
+SHORT_TEXT_LENGTH = 255
+SHORT_TEXTS = {
+    "users": ("fname", "lname"),
+    "questions": ("title",),
+    "departments": ("name",),
+    "professors": ("first_name", "last_name"),
+}
+
 
 def _log(always: Mapping[str, str], **optional: str) -> Table:
     return Table({**always, **optional}, optional=tuple(optional))

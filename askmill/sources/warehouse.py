@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askmill.operators.constraints import failing_on_nulls
 from askmill.operators.frames import empty_frame, latest_per_key, overlay, union_all
 from askmill.operators.joins import lookup
 from askmill.schema import STORED_TABLES
@@ -115,14 +116,7 @@ class Warehouse:
 
         def write(change: tuple[str, DataFrame, str]) -> tuple[str, dict]:
             name, rows, kind = change
-            if kind in ("append", "upsert") and name in self:
-                return name, self._add(name, rows, overlays=kind == "upsert")
-            if kind in ("append", "upsert") and name in STORED_TABLES:
-                stored = self._base[name]
-                rows = rows.to(stored.schema)
-                rows = overlay(stored, rows, ["id"]) if kind == "upsert" else stored.union(rows)
-            key = (keys or {}).get(name, rows.columns[:1])
-            return name, self._make(name, rows, key, "json" if kind == "export" else "parquet")
+            return name, self._change(name, rows, kind, (keys or {}).get(name, []))
 
         kinds = {"replace": replace, "append": append, "upsert": upsert, "export": export}
         changes = [(*table, kind) for kind in kinds for table in (kinds[kind] or {}).items()]
@@ -136,17 +130,32 @@ class Warehouse:
         files.publish_text(self.spark, self._commits, f"{state['number']:012d}.json", text)
         self._state = state
 
-    def _make(self, name: str, rows: DataFrame, key: list[str], file_format: str) -> dict:
-        """Write a whole table and return its entry in the commit file."""
-        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        table = {"format": file_format, "schema": schema, "key": key}
-        return table | {"folders": [self._write(name, table, rows, overlays=False)]}
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one plain folder in key order, where lookups can skip most of it."""
+        key = self._state["tables"][name]["key"]
+        ordered = self[name].repartitionByRange(*key).sortWithinPartitions(*key)
+        self.commit(replace={name: ordered}, keys={name: key})
 
-    def _add(self, name: str, rows: DataFrame, overlays: bool) -> dict:
-        """Write one more folder of a table. If it ``overlays``, it hides older rows of its keys."""
-        table = self._state["tables"][name]
-        added = self._write(name, table, rows.to(StructType.fromDDL(table["schema"])), overlays)
-        return table | {"folders": self._fold(name, table, [*table["folders"], added])}
+    def _change(self, name: str, rows: DataFrame, kind: str, key: list[str]) -> dict:
+        """Write one table's share of a commit and return its entry in the commit file.
+
+        A folder that ``overlays`` hides the older rows that have its keys.
+        """
+        adds, overlays = kind in ("append", "upsert"), kind == "upsert"
+        if adds and name in STORED_TABLES:
+            rows = failing_on_nulls(rows, name).to(StructType.fromDDL(STORED_TABLES[name].ddl))
+            if name not in self:
+                rows = overlay(self[name], rows, ["id"]) if overlays else self[name].union(rows)
+        if adds and name in self:
+            table = self._state["tables"][name]
+            added = self._write(name, table, rows.to(StructType.fromDDL(table["schema"])), overlays)
+            return table | {"folders": self._fold(name, table, [*table["folders"], added])}
+        table = {
+            "format": "json" if kind == "export" else "parquet",
+            "schema": ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes),
+            "key": key or rows.columns[:1],
+        }
+        return table | {"folders": [self._write(name, table, rows, overlays=False)]}
 
     def _fold(self, name: str, table: dict, folders: list[dict]) -> list[dict]:
         """Keep the folders few. An old one is rewritten only once the newer ones outweigh it."""

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +16,11 @@ def test_the_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_a_job_takes_its_parameters_and_stores_its_result(spark, odd_folder, tmp_path):
     result = str(tmp_path / "result")
     main(["most_liked_questions", "--data-dir", odd_folder, "--n", "2", "--result-dir", result])

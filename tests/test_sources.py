@@ -105,6 +105,20 @@ def test_the_first_change_copies_the_base_and_later_ones_write_only_changes(spar
     assert rows_of(reopened["departments"]) == [(1, "new"), (2, "b"), (3, "c"), (4, "d")]
 
 
+def test_compacting_leaves_one_plain_folder_in_key_order(spark, warehouse):
+    warehouse.commit(append=departments(spark, (0, "c")))
+    warehouse.commit(upsert=departments(spark, (1, "new")))
+    warehouse.compact("departments")
+    [folder] = warehouse.folders("departments")
+    assert pq.read_table(folder).to_pydict() == {"id": [0, 1, 2], "name": ["c", "new", "b"]}
+
+
+@pytest.mark.parametrize(("row", "column"), [((3, None), "name"), ((None, "c"), "id")])
+def test_a_null_is_never_added_to_a_required_column(spark, warehouse, row, column):
+    with pytest.raises(SparkRuntimeException, match=f"departments.{column} must not be null"):
+        warehouse.commit(append=departments(spark, row))
+
+
 def test_a_failed_commit_changes_no_table(spark, warehouse):
     warehouse.commit(replace=departments(spark, (1, "kept")))
     failing = spark.range(1).where(F.raise_error("disk full").isNull())
