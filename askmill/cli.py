@@ -28,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askmill", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
+        text = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
 

@@ -26,12 +26,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     spark = nodes.sparkSession
     num_nodes = max(nodes.count(), 1)
     flows = materialize(_flows(edges, num_nodes, damping))
-    reset = _floor_row(spark, (1 - damping) / num_nodes)
+    reset = F.when(F.col("to_floor"), (1 - damping) / num_nodes).otherwise(0.0)
+    value = F.sum(F.col("value") * F.col("factor")) + reset
     state = _floor_row(spark, 1 / num_nodes)
     with repeated_lookup(flows, _SOURCE, spread_by=_TARGET) as flows_with:
         for done in range(1, iterations + 1):
-            moved = flows_with(state).select(*_TARGET, F.col("value") * F.col("factor"))
-            state = reset.union(moved).groupBy(*_SOURCE).agg(F.sum("value").alias("value"))
+            state = flows_with(state).groupBy(*_TARGET).agg(value).toDF(*_SOURCE, "value")
             if done % _ITERATIONS_PER_STORE == 0 or done == iterations:
                 state = materialize(state)
 

@@ -153,20 +153,27 @@ def repeated_lookup(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that inner-joins ``rows`` with one table after another, for iterations.
 
-    The rows are broadcast if their size allows. Otherwise they are salted, partitioned and sorted
-    once and cached, so that each join shuffles only the table. Store the last result before leaving
-    the block.
+    No table may be larger than ``rows``, so one size check tells whether all can be broadcast. If
+    not, the rows are salted, partitioned and sorted. Either way they are cached and never shuffled
+    again. Store the last result before leaving the block.
     """
-    keys = _names(on)
-    if fits_broadcast(rows):
-        yield lambda table: F.broadcast(rows).join(table, keys)
-        return
-    salting = Salting.measure(rows, keys)
-    keys = salting.join_keys
-    placed = salting.scatter(rows, _names(spread_by)).repartition(*keys).sortWithinPartitions(*keys)
+    keys, others, small = _names(on), _names(spread_by), fits_broadcast(rows)
+    if small:
+        placed = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *others)
+    else:
+        salting = Salting.measure(rows, keys)
+        keys = salting.join_keys
+        placed = salting.scatter(rows, others).repartition(*keys).sortWithinPartitions(*keys)
+
+    def join(table: DataFrame) -> DataFrame:
+        prepared = F.broadcast(table) if small else salting.replicate(table).hint("merge")
+        return placed.join(prepared, keys).drop(SALT)
+
     placed.persist()
     try:
-        yield lambda table: placed.join(salting.replicate(table).hint("merge"), keys).drop(SALT)
+        # Spark makes use of a cache's partitioning only once the cache is filled.
+        placed.count()
+        yield join
     finally:
         placed.unpersist()
 

@@ -9,7 +9,7 @@ similarity joins (Xiao, Wang, Lin and Shang, 2009). No user and no item is left
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmill.operators.counts import count_by
@@ -45,7 +45,7 @@ def most_similar(members: DataFrame, n: int, light_user_items: int = LIGHT_USER_
     )
     sized = lookup(flagged, sizes, "item", spread_by="user")
 
-    pairs = _light_pairs(sized.where(~F.col("is_heavy")))
+    pairs = _light_pairs(sized.where(~F.col("is_heavy")), n)
     if measured["heavy_rows"]:
         best = _with_heavy_users(materialize(pairs), sized.where("is_heavy"), n)
     else:
@@ -67,19 +67,32 @@ def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.select(*kept, *[F.col(old).alias(new) for old, new in zip(_ITEM, _OTHER)])
 
 
-def _light_pairs(light: DataFrame) -> DataFrame:
-    """Pairs in both directions, with the number of light users they have ``shared``."""
+def _light_pairs(light: DataFrame, n: int) -> DataFrame:
+    """The pairs that may enter a list, with the number of light users they have ``shared``.
+
+    If two items share just one user, the smaller items of that user are at least as similar. So
+    such a pair matters only if its other item is among the user's ``n + 1`` smallest.
+    """
     # A fixed partition count, as the join's output is far larger than the input that Spark sees.
     partitions = shuffle_partitions(light.sparkSession)
+    small = F.row_number().over(Window.partitionBy("user").orderBy("size", "item")) <= n + 1
     by_user = light.select("user", *_ITEM).repartition(partitions, "user")
+    others = _as_other(by_user.withColumn("other_small", small), "user", "other_small")
     counted = (
-        by_user.join(_as_other(by_user, "user"), "user")
+        by_user.withColumn("small", small)
+        .join(others.hint("merge"), "user")
         .where(F.col("item") < F.col("other"))
         .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("shared"), *[F.max(c).alias(c) for c in ("small", "other_small")])
+    )
+    names = (*_PAIR, "other_small")
+    mirrored = [F.col(old).alias(new) for old, new in zip((*_OTHER, *_ITEM, "small"), names)]
+    may_share_more = F.col("shared") + F.least("heavy", "other_heavy") > 1
+    return (
+        counted.select(F.inline(F.array(F.struct(*names), F.struct(*mirrored))), "shared")
+        .where(may_share_more | F.col("other_small"))
+        .drop("other_small")
     )
-    mirrored = F.struct(*[F.col(old).alias(new) for old, new in zip((*_OTHER, *_ITEM), _PAIR)])
-    return counted.select(F.inline(F.array(F.struct(*_PAIR), mirrored)), "shared")
 
 
 def _with_heavy_users(light_pairs: DataFrame, heavy: DataFrame, n: int) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from askmill.sources import files
 from askmill.sources.scratch import materialize, short_lived
 from askmill.sources.warehouse import Warehouse
 
@@ -52,7 +53,9 @@ def run(
     The keys are committed to ``seen/NAME`` with their effects. A streaming ``dropDuplicates`` would
     send all copies of a row to one task, whereas here they collapse before the shuffle.
     """
-    seen = f"seen/{name}"
+    seen, checkpoint = f"seen/{name}", f"{warehouse.path}/_checkpoints/{name}"
+    if warehouse.has_batch(name, 0) and not files.exists(warehouse.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new rows cannot be told from old ones")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with short_lived(warehouse.spark):
@@ -70,7 +73,7 @@ def run(
     with _defaults(stream.sparkSession, STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{warehouse.path}/_checkpoints/{name}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(commit)
             .start()

@@ -71,3 +71,8 @@ def test_a_repeated_join_equals_a_plain_one(rows, table, as_if_large):
     with repeated_lookup(rows, "key", spread_by="id") as join_with:
         for each in (table, table.where("key < 100")):
             assert rows_of(join_with(each)) == rows_of(rows.join(each, "key"))
+
+
+def test_a_repeated_join_with_a_tiny_table_still_runs_in_parallel(rows, table):
+    with repeated_lookup(rows, "key", spread_by="id") as join_with:
+        assert largest_task_share(join_with(table.orderBy("key").limit(9))) < 1

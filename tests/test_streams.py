@@ -124,3 +124,9 @@ def test_likes_count_once_their_question_comes(spark, tmp_path):
     add_file(folder, "question_likes", [(4, 7, 2)])
     assert karma() == karma() == [(5, 2, 3, 1.5)]
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_a_stream_does_not_start_over_on_tables_that_it_has_filled(spark, arrivals, tmp_path):
+    Warehouse(spark, str(tmp_path)).commit(batch=("user_karma", 4))
+    with pytest.raises(FileNotFoundError, match="_checkpoints/user_karma"):
+        engagement.stream_user_karma(spark, arrivals, str(tmp_path))
