@@ -59,11 +59,14 @@ def _flows(edges: DataFrame, num_nodes: int, damping: float) -> DataFrame:
     dead_ends = gainers.join(givers, "source", "left_anti")
     all_dead_ends = _floor_row(edges.sparkSession, damping * (1 - measured["givers"] / num_nodes))
 
-    floor, no = (F.lit(0), F.lit(True)), F.lit(False)
+    floor = (F.lit(0), F.lit(True))
+    source, target = ((end, F.lit(False)) for end in ("source", "target"))
     parts = [
-        passed_on.select("source", no, "target", no, "factor"),
-        gainers.select(*floor, "source", no, "factor"),
-        dead_ends.select("source", no, *floor, F.lit(damping / num_nodes)),
+        # Along the edges go a giver's gain, if it has any, and the floor part of its score.
+        passed_on.select(*source, *target, "factor"),
+        gainers.select(*floor, *source, "factor"),
+        # Nodes without edges spread both parts over all nodes, which raises the floor.
+        dead_ends.select(*source, *floor, F.lit(damping / num_nodes)),
         all_dead_ends.select(*floor, *floor, "value"),
     ]
     return union_all(part.toDF(*_SOURCE, *_TARGET, "factor") for part in parts)

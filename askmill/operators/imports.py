@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.text import text_key
-from askmill.operators.constraints import is_complete, stored_ids
+from askmill.operators.constraints import is_complete
 from askmill.operators.finders import first_matches
 from askmill.operators.frames import union_all
 from askmill.operators.joins import lookup
-from askmill.operators.writes import INSERTED, REJECTED, assign_ids, largest_ids
+from askmill.operators.writes import INSERTED, REJECTED, assign_ids, largest_stored_ids
 from askmill.schema import STORED_TABLES, foreign_keys_of, parents_first, parents_of
 from askmill.sources.dataset import Tables
 from askmill.sources.scratch import materialize
@@ -48,7 +48,7 @@ def append(tables: Tables, rows: DataFrame, targets: Sequence[str]) -> DataFrame
         name: tables[name].withColumn("seq", F.lit(None).cast("bigint"))
         for name in parents_of(targets)
     }
-    return _insert(rows, targets, parents, largest_ids(stored_ids(tables, targets)))
+    return _insert(rows, targets, parents, largest_stored_ids(tables, targets))
 
 
 def replay(rows: DataFrame, targets: Iterable[str]) -> DataFrame:
@@ -88,29 +88,15 @@ def _insert(
     parents: Mapping[str, DataFrame],
     after: Mapping[str, int],
 ) -> DataFrame:
-    keys = [key for target in targets for key in foreign_keys_of(target)]
-    outward = {key.column: key.parent for key in keys if key.parent != key.table}
-    inward = {key.column: key.parent for key in keys if key.parent == key.table}
+    """Decide the rows for tables that do not point at each other, with ids that start ``after``."""
     values = list(dict.fromkeys(name for each in targets for name in STORED_TABLES[each].values))
-
-    rows = rows.where(F.col("target").isin(*targets))
-    records = rows
-    for parent in dict.fromkeys(outward.values()):
-        columns = [column for column in outward if outward[column] == parent]
-        records = _resolve(records, NAMINGS[parent], parents[parent], columns, skew_of=rows)
-    records = records.select(
-        "seq",
-        "target",
-        *[F.col(FIELDS.get(name, name)).alias(name) for name in values if name not in inward],
-        *[NAMINGS[table].field for table in inward.values()],
-    )
+    required = {name for each in targets for name in STORED_TABLES[each].required}
+    linked = _with_required_parents(rows.where(F.col("target").isin(*targets)), targets, parents)
+    fields = [F.col(FIELDS.get(name, name)).alias(name) for name in values if name in required]
+    records = linked.select("seq", "target", "parent_body", *fields)
     records = assign_ids(records, is_complete(targets), after).withColumnRenamed("new_id", "id")
-
-    # A parent in the row's own table is optional, so it can be looked up after the ids are given.
-    for column, table in inward.items():
-        stored = [parents[table]] if table in parents else []
-        candidates = union_all([*stored, _accepted(records, table)])
-        records = materialize(_resolve(records, NAMINGS[table], candidates, [column], records))
+    if "replies" in targets:
+        records = _with_parent_replies(records, parents.get("replies"))
 
     accepted = F.col("id").isNotNull()
 
@@ -122,6 +108,25 @@ def _insert(
     return records.select("seq", "target", status, "id", *map(as_stored, values))
 
 
+def _with_required_parents(
+    rows: DataFrame, targets: Sequence[str], parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add the foreign keys into other tables, with one join per parent table."""
+    keys = [key for target in targets for key in foreign_keys_of(target) if key.parent != target]
+    linked = rows
+    for parent in sorted({key.parent for key in keys}):
+        columns = sorted({key.column for key in keys if key.parent == parent})
+        linked = _resolve(linked, NAMINGS[parent], parents[parent], columns, skew_of=rows)
+    return linked
+
+
+def _with_parent_replies(records: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Add ``reply_id``. A miss rejects nothing, so this can wait until all replies have ids."""
+    imported = _accepted(records, "replies")
+    candidates = imported if stored is None else union_all([stored, imported])
+    return materialize(_resolve(records, NAMINGS["replies"], candidates, ["reply_id"], records))
+
+
 def _accepted(records: DataFrame, table: str) -> DataFrame:
     return records.where((F.col("target") == table) & F.col("id").isNotNull())
 
@@ -141,7 +146,8 @@ def _resolve(
     firsts = candidates.groupBy(text_key(naming.column).alias("_name")).agg(
         F.min("id").alias("_parent"), F.min_by("seq", "id").alias("_since")
     )
-    keyed, sample = (each.withColumn("_name", text_key(naming.field)) for each in (rows, skew_of))
-    found = lookup(keyed, firsts, "_name", "left", spread_by="seq", skew_of=sample)
+    name = {"_name": text_key(naming.field)}
+    keyed, unjoined = rows.withColumns(name), skew_of.withColumns(name)
+    found = lookup(keyed, firsts, "_name", "left", spread_by="seq", skew_of=unjoined)
     parent = F.when(F.col("_since").isNull() | (F.col("_since") < F.col("seq")), F.col("_parent"))
     return found.select(*rows.columns, *[parent.alias(column) for column in columns])

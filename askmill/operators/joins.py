@@ -6,12 +6,10 @@ not so when one side is an aggregate. ``lookup`` does not depend on it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,24 +66,12 @@ class Salting:
         # Equal keys of different types hash differently, so both sides are hashed as these types.
         typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
         slot = hash_slot(typed, SLOTS_PER_PARTITION * partitions)
-        # The rollup's grand total sorts first, ahead of the fullest slots.
-        counts = (
-            rows.select(slot.alias("slot"))
-            .rollup("slot")
-            .count()
-            .orderBy(F.desc("count"), F.asc_nulls_first("slot"))
-            .take(2 * partitions + 1)
-        )
-        share = counts[0]["count"] / partitions if counts else 0
-        hot = {
-            number: math.ceil(PIECES_PER_PARTITION * count / share)
-            for number, count in counts[1:]
-            if count > max(share / 2, MIN_HOT_ROWS)
-        }
-        if not hot:
-            return cls(keys, slot, None)
-        pieces = pa.table({"_slot": list(hot), "_pieces": list(hot.values())})
-        return cls(keys, slot, spark.createDataFrame(pieces))
+        counts = rows.groupBy(slot.alias("_slot")).count()
+        share = counts.agg(F.sum("count") / partitions).scalar()
+        pieces = F.ceil(F.col("count") * PIECES_PER_PARTITION / share).alias("_pieces")
+        is_hot = F.col("count") > F.greatest(share / 2, F.lit(MIN_HOT_ROWS))
+        hot = counts.where(is_hot).select("_slot", pieces).toArrow()
+        return cls(keys, slot, spark.createDataFrame(hot) if hot.num_rows else None)
 
     @property
     def join_keys(self) -> list[str]:

@@ -1,8 +1,8 @@
 """Inserts and updates for whole logs of calls, with the result of running them one by one.
 
-Each function takes calls with a unique ``seq`` and returns them decided: with a ``status`` and the
-``id`` they write. Nothing is stored here; ``inserted_rows`` and ``saved_rows`` give the rows to
-commit.
+``create``, ``save`` and ``ingest`` take calls with a unique ``seq`` and return them *decided*: with
+a ``status`` and the ``id`` they write. No table is changed here; ``inserted_rows`` and
+``saved_rows`` give the rows to commit.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ def largest_ids(ids: DataFrame) -> dict[str, int]:
     return dict(known.groupBy("target").agg(F.max("id")).collect())
 
 
+def largest_stored_ids(tables: Tables, names: Iterable[str]) -> dict[str, int]:
+    return largest_ids(stored_ids(tables, names))
+
+
 def assign_ids(rows: DataFrame, needs_id: Column, after: Mapping[str, int]) -> DataFrame:
     """Add ``new_id``: consecutive per ``target`` in ``seq`` order, null unless the row needs one.
 
@@ -58,10 +62,10 @@ def inserted_rows(decided: DataFrame, targets: Iterable[str]) -> dict[str, DataF
     }
 
 
-def create(tables: Tables, calls: DataFrame, targets: Iterable[str]) -> DataFrame:
+def create(calls: DataFrame, targets: Iterable[str], after: Mapping[str, int]) -> DataFrame:
     """Decide calls that may only insert: ``already_saved``, ``missing_value`` or ``inserted``.
 
-    In the result, ``id`` is the new id, and null for a refused call.
+    In the result, ``id`` is a new id above the table's entry in ``after``, or null if refused.
     """
     targets = list(targets)
     status = (
@@ -70,7 +74,6 @@ def create(tables: Tables, calls: DataFrame, targets: Iterable[str]) -> DataFram
         .otherwise(MISSING_VALUE)
     )
     judged = calls.where(F.col("target").isin(targets)).withColumn("status", status).drop("id")
-    after = largest_ids(stored_ids(tables, targets))
     return assign_ids(judged, F.col("status") == INSERTED, after).withColumnRenamed("new_id", "id")
 
 
@@ -124,7 +127,7 @@ def save(tables: Tables, calls: DataFrame, target: str) -> DataFrame:
     numbered = assign_ids(
         calls.withColumn("target", F.lit(target)),
         F.col("id").isNull() & complete,
-        largest_ids(stored_ids(tables, [target])),
+        largest_stored_ids(tables, [target]),
     )
     inserts = numbered.where(F.col("new_id").isNotNull())
     holders = union_all(

@@ -109,7 +109,7 @@ def _dry_run(tables: Warehouse) -> DataFrame:
 
 def _create(warehouse: Warehouse, target: str) -> DataFrame:
     calls = warehouse.pending(warehouse["school_creates"].distinct(), "school_create_outcomes")
-    decided = writes.create(warehouse, calls, [target])
+    decided = writes.create(calls, [target], writes.largest_stored_ids(warehouse, [target]))
     outcomes = decided.withColumnRenamed("id", "new_id")
     warehouse.commit(
         append={**writes.inserted_rows(decided, [target]), "school_create_outcomes": outcomes}

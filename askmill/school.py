@@ -55,7 +55,7 @@ class School:
 
     def _create(self, records: DataFrame, target: str) -> DataFrame:
         calls = records.distinct().withColumn("target", F.lit(target))
-        decided = writes.create(self.tables, calls, [target])
+        decided = writes.create(calls, [target], writes.largest_stored_ids(self.tables, [target]))
         refused = decided.where(F.col("status") != writes.INSERTED).select("seq", "status")
         require_none(refused, f"cannot create {target}")
         return decided.select(*records.columns)

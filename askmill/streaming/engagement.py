@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from askmill.functions.numbers import or_zero, ratio
 from askmill.functions.time import utc_day
 from askmill.operators.counts import add_counts
-from askmill.operators.frames import union_all
+from askmill.operators.frames import empty_frame, union_all
 from askmill.operators.joins import ids_as, lookup, with_existing
 from askmill.operators.ranking import top, top_per_group
 from askmill.operators.records import valid_records
@@ -40,23 +40,27 @@ def stream_question_num_likes(
 ) -> DataFrame:
     """Run the like counters live: per question, its likes so far and the newest of them.
 
-    ``live_like_counts`` has a row for each liked id. It is matched with the questions when read, so
-    a question that is stored later still gets its earlier likes.
+    The first batch gives every question a row in ``live_like_counts``, and later ones rewrite only
+    the rows that they change.
     """
     warehouse = open_output(spark, data_dir, output_dir, reads=["questions"])
     likes = Dataset(spark, data_dir).stream("question_likes", pace.files_per_batch)
     counts = likes.groupBy("question_id").agg(
         F.count("*").alias("num_likes"), F.max("id").alias("last_like_id")
     )
+    questions = ids_as(warehouse["questions"], "question_id")
+
+    def counters(changed: DataFrame) -> DataFrame:
+        how = "inner" if "live_like_counts" in warehouse else "left"
+        return questions.join(changed, "question_id", how).fillna({"num_likes": 0})
 
     def store(changed: DataFrame) -> Changes:
-        return {"upsert": {"live_like_counts": changed}}
+        return {"upsert": {"live_like_counts": counters(changed)}}
 
     run(counts, warehouse, "question_num_likes", store, pace)
-    stored = warehouse.get("live_like_counts", counts.schema.toDDL())
-    questions = ids_as(warehouse["questions"], "question_id")
-    matched = questions.join(stored, "question_id", "left")
-    return matched.withColumn("num_likes", or_zero("num_likes"))
+    if "live_like_counts" not in warehouse:
+        return counters(empty_frame(spark, counts.schema.toDDL()))
+    return warehouse["live_like_counts"]
 
 
 def stream_user_karma(

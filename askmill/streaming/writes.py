@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.operators import writes
-from askmill.operators.constraints import is_complete, stored_ids
+from askmill.operators.constraints import is_complete
 from askmill.operators.frames import latest_per_key
 from askmill.operators.joins import lookup
 from askmill.operators.records import VALID, parse_records
@@ -33,14 +33,15 @@ def stream_user_save(
     Calls that lack a name go to ``quarantine/user_saves``.
     """
     warehouse = open_output(spark, data_dir, output_dir, reads=["users"])
+    last_ids = writes.largest_stored_ids(warehouse, ["users"])
 
     def merge(batch: DataFrame) -> Changes:
         calls = batch.withColumn("target", F.lit("users"))
         complete = calls.where(is_complete(["users"]))
         nameless = calls.where(~is_complete(["users"])).drop("target")
-        after = writes.largest_ids(stored_ids(warehouse, ["users"]))
-        numbered = writes.assign_ids(complete.where(F.col("id").isNull()), F.lit(True), after)
+        numbered = writes.assign_ids(complete.where(F.col("id").isNull()), F.lit(True), last_ids)
         inserts = numbered.withColumns({"id": F.col("new_id"), "inserted": F.lit(True)})
+        last_ids.update(writes.largest_ids(inserts))
 
         latest = latest_per_key(complete.where(F.col("id").isNotNull()), ["id"], "seq")
         versions = warehouse.get("user_versions", _USER_VERSIONS)
@@ -80,9 +81,11 @@ def stream_school_create(
 ) -> DataFrame:
     """Serve create calls continuously. A call delivered again adds nothing and changes no id."""
     warehouse = open_output(spark, data_dir, output_dir, reads=SCHOOL_TABLES)
+    last_ids = writes.largest_stored_ids(warehouse, SCHOOL_TABLES)
 
     def create(batch: DataFrame) -> Changes:
-        decided = writes.create(warehouse, batch, SCHOOL_TABLES)
+        decided = writes.create(batch, SCHOOL_TABLES, last_ids)
+        last_ids.update(writes.largest_ids(decided))
         outcomes = decided.select("seq", "target", "status", F.col("id").alias("new_id"))
         rows = writes.inserted_rows(decided, SCHOOL_TABLES)
         return {"append": {**rows, "streamed_create_outcomes": outcomes}}

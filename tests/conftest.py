@@ -7,22 +7,27 @@ from askmill import build_session
 from tests.odd_data import odd_tables, write_in_pieces
 from tests.support import AS_IF_LARGE, salt_small_tables, settings, write_tables
 
-# The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests run thousands of tiny jobs. These never repay the JVM's optimizing compiler or large
+# memory pages, and Hadoop starts a process for every local file, checksum files included.
+FOR_TINY_JOBS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", FOR_TINY_JOBS | shared)
     session.sparkContext.setLogLevel("OFF")
     return session
 

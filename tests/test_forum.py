@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from askmill import Forum, School
 from askmill.operators.constraints import ConstraintError
+from askmill.operators.finders import answer
 from askmill.schema import STORED_TABLES
 from tests.support import arrow_table, rows_of
 
@@ -94,6 +95,17 @@ def test_a_repeated_question_id_fails_only_when_it_is_asked_for(tables):
         forum.question_by_id(3).count()
 
 
+def test_a_log_that_asks_for_a_repeated_question_id_fails(spark, tables):
+    def ask(question_id):
+        call = {"call_id": 1, "finder": "question_by_id", "question_id": question_id}
+        log = spark.createDataFrame(arrow_table("finder_calls", [call]))
+        return answer(tables(questions=[(3, "twin", "", 1)]), "question_by_id", log)
+
+    assert rows_of(ask(4)) == [(1, *MAPS)]
+    with pytest.raises(SparkRuntimeException, match="more than one row of questions has id 3"):
+        ask(3).count()
+
+
 def test_a_record_without_a_parent_keeps_its_row(tables):
     forum = Forum(tables(questions=[(5, "stray", "", 99)]))
     assert rows_of(forum.author_of(forum.question_by_id(5))) == [(5, None, None, None)]

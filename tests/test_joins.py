@@ -52,6 +52,10 @@ def test_hot_and_null_keys_are_spread(rows, table, as_if_large):
     assert largest_task_share(lookup(rows, table, "key", "left", spread_by="id")) < 1 / 4
 
 
+def test_only_the_hot_keys_are_listed(rows, as_if_large):
+    assert Salting.measure(rows, ["key"]).pieces.count() == 2
+
+
 def test_even_keys_are_not_salted(table, as_if_large):
     assert Salting.measure(table, ["key"]).pieces is None
 

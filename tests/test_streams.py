@@ -130,3 +130,9 @@ def test_a_stream_does_not_start_over_on_tables_that_it_has_filled(spark, arriva
     Warehouse(spark, str(tmp_path)).commit(batch=("user_karma", 4))
     with pytest.raises(FileNotFoundError, match="_checkpoints/user_karma"):
         engagement.stream_user_karma(spark, arrivals, str(tmp_path))
+
+
+def test_counters_show_zero_before_any_file_has_come(spark, tmp_path):
+    add_file(tmp_path, "questions", [(7, "", "", 5)])
+    (tmp_path / "question_likes.parquet").mkdir()
+    assert rows_of(engagement.stream_question_num_likes(spark, str(tmp_path))) == [(7, 0, None)]
