@@ -16,13 +16,13 @@ def to_one(sources: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     """The target that each source's ``column`` points at. A source without one keeps its row."""
     links = sources.select(F.col("id").alias("source_id"), F.col(column).alias("_target"))
     keyed = targets.withColumn("_target", F.col("id"))
-    found = lookup(links, keyed, "_target", "left", spread_by="source_id")
+    found = lookup(links, keyed, "_target", "left", spread_by="source_id", whole_texts=True)
     return found.select("source_id", *targets.columns)
 
 
 def to_many(sources: DataFrame, targets: DataFrame, column: str) -> DataFrame:
     """All targets whose ``column`` points at a source."""
-    found = lookup(targets, ids_as(sources, column), column, spread_by="id")
+    found = lookup(targets, ids_as(sources, column), column, spread_by="id", whole_texts=True)
     return found.select(F.col(column).alias("source_id"), *targets.columns)
 
 
@@ -38,5 +38,5 @@ def through(
         F.col("id").alias("_edge"), F.col(near).alias("source_id"), F.col(far).alias("id")
     )
     wanted = lookup(links, ids_as(sources, "source_id"), "source_id", spread_by="_edge")
-    found = lookup(wanted, targets, "id", spread_by="_edge", skew_of=links)
+    found = lookup(wanted, targets, "id", spread_by="_edge", skew_of=links, whole_texts=True)
     return found.select("source_id", *targets.columns)

@@ -14,7 +14,8 @@ from askmill.functions.text import text_key
 from askmill.operators.associations import through
 from askmill.operators.counts import count_by
 from askmill.operators.frames import union_all
-from askmill.operators.joins import ids_as, lookup, with_true_size
+from askmill.operators.joins import ids_as, lookup
+from askmill.operators.sizes import with_true_size
 from askmill.schema import FORUM_TABLES, STRING, parent_of
 from askmill.sources.dataset import Tables
 from askmill.sources.scratch import materialize
@@ -114,7 +115,8 @@ def find(tables: Tables, name: str, *arguments: int | str | None) -> DataFrame:
             return matches.orderBy("id").limit(1)
         case Returns.FAR_ENDS:
             edges = matches.select(F.col("id").alias("_edge"), F.col(finder.far).alias("id"))
-            return lookup(edges, tables[finder.far_table], "id", spread_by="_edge").drop("_edge")
+            targets = tables[finder.far_table]
+            return lookup(edges, targets, "id", spread_by="_edge", whole_texts=True).drop("_edge")
         case Returns.COUNT:
             return matches.agg(F.count("*").alias(finder.label))
     return matches
@@ -150,7 +152,7 @@ def answer(tables: Tables, name: str, log: DataFrame) -> DataFrame:
             records = table.join(firsts.select("id"), "id", "left_semi")
         case Returns.RECORD:
             records = table
-    found = lookup(calls, records, finder.columns, spread_by="call_id")
+    found = lookup(calls, records, finder.columns, spread_by="call_id", whole_texts=True)
     return found.select("call_id", *table.columns)
 
 

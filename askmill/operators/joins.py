@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askmill.operators.sizes import estimated_size, fits_broadcast, hides_bulky_text
 from askmill.session import shuffle_partitions
-from askmill.sources.scratch import materialize
 
 SALT = "_salt"
 
@@ -34,18 +34,6 @@ def hash_slot(keys: Sequence[Column | str], slots: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(slots))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast ``rows``: its size is within ``autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
-def with_true_size(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` if they seem too large to broadcast, as Spark's estimate ignores filters."""
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 @dataclass(frozen=True)
 class Salting:
     """Into how many pieces the rows of each hot key are split for a join.
@@ -106,6 +94,7 @@ def lookup(
     spread_by: str | Sequence[str] | None,
     skew_of: DataFrame | None = None,
     exploded: bool = False,
+    whole_texts: bool = False,
 ) -> DataFrame:
     """Equal to ``rows.join(table, on, how)``, where a key may be frequent in ``rows`` only.
 
@@ -114,23 +103,28 @@ def lookup(
 
     ``spread_by`` names columns that tell the rows of one key apart, or is None if no key repeats.
     If ``rows`` is costly to compute twice, ``skew_of`` gives a cheaper frame with the same keys to
-    measure instead. Spark takes ``exploded`` rows to be no larger than before, so they are never
-    broadcast.
+    measure instead.
+
+    Spark's estimate of a size can be far too low. So ``exploded`` rows are never broadcast, and a
+    table that carries ``whole_texts`` only after they have been measured.
     """
     keys = _names(on)
-    if fits_broadcast(table):
+    few_rows = not exploded and fits_broadcast(rows)
+    rows_are_smaller = few_rows and how == "inner" and estimated_size(rows) <= estimated_size(table)
+    bulky = whole_texts and hides_bulky_text(rows if rows_are_smaller else table)
+    if rows_are_smaller and not bulky:
+        return F.broadcast(rows).join(table, keys)
+    if fits_broadcast(table) and not bulky:
         return rows.join(F.broadcast(table), keys, how)
-    if not exploded and fits_broadcast(rows):
+    if few_rows and not bulky:
         # Spark cannot broadcast the preserved side of a join, and would shuffle the whole table.
-        wanted = table if how == "inner" else table.join(rows.select(*keys), keys, "left_semi")
-        return rows.join(wanted, keys, how)
-    if spread_by is None:
-        return rows.join(table, keys, how)
-    salting = Salting.measure(rows if skew_of is None else skew_of, keys)
-    scattered = salting.scatter(rows, _names(spread_by))
-    if exploded:
-        scattered = scattered.hint("merge")
-    return scattered.join(salting.replicate(table), salting.join_keys, how).drop(SALT)
+        return rows.join(table.join(rows.select(*keys), keys, "left_semi"), keys, how)
+    if spread_by is not None:
+        salting = Salting.measure(rows if skew_of is None else skew_of, keys)
+        rows, table = salting.scatter(rows, _names(spread_by)), salting.replicate(table)
+        keys = salting.join_keys
+    # The hint keeps Spark from broadcasting on its own what it underestimates.
+    return (rows.hint("merge") if exploded or bulky else rows).join(table, keys, how).drop(SALT)
 
 
 @contextmanager

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from askmill.functions.numbers import or_zero
 from askmill.operators.counts import with_counts
 from askmill.operators.frames import empty_frame, union_all
-from askmill.operators.joins import fits_broadcast, lookup
+from askmill.operators.joins import lookup
 from askmill.operators.numbering import with_running_total
+from askmill.operators.sizes import fits_broadcast
 from askmill.sources.scratch import materialize, materialize_with
 
 # A path starts at ``id`` and covers ``length`` nodes of summed ``weight``, up to ``top_id``. It

@@ -135,7 +135,7 @@ def question_pages(
     entry = F.struct("id", "reply_id", "fname", "lname", "body")
     contents = (
         lookup(slots, authors, "user_id", "left", spread_by="id")
-        .join(forum.replies.select("id", "body"), "id")
+        .join(forum.replies.select("id", "body").hint("merge"), "id")
         .groupBy("question_id", "page")
         .agg(F.sort_array(F.collect_list(entry)).alias("replies"))
     )

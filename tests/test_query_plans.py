@@ -1,12 +1,14 @@
 """Properties of the physical plans that matter on large tables."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
 from askmill import Forum
 from askmill.jobs import JOBS
-from tests.support import plan_of
+from tests.support import assert_same, plan_of, run_sql, settings, sql_of, write_tables
 
 
 @pytest.fixture
@@ -47,3 +49,22 @@ def test_likes_are_counted_before_they_are_shuffled(plan):
 @pytest.mark.parametrize("name", ["conform_records", "check_not_null", "check_primary_key"])
 def test_json_is_parsed_once(plan, name):
     assert plan(name).count("from_json") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["reply_question", "user_authored_questions", "user_liked_questions", "question_by_id"]
+)
+def test_texts_that_are_small_only_on_disk_are_not_broadcast(spark, odd, tmp_path, name):
+    copies = [(question, "same", "long " * 2000, 1) for question in range(1000)]
+    users = [(user, "", "") for user in range(50_000)]
+    folder = write_tables(tmp_path, **{**odd, "questions": copies, "users": users})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        result = JOBS[name](spark, folder)
+        assert not any("body" in columns for columns in broadcast_columns(result))
+        assert_same(result, run_sql(sql_of(name), folder))
+
+
+def broadcast_columns(result):
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return re.findall(r"BroadcastExchange\nInput (.*)", text.getvalue())
