@@ -24,7 +24,7 @@ class Forum:
     """Queries over the five forum tables. Every result is a DataFrame, so calls compose.
 
     Lookups take plain values and give no row for a miss. The other methods take a DataFrame of
-    records and answer for all of them at once. Repeated follows and likes count each time.
+    records and answer for all of them at once. Liking or following twice counts twice.
     """
 
     tables: Tables

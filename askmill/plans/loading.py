@@ -62,7 +62,7 @@ def _row_counts(tables: Tables, names: Iterable[str], label: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
-    """Fail on a missing table or column before any view is replaced."""
+    """Verify all tables first, so that a bad one leaves every view as it was."""
     tables = open_tables(spark, data_dir)
     side_by_side(spark, tables.verify, names)
     for name in names:

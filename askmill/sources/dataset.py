@@ -41,7 +41,9 @@ class Dataset:
             raise SchemaError(f"{self.location(name)} lacks the columns {', '.join(missing)}")
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that takes up files as they appear."""
+        """The table as a stream that takes up files as they appear. Its folder may start empty."""
+        if self[name].inputFiles():
+            self.verify(name)
         reader = self.spark.readStream.schema(TABLES[name].ddl)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

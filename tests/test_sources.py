@@ -57,6 +57,15 @@ def test_a_missing_column_is_not_read_as_nulls(spark, tmp_path, job):
         job(spark, str(tmp_path))
 
 
+def test_a_stream_needs_its_table_and_all_its_columns(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path))
+    with pytest.raises(AnalysisException, match="user_saves"):
+        dataset.stream("user_saves")
+    pq.write_table(pa.table({"seq": [1], "id": [1]}), tmp_path / "user_saves.parquet")
+    with pytest.raises(SchemaError, match="lacks the columns fname, lname"):
+        dataset.stream("user_saves")
+
+
 def test_a_sqlite_file_is_read_whole_in_ranges(spark, odd, tmp_path):
     path = tmp_path / "a forum?.db"
     with closing(sqlite3.connect(path)) as database, database:
