@@ -39,16 +39,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a file that readers see whole or not at all. It must not exist yet."""
-    system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/.{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file that must not exist yet, and return its full URI."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    return system.makeQualified(location).toUri().toString()
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a file that readers see whole or not at all. It must not exist yet."""
+    system, target = _locate(spark, f"{folder}/{name}")
+    draft = f"{folder}/.{uuid4().hex}.draft"
+    write_bytes(spark, draft, text.encode())
+    if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 

@@ -6,7 +6,7 @@ A written table cuts the lineage, outlives any executor and gives the optimizer
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -61,14 +61,32 @@ def _lasting_folder(spark: SparkSession) -> files.TemporaryFolder:
     return _lasting_folders[shared]
 
 
+def store_file(spark: SparkSession, content: bytes, suffix: str) -> str:
+    """The URI of a new file that all executors can read until the application ends."""
+    return files.write_bytes(spark, f"{_lasting_folder(spark).path}/{uuid4().hex}{suffix}", content)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, valid until the application ends.
 
     The scan belongs to ``spark``, by default the session of ``rows``.
     """
     spark = spark or rows.sparkSession
-    folder = _passing_folder.get() or _lasting_folder(spark)
-    path = f"{folder.path}/{uuid4().hex}"
+    return _store(rows, spark, _new_path(spark))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and remove all that it materialized on the way."""
+    path = _new_path(spark)
+    with short_lived(spark):
+        return _store(step(), spark, path)
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{(_passing_folder.get() or _lasting_folder(spark)).path}/{uuid4().hex}"
+
+
+def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
