@@ -6,6 +6,7 @@ not so when one side is an aggregate. ``lookup`` does not depend on it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -58,8 +59,9 @@ class Salting:
         share = counts.agg(F.sum("count") / partitions).scalar()
         pieces = F.ceil(F.col("count") * PIECES_PER_PARTITION / share).alias("_pieces")
         is_hot = F.col("count") > F.greatest(share / 2, F.lit(MIN_HOT_ROWS))
-        hot = counts.where(is_hot).select("_slot", pieces).toArrow()
-        return cls(keys, slot, spark.createDataFrame(hot) if hot.num_rows else None)
+        hot = [row.asDict() for row in counts.where(is_hot).select("_slot", pieces).collect()]
+        listed = F.from_json(F.lit(json.dumps(hot)), "array<struct<_slot: long, _pieces: long>>")
+        return cls(keys, slot, spark.range(0, 1, 1, 1).select(F.inline(listed)) if hot else None)
 
     @property
     def join_keys(self) -> list[str]:
