@@ -1,0 +1,64 @@
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from askmill.llm.arrays import HashIndex, Ragged
+from askmill.llm.batches import pieces
+from askmill.llm.blocking import Similarity
+from askmill.llm.fitting import Calibration, minimize, softmax
+from askmill.llm.words import Words
+from tests.llm.corpus import shingle_set, texts_of
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("aAbÉé \t\n\x0b\x1c\xa0\0", max_size=20), max_size=5), st.integers(1, 5))
+def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
+    hashed = [set(row) for row in Similarity(width).shingles(texts_of(*texts)).distinct()]
+    real = [shingle_set(text, width) for text in texts]
+    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in real for b in real]
+
+
+def test_plain_words_ignore_case_and_punctuation():
+    marked, bare = Words.plain(texts_of("“Straße,” he - SAID!", "strasse he said")).hashes
+    assert marked.tolist() == bare.tolist()
+
+
+def test_rows_may_be_empty_anywhere():
+    rows = Ragged(np.array([3, 1, 3, 3]), np.array([0, 0, 3, 3, 4, 4]))
+    assert rows.sums().tolist() == [0, 7, 0, 3, 0]
+    assert [row.tolist() for row in rows.distinct()] == [[], [1, 3], [], [3], []]
+    assert [row.tolist() for row in rows.take(np.array([3, 0, 1]))] == [[3], [], [3, 1, 3]]
+
+
+def test_an_index_finds_every_key_with_a_hash():
+    index = HashIndex(np.array([7, 2**63, 7], np.uint64))
+    positions, keys = index.find(np.array([8, 7, 2**63], np.uint64))
+    assert list(zip(positions, keys)) == [(1, 0), (1, 2), (2, 1)]
+
+
+def test_pieces_keep_every_text_whole():
+    texts = ["a" * 700_000, "", "b" * 3_000_000, "c"]
+    parts = [piece.to_pylist() for piece in pieces(texts_of(*texts))]
+    assert len(parts) > 1 and sum(parts, []) == texts
+
+
+def test_the_minimizer_solves_least_squares():
+    random = np.random.default_rng(0)
+    matrix, target = random.normal(size=(30, 5)) * [1, 10, 100, 1, 0.1], random.normal(size=30)
+
+    def objective(point):
+        residual = matrix @ point - target
+        return residual @ residual / 2, residual @ matrix
+
+    best = objective(np.linalg.lstsq(matrix, target)[0])[0]
+    assert objective(minimize(objective, np.zeros(5)))[0] < best + 1e-3
+
+
+def test_calibration_undoes_overconfidence():
+    random = np.random.default_rng(0)
+    logits = random.normal(size=(5000, 3))
+    classes = (logits + random.gumbel(size=logits.shape)).argmax(axis=1)
+    sizes = np.full(len(logits), 1000)
+    calibration = Calibration.fit(8 * logits + [3, 0, 0], sizes, classes, np.ones(len(logits)))
+    calibrated = calibration.probabilities(8 * logits + [3, 0, 0], sizes)
+    assert np.abs(calibrated - softmax(logits)).max() < 0.05
