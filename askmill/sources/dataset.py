@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.schema import TABLES
+from askmill.sources import files
 
 
 class Tables(Protocol):
@@ -26,24 +27,28 @@ class Dataset:
 
     spark: SparkSession
     path: str
+    _verified: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def location(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].ddl).parquet(self.location(name))
+        """The table. Raises if it or a column is missing, which a scan would fill with nulls."""
+        rows = self.spark.read.schema(TABLES[name].ddl).parquet(self.location(name))
+        if name not in self._verified and (found := files.parquet_columns(rows)) is not None:
+            missing = ", ".join(column for column in TABLES[name].columns if column not in found)
+            if missing:
+                raise SchemaError(f"{self.location(name)} lacks the columns {missing}")
+            self._verified.add(name)
+        return rows
 
     def verify(self, name: str) -> None:
-        """Raise if the table or a column is missing. A scan would fill that column with nulls."""
-        found = self.spark.read.parquet(self.location(name)).columns
-        missing = [column for column in TABLES[name].columns if column not in found]
-        if missing:
-            raise SchemaError(f"{self.location(name)} lacks the columns {', '.join(missing)}")
+        """Raise now what the first use of the table would."""
+        self[name]
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that takes up files as they appear. Its folder may start empty."""
-        if self[name].inputFiles():
-            self.verify(name)
+        self.verify(name)
         reader = self.spark.readStream.schema(TABLES[name].ddl)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

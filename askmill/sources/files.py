@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +31,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def parquet_columns(scan: DataFrame) -> set[str] | None:
+    """The columns that the first file of a scan really has, from its footer; None without files."""
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(paths):
+        return None
+    jvm = spark._jvm
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(paths[0]))
+    opener = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(opener.open(spark._jsc.hadoopConfiguration(), location)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return {schema.getFieldName(number) for number in range(schema.getFieldCount())}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

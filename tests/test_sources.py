@@ -1,7 +1,5 @@
 """Reading declared tables, committing output tables and finding the shared folder."""
 
-import sqlite3
-from contextlib import closing
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,20 +9,13 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from askmill import Dataset, SqliteFile, Warehouse
+from askmill import Dataset, Warehouse
+from askmill.jobs import JOBS
 from askmill.plans import loading, saves
-from askmill.schema import FORUM_TABLES, SCHOOL_TABLES
+from askmill.schema import FORUM_TABLES, SCHOOL_TABLES, TABLES
 from askmill.sources import files, scratch
 from askmill.sources.dataset import SchemaError
-from tests.support import (
-    add_file,
-    arrow_table,
-    frame,
-    in_order,
-    largest_task_share,
-    rows_of,
-    write_tables,
-)
+from tests.support import add_file, arrow_table, frame, in_order, rows_of, write_tables
 
 
 @pytest.fixture
@@ -66,17 +57,14 @@ def test_a_stream_needs_its_table_and_all_its_columns(spark, tmp_path):
         dataset.stream("user_saves")
 
 
-def test_a_sqlite_file_is_read_whole_in_ranges(spark, odd, tmp_path):
-    path = tmp_path / "a forum?.db"
-    with closing(sqlite3.connect(path)) as database, database:
-        for name, table in FORUM_TABLES.items():
-            columns = ", ".join(["id INTEGER PRIMARY KEY", *table.values])
-            database.execute(f"CREATE TABLE {name} ({columns})")
-        database.executemany("INSERT INTO replies VALUES (?, ?, ?, ?, ?)", odd["replies"])
-    tables = SqliteFile(spark, str(path), rows_per_task=100)
-    assert rows_of(tables["replies"]) == in_order(odd["replies"])
-    assert largest_task_share(tables["replies"]) == 100 / len(odd["replies"])
-    assert tables["users"].isEmpty()
+@pytest.mark.parametrize("name", ["check_foreign_keys", "question_num_likes", "like_by_id"])
+def test_jobs_that_only_read_fail_on_a_missing_column_too(spark, tmp_path, name):
+    for table in set(TABLES) - {"question_likes"}:
+        add_file(tmp_path / "a 100% odd name", table, [])
+    likes = pa.table({"id": [1], "question": [1], "user_id": [1]})
+    pq.write_table(likes, tmp_path / "a 100% odd name" / "question_likes.parquet")
+    with pytest.raises(SchemaError, match="lacks the columns question_id"):
+        JOBS[name](spark, str(tmp_path / "a 100% odd name"))
 
 
 def test_the_table_jobs_start_and_empty_an_output(spark, odd, odd_folder, tmp_path):
@@ -180,6 +168,18 @@ def test_short_lived_results_are_removed_and_no_others(spark):
     assert not files.exists(spark, passing) and lasting.count() == 3
 
 
+def test_a_step_leaves_only_its_result(spark):
+    on_the_way = []
+
+    def step():
+        stored = scratch.materialize(spark.range(3).coalesce(1))
+        on_the_way.extend(stored.inputFiles())
+        return stored.where("id > 0")
+
+    assert rows_of(scratch.materialize_step(spark, step)) == [(1,), (2,)]
+    assert not files.exists(spark, on_the_way[0])
+
+
 def session_without_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={})
