@@ -29,6 +29,8 @@ PIECES_PER_PARTITION = 8
 # A key with fewer rows than this is not worth splitting.
 MIN_HOT_ROWS = 1000
 
+FILTER_WORDS = 1 << 20
+
 
 def hash_slot(keys: Sequence[Column | str], slots: int) -> Column:
     """Which of ``slots`` counters the key belongs to. Null keys have a slot too."""
@@ -160,6 +162,25 @@ def repeated_lookup(
         placed.unpersist()
 
 
+def likely_in(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted``, and a few others, without shuffling any of them.
+
+    This is a Bloom filter of at most ``FILTER_WORDS`` pairs of integers, so it is always safe to
+    broadcast. It lets one stranger in twenty pass at ten million keys, and more beyond that. The
+    key must have the same types on both sides.
+    """
+    digest = F.xxhash64(*_names(on))
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(digest, at).cast("int"))
+        for at in (40, 46, 52)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
+
+
 def ids_as(table: DataFrame, name: str) -> DataFrame:
     """The ids of ``table`` under the name of a column that points at them."""
     return table.select(F.col("id").alias(name))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from askmill.operators.joins import Salting, lookup, repeated_lookup
+from askmill.operators.joins import Salting, likely_in, lookup, repeated_lookup
 from tests.support import largest_task_share, plan_of, rows_of, settings
 
 KINDS = ["inner", "left", "left_semi", "left_anti"]
@@ -80,3 +80,10 @@ def test_a_repeated_join_equals_a_plain_one(rows, table, as_if_large):
 def test_a_repeated_join_with_a_tiny_table_still_runs_in_parallel(rows, table):
     with repeated_lookup(rows, "key", spread_by="id") as join_with:
         assert largest_task_share(join_with(table.orderBy("key").limit(9))) < 1
+
+
+def test_a_filter_of_fixed_size_loses_no_match_and_passes_few_strangers(spark, monkeypatch):
+    monkeypatch.setattr("askmill.operators.joins.FILTER_WORDS", 100)
+    wanted = spark.range(-5000, 5000, 20)
+    passed = set(rows_of(likely_in(spark.range(-5000, 5000), wanted, "id")))
+    assert set(rows_of(wanted)) <= passed and len(passed) < 800
