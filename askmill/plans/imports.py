@@ -34,7 +34,7 @@ def forum_import(spark: SparkSession, data_dir: str, output_dir: str | None = No
     rows = warehouse["import_rows"]
     decided = imports.replay(rows, FORUM_TABLES)
     shown = [_user_or_follower(), "question_id", "reply_id"]
-    warehouse.commit(replace=_changes("forum_import", rows, decided, FORUM_TABLES, shown))
+    warehouse.restart(_changes("forum_import", rows, decided, FORUM_TABLES, shown))
     return warehouse["forum_import_outcomes"]
 
 

@@ -86,18 +86,16 @@ def check_import_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a consistent copy of the seven tables, as a cascading delete of orphans would leave.
 
-    Returns the ids that went; a row is ``direct`` if it was an orphan to begin with. The rows
-    themselves are kept in the tables ``quarantine/NAME``.
+    A table that the output has already is pruned as it stands there. Returns the ids that this run
+    removed; a row is ``direct`` if it was an orphan to begin with. The rows themselves are added
+    to the tables ``quarantine/NAME``.
     """
-    tables = open_tables(spark, data_dir)
     warehouse = open_output(spark, data_dir, output_dir, reads=STORED_TABLES)
-    removed = cascade_of_orphans(tables)
-    copies = {name: tables[name] for name in STORED_TABLES}
-    for name, ids in removed.items():
-        copies[name] = tables[name].join(ids, "id", "left_anti")
-        copies[f"quarantine/{name}"] = tables[name].join(ids, "id")
-    warehouse.commit(replace=copies)
+    removed = cascade_of_orphans(warehouse)
+    copied = {name: warehouse[name] for name in STORED_TABLES if name not in warehouse}
+    pruned = {name: warehouse[name].join(ids, "id", "left_anti") for name, ids in removed.items()}
+    gone = {f"quarantine/{name}": warehouse[name].join(ids, "id") for name, ids in removed.items()}
+    warehouse.commit(replace=copied | pruned, append=gone)
     return union_all(
-        warehouse[f"quarantine/{name}"].select(F.lit(name).alias("table_name"), "id", "direct")
-        for name in removed
+        ids.select(F.lit(name).alias("table_name"), "id", "direct") for name, ids in removed.items()
     )

@@ -138,6 +138,25 @@ INPUT_TABLES = {
 
 TABLES = STORED_TABLES | INPUT_TABLES
 
+# What jobs remember about the stored tables, which becomes false when one of those starts anew.
+# Each ledger is about one table or, for None, about the one that each row's ``target`` names.
+LEDGERS = {
+    **{
+        f"{job}_{part}": "replies" if job == "insert_replies" else None
+        for job in "forum_import bulk_insert insert_with_lookup insert_links insert_replies".split()
+        for part in ("outcomes", "rejected")
+    },
+    "ingest_outcomes": None,
+    "quarantine/raw_records": None,
+    "school_create_outcomes": None,
+    "streamed_create_outcomes": None,
+    "user_save_outcomes": "users",
+    "user_versions": "users",
+    "seen/user_save": "users",
+    "like_counts": "question_likes",
+    "merged_likes": "question_likes",
+}
+
 
 def foreign_keys_of(table: str) -> list[ForeignKey]:
     """The keys through which ``table`` points at other rows."""

@@ -9,7 +9,7 @@ a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from askmill.operators.constraints import failing_on_nulls
 from askmill.operators.frames import empty_frame, latest_per_key, overlay, union_all
 from askmill.operators.joins import lookup
-from askmill.schema import STORED_TABLES
+from askmill.schema import LEDGERS, STORED_TABLES
 from askmill.session import side_by_side
 from askmill.sources import files
 from askmill.sources.dataset import Dataset
@@ -45,6 +45,10 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
 
+    def __iter__(self) -> Iterator[str]:
+        """The names of the committed tables."""
+        return iter(sorted(self._state["tables"]))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             return self._base[name]
@@ -92,8 +96,15 @@ class Warehouse:
 
     def reset_tables(self, names: Iterable[str]) -> None:
         """Make these tables exist and be empty, whatever they held."""
+        self.restart({name: empty_frame(self.spark, STORED_TABLES[name].ddl) for name in names})
+
+    def restart(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace tables and, in the same commit, forget which calls had been applied to them."""
+        unaffected = F.col("target").isNull() | ~F.col("target").isin(list(tables))
+        mixed = [name for name, about in LEDGERS.items() if about is None and name in self]
         self.commit(
-            replace={name: empty_frame(self.spark, STORED_TABLES[name].ddl) for name in names}
+            replace={name: self[name].where(unaffected) for name in mixed} | dict(tables),
+            drop=[name for name, about in LEDGERS.items() if about in tables],
         )
 
     def commit(
@@ -103,6 +114,7 @@ class Warehouse:
         append: Mapping[str, DataFrame] | None = None,
         upsert: Mapping[str, DataFrame] | None = None,
         export: Mapping[str, DataFrame] | None = None,
+        drop: Collection[str] = (),
         keys: Mapping[str, list[str]] | None = None,
         batch: tuple[str, int] | None = None,
     ) -> None:
@@ -121,9 +133,10 @@ class Warehouse:
         kinds = {"replace": replace, "append": append, "upsert": upsert, "export": export}
         changes = [(*table, kind) for kind in kinds for table in (kinds[kind] or {}).items()]
         written = side_by_side(self.spark, write, changes)
+        kept = {name: table for name, table in self._state["tables"].items() if name not in drop}
         state = {
             "number": self._state["number"] + 1,
-            "tables": self._state["tables"] | dict(written),
+            "tables": kept | dict(written),
             "batches": self._state["batches"] | dict([batch] if batch else []),
         }
         text = json.dumps(state, indent=1)
@@ -132,9 +145,10 @@ class Warehouse:
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain folder in key order, where lookups can skip most of it."""
-        key = self._state["tables"][name]["key"]
+        table = self._state["tables"][name]
+        key, kind = table["key"], "export" if table["format"] == "json" else "replace"
         ordered = self[name].repartitionByRange(*key).sortWithinPartitions(*key)
-        self.commit(replace={name: ordered}, keys={name: key})
+        self.commit(**{kind: {name: ordered}}, keys={name: key})
 
     def _change(self, name: str, rows: DataFrame, kind: str, key: list[str]) -> dict:
         """Write one table's share of a commit and return its entry in the commit file.
@@ -204,9 +218,9 @@ def open_output(
 ) -> Warehouse:
     """Where a job writes, on top of the tables in ``data_dir``.
 
-    The tables that the job ``reads`` are verified first, so that a missing column is never
-    written on as nulls.
+    The tables that the job ``reads`` are verified first, so that it fails before it writes any.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir), open_tables(spark, data_dir))
-    side_by_side(spark, warehouse.verify, reads)
+    for name in reads:
+        warehouse.verify(name)
     return warehouse

@@ -183,6 +183,36 @@ def test_pruning_splits_each_table_and_leaves_no_orphan(spark, odd, odd_folder,
     assert integrity.check_foreign_keys(spark, str(tmp_path)).isEmpty()
 
 
+def test_pruning_keeps_what_earlier_jobs_wrote(spark, odd, odd_folder, tmp_path):
+    output = str(tmp_path)
+    users = rows_of(saves.user_save(spark, odd_folder, output).drop("last_seq"))
+    removed = integrity.prune_orphans(spark, odd_folder, output).where("table_name = 'replies'")
+    assert integrity.prune_orphans(spark, odd_folder, output).isEmpty()
+    assert len(users) > len(odd["users"]) and rows_of(Warehouse(spark, output)["users"]) == users
+    assert Warehouse(spark, output)["quarantine/replies"].count() == removed.count() > 0
+
+
+@pytest.mark.parametrize("restart", ["reset_tables", "forum_import"])
+def test_inserts_are_made_again_after_the_forum_starts_anew(spark, odd_folder, tmp_path, restart):
+    def stored(name):
+        return rows_of(Warehouse(spark, str(tmp_path))[name].select("id"))
+
+    imports.bulk_insert(spark, odd_folder, str(tmp_path))
+    JOBS[restart](spark, odd_folder, str(tmp_path))
+    users, departments = stored("users"), stored("departments")
+    outcomes = imports.bulk_insert(spark, odd_folder, str(tmp_path))
+    reported = rows_of(outcomes.where("target = 'users' AND status = 'inserted'").select("id"))
+    assert reported and stored("users") == users + reported
+    assert stored("departments") == departments
+
+
+def test_saves_are_applied_again_after_a_reset(spark, odd_folder, tmp_path):
+    saves.user_save(spark, odd_folder, str(tmp_path))
+    JOBS["reset_tables"](spark, odd_folder, str(tmp_path))
+    new_users = saves.user_save_insert(spark, odd_folder).count()
+    assert saves.user_save(spark, odd_folder, str(tmp_path)).count() == new_users > 0
+
+
 def test_pages_are_json_documents_that_hold_each_reply_once(spark, odd, odd_folder, tmp_path):
     reports.question_pages(spark, odd_folder, str(tmp_path), page_size=7)
     [folder] = Warehouse(spark, str(tmp_path)).folders("question_pages")
