@@ -4,7 +4,8 @@ Counting shared users pairs up the items of each user, which is quadratic for a
 So only *light* users are counted that way, at a bounded cost per row. The items of a *heavy* user
 are put on shelves, most promising first, and an item reads along a shelf only while an upper bound
 says that what follows could still enter its list. The bound is the positional filter of top-k set
-similarity joins (Xiao, Wang, Lin and Shang, 2009). No user and no item is left out.
+similarity joins (Xiao, Wang, Lin and Shang, 2009). The pairs that remain are scored once each, 64
+heavy users at a time, on bitmaps. No user and no item is left out.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from askmill.operators.counts import count_by
 from askmill.operators.joins import lookup
-from askmill.operators.numbering import with_position
+from askmill.operators.numbering import with_index, with_position
 from askmill.operators.ranking import top_per_group
 from askmill.session import shuffle_partitions
 from askmill.sources.scratch import materialize, materialize_with
@@ -98,16 +99,16 @@ def _light_pairs(light: DataFrame, n: int) -> DataFrame:
 def _with_heavy_users(light_pairs: DataFrame, heavy: DataFrame, n: int) -> DataFrame:
     """Correct the lists for heavy users: first the pairs that are known, then all the others."""
     heavy = materialize(with_position(heavy, ["item"], [F.desc("degree"), "user"], "rank"))
-    best = materialize(_best(light_pairs, n))
+    best, bitmaps = materialize(_best(light_pairs, n)), _bitmaps(heavy)
 
     possible = F.least("heavy", "other_heavy")
     at_best = _similarity(F.col("shared") + possible)
     open_pairs = _with_cutoff(light_pairs.where(possible > 0), best, n, spread_by="other")
-    best = _improve(best, open_pairs.where(at_best >= F.col("cutoff")), heavy, n)
-    return _search_shelves(best, heavy, n)
+    best = _improve(best, open_pairs.where(at_best >= F.col("cutoff")), bitmaps, n)
+    return _search_shelves(best, heavy, bitmaps, n)
 
 
-def _search_shelves(best: DataFrame, heavy: DataFrame, n: int) -> DataFrame:
+def _search_shelves(best: DataFrame, heavy: DataFrame, bitmaps: DataFrame, n: int) -> DataFrame:
     """Add the pairs that share heavy users only.
 
     An item's heavy users are ranked, most active first. If a user is the last one that two items
@@ -117,7 +118,8 @@ def _search_shelves(best: DataFrame, heavy: DataFrame, n: int) -> DataFrame:
     rounded_up = F.greatest("rank", F.pow(2, F.ceil(F.log2("rank"))).cast("bigint"))
     reach = F.when(F.col("rank") <= 4, F.col("rank")).otherwise(rounded_up)
     shelf = ["user", "reach"]
-    slots = with_position(heavy.withColumn("reach", reach), shelf, ["size", "item"], "slot")
+    shelved = lookup(heavy, _smallest_of_their_kind(bitmaps, n), "item", spread_by="user")
+    slots = with_position(shelved.withColumn("reach", reach), shelf, ["size", "item"], "slot")
     shelves = materialize(_as_other(slots, *shelf, "slot"))
 
     def read(probes: DataFrame, slot: Column) -> DataFrame:
@@ -140,8 +142,10 @@ def _search_shelves(best: DataFrame, heavy: DataFrame, n: int) -> DataFrame:
         if not measured["remaining"]:
             return best
         block = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(start + width - 1)))
-        pairs = read(probes, block).where(F.col("item") != F.col("other")).select(*_PAIR).distinct()
-        best = _improve(best, pairs.withColumn("shared", F.lit(0)), heavy, n)
+        # A fixed partition count, as a block holds far more pairs than there are probes.
+        spread = probes.repartition(shuffle_partitions(best.sparkSession), "item")
+        pairs = read(spread, block).where(F.col("item") != F.col("other")).select(*_PAIR)
+        best = _improve(best, pairs.withColumn("shared", F.lit(0)), bitmaps, n)
         start, width = start + width, 4 * width
 
 
@@ -153,20 +157,36 @@ def _with_cutoff(rows: DataFrame, best: DataFrame, n: int, spread_by: str) -> Da
     return lookup(rows, cutoffs, "item", "left", spread_by=spread_by).fillna({"cutoff": 0.0})
 
 
-def _improve(best: DataFrame, pairs: DataFrame, heavy: DataFrame, n: int) -> DataFrame:
-    """Add each pair's common heavy users to its ``shared``, and merge it into the lists."""
-    has_fewer = F.col("heavy") <= F.col("other_heavy")
-    tests = materialize(pairs.select(*_PAIR, "shared")).withColumns(
-        {
-            "fewer": F.when(has_fewer, F.col("item")).otherwise(F.col("other")),
-            "more": F.when(has_fewer, F.col("other")).otherwise(F.col("item")),
-            "rank": F.explode(F.sequence(F.lit(1), F.least("heavy", "other_heavy"))),
-        }
-    )
-    users = heavy.select(F.col("item").alias("fewer"), "rank", "user")
-    tests = lookup(tests, users, ["fewer", "rank"], spread_by="more", exploded=True)
-    members = heavy.select(F.col("item").alias("more"), "user")
-    common = lookup(tests, members, ["more", "user"], "left_semi", spread_by="fewer", exploded=True)
-    counted = common.groupBy(*_PAIR).agg((F.max("shared") + F.count("*")).alias("shared"))
-    merged = best.select(*_PAIR, "shared").unionByName(counted)
+def _bitmaps(heavy: DataFrame) -> DataFrame:
+    """Each item's heavy users as ``bits``: a row for each ``word`` of 64 users that has any."""
+    users = with_index(heavy.select("user", "degree").distinct(), [F.desc("degree"), "user"], "at")
+    place = F.col("at") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    placed = lookup(heavy, users.drop("degree"), "user", spread_by="item")
+    words = placed.groupBy("item", "size", F.shiftright(place, 6).alias("word"))
+    return materialize(words.agg(F.bit_or(bit).alias("bits")))
+
+
+def _smallest_of_their_kind(bitmaps: DataFrame, n: int) -> DataFrame:
+    """Of the items with the same heavy users, only the ``n + 1`` smallest can win through them."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")) for seed in (1, 2)]
+    kinds = bitmaps.groupBy("item", "size").agg(F.struct(*digests).alias("kind"))
+    return top_per_group(kinds, ["kind"], ["size", "item"], n + 1).select("item")
+
+
+def _improve(best: DataFrame, pairs: DataFrame, bitmaps: DataFrame, n: int) -> DataFrame:
+    """Add each pair's common heavy users to its ``shared``, and merge it into both items' lists."""
+    straight = F.struct(*_PAIR)
+    mirrored = F.struct(*[F.col(old).alias(new) for old, new in zip((*_OTHER, *_ITEM), _PAIR)])
+    has_fewer = F.array("heavy", "item") < F.array("other_heavy", "other")
+    turned = pairs.select(F.when(has_fewer, straight).otherwise(mirrored).alias("pair"), "shared")
+    once = materialize(turned.select("pair.*", "shared").distinct())
+
+    own = lookup(once, bitmaps.drop("size"), "item", spread_by="other", exploded=True)
+    theirs = bitmaps.select("item", "word", "bits").toDF("other", "word", "other_bits")
+    both = lookup(own, theirs, ["other", "word"], spread_by="item", exploded=True)
+    common = F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))))
+    counted = both.groupBy(*_PAIR).agg((F.max("shared") + common).alias("shared"))
+    offers = counted.where("shared > 0").select(F.inline(F.array(straight, mirrored)), "shared")
+    merged = best.unionByName(_best(offers, n))
     return materialize(_best(merged.groupBy(*_PAIR).agg(F.max("shared").alias("shared")), n))

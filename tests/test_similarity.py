@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 
@@ -53,3 +54,14 @@ def test_users_who_like_nearly_everything_cause_no_quadratic_work(spark, monkeyp
     found = similarity.most_similar(frame(spark, members, "item", "user"), 5)
     assert rows_of(found) == in_order(all_pairs(members, 5))
     assert 0 < sum(scored) < 30 * size
+
+
+@pytest.mark.parametrize(("heavy_users", "words"), [(40, 1), (130, 3)])
+def test_many_heavy_users_are_compared_a_word_at_a_time(spark, heavy_users, words):
+    dice, items = random.Random(6), range(150)
+    members = [(item, user) for item in items for user in range(heavy_users) if dice.random() < 0.3]
+    with mock.patch.object(similarity, "_improve", wraps=similarity._improve) as improve:
+        found = similarity.most_similar(frame(spark, members, "item", "user"), 5, 20)
+    assert rows_of(found) == in_order(all_pairs(members, 5))
+    _, _, bitmaps, _ = improve.call_args.args
+    assert bitmaps.count() <= words * len(items)
