@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from askmill.functions.numbers import or_zero
 from askmill.sources.scratch import materialize
@@ -24,13 +25,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def hides_bulky_text(rows: DataFrame) -> bool:
     """Whether ``rows`` only seem to fit a broadcast, as copies of a long text do in Parquet."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    if not texts or not fits_broadcast(rows):
+    sizes = [_text_bytes(rows[field.name], field.dataType) for field in rows.schema]
+    sizes = [size for size in sizes if size is not None]
+    if not sizes or not fits_broadcast(rows):
         return False
-    [lengths] = rows.agg(*[or_zero(F.sum(F.octet_length(name))) for name in texts]).collect()
+    [lengths] = rows.agg(*[or_zero(F.sum(size)) for size in sizes]).collect()
     return sum(lengths) > TEXT_ALLOWANCE * _threshold(rows)
 
 
+def _text_bytes(value: Column, kind: DataType) -> Column | None:
+    """The length of a text, or of a struct, list or map with texts in it. None for other types."""
+    return F.octet_length(value.cast("string")) if "string" in kind.simpleString() else None
+
+
 def with_true_size(rows: DataFrame) -> DataFrame:
     """Store filtered ``rows`` if they seem too large to broadcast, which corrects the estimate."""
     return rows if fits_broadcast(rows) else materialize(rows)

@@ -167,7 +167,7 @@ def with_replaced_values(tables: Tables, decided: DataFrame, target: str) -> Dat
     values = F.struct(*STORED_TABLES[target].values)
     writes = with_previous(applied(decided), ["id"], "seq", values, "_previous")
     stored = tables[target].select("id", values.alias("_stored"))
-    traced = lookup(writes, stored, "id", "left", spread_by="seq")
+    traced = lookup(writes, stored, "id", "left", spread_by="seq", whole_texts=True)
     return union_all(
         [
             traced.select(*decided.columns, F.coalesce("_previous", "_stored").alias("old")),

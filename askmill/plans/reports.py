@@ -30,7 +30,9 @@ def question_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum.open(spark, data_dir)
     questions = forum.questions.select(F.col("id").alias("question_id"), "title", "user_id")
     authors = forum.users.toDF("user_id", "author_fname", "author_lname")
-    signed = lookup(questions, authors, "user_id", "left", spread_by="question_id").drop("user_id")
+    signed = lookup(
+        questions, authors, "user_id", "left", spread_by="question_id", whole_texts=True
+    ).drop("user_id")
     discussion = forum.replies.groupBy("question_id").agg(
         F.count("*").alias("num_replies"),
         F.count_distinct("user_id").alias("num_repliers"),
@@ -134,7 +136,7 @@ def question_pages(
     authors = forum.users.withColumnRenamed("id", "user_id")
     entry = F.struct("id", "reply_id", "fname", "lname", "body")
     contents = (
-        lookup(slots, authors, "user_id", "left", spread_by="id")
+        lookup(slots, authors, "user_id", "left", spread_by="id", whole_texts=True)
         .join(forum.replies.select("id", "body").hint("merge"), "id")
         .groupBy("question_id", "page")
         .agg(F.sort_array(F.collect_list(entry)).alias("replies"))
@@ -146,12 +148,13 @@ def question_pages(
         "question_id", F.coalesce(page_of("num_replies"), F.lit(1)).alias("num_pages"), "title"
     )
     later_pages = slots.where(F.col("page") > 1).select("question_id", "page").distinct()
+    continued = headers.where(F.col("num_pages") > 1)
     covers = headers.withColumn("page", F.lit(1).cast("bigint")).unionByName(
-        lookup(later_pages, headers.where(F.col("num_pages") > 1), "question_id", spread_by="page")
+        lookup(later_pages, continued, "question_id", spread_by="page", whole_texts=True)
     )
 
     replies = F.coalesce("replies", F.array()).alias("replies")
-    pages = covers.join(contents, ["question_id", "page"], "left").select(
+    pages = covers.join(contents.hint("merge"), ["question_id", "page"], "left").select(
         "question_id", "page", "num_pages", "title", replies
     )
     warehouse.commit(export={"question_pages": pages})

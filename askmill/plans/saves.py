@@ -70,7 +70,7 @@ def user_save_update(spark: SparkSession, data_dir: str) -> DataFrame:
     before = tables["users"].toDF("id", "old_fname", "old_lname")
     after = writes.saved_rows(_dry_run(tables), "users")
     changed = (F.col("fname") != F.col("old_fname")) | (F.col("lname") != F.col("old_lname"))
-    return before.join(after, "id").where(changed)
+    return before.hint("merge").join(after, "id").where(changed)
 
 
 def department_create(
