@@ -16,6 +16,8 @@ from askmill.sources.warehouse import open_output, open_tables
 
 __all__ = ["conform_records", "assign_ids", "ingest_records", "like_counts_merge"]
 
+_REFUSED = "refused"
+
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the feed queryable as one wide typed table, without judging or storing its records.
@@ -42,21 +44,42 @@ def ingest_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     their text. Records that an earlier run into the same output has decided are skipped.
     """
     warehouse = open_output(spark, data_dir, output_dir, reads=["raw_records", *STORED_TABLES])
-    raw = warehouse.pending(warehouse["raw_records"].distinct(), "ingest_outcomes")
-    records = materialize(parse_records(raw))
-    outcomes = materialize(writes.ingest(warehouse, records))
-    decided = records.drop("status", "id").join(outcomes, ["seq", "target"])
-    refused = outcomes.where(F.col("status") != writes.INSERTED).select("seq", "status")
+    raw = warehouse["raw_records"]
+    claims = parse_records(raw).select("seq", "target", "status", "id").distinct()
+    outcomes = writes.ingest(warehouse, warehouse.pending(materialize(claims), "ingest_outcomes"))
+    decided = materialize(_with_contents(outcomes, raw), partition_by="destination")
+
+    def bound_for(destination: str, columns: list[str]) -> DataFrame:
+        return decided.where(F.col("destination") == destination).select(*columns)
+
     warehouse.commit(
         append={
-            **writes.inserted_rows(decided, STORED_TABLES),
-            "quarantine/raw_records": records.select(*raw.columns).join(refused, "seq"),
-            "ingest_outcomes": outcomes,
+            **{name: bound_for(name, table.columns) for name, table in STORED_TABLES.items()},
+            "quarantine/raw_records": bound_for(_REFUSED, [*raw.columns, "status"]),
+            "ingest_outcomes": decided.select(*outcomes.columns),
         }
     )
     return warehouse["ingest_outcomes"]
 
 
+def _with_contents(outcomes: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each outcome with its ``destination``, and its values if inserted or its text if refused.
+
+    This is the only shuffle of the texts: dropping repeats leaves them partitioned for the join.
+    """
+    verdicts = outcomes.select("seq", "status", "id").toDF("seq", "verdict", "new_id")
+    inserted = F.col("verdict") == writes.INSERTED
+    records = parse_records(raw.dropDuplicates(["seq"]).hint("merge").join(verdicts, "seq"))
+    return records.withColumns(
+        {
+            "status": F.col("verdict"),
+            "id": F.col("new_id"),
+            "attributes": F.when(~inserted, F.col("attributes")),
+            "destination": F.when(inserted, F.col("target")).otherwise(_REFUSED),
+        }
+    ).drop("verdict", "new_id")
+
+
 def like_counts_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -66,13 +66,16 @@ def store_file(spark: SparkSession, content: bytes, suffix: str) -> str:
     return files.write_bytes(spark, f"{_lasting_folder(spark).path}/{uuid4().hex}{suffix}", content)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, valid until the application ends.
 
-    The scan belongs to ``spark``, by default the session of ``rows``.
+    The scan belongs to ``spark``, by default the session of ``rows``. A filter on the column
+    ``partition_by`` reads only its own files.
     """
     spark = spark or rows.sparkSession
-    return _store(rows, spark, _new_path(spark))
+    return _store(rows, spark, _new_path(spark), partition_by)
 
 
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
@@ -86,8 +89,8 @@ def _new_path(spark: SparkSession) -> str:
     return f"{(_passing_folder.get() or _lasting_folder(spark)).path}/{uuid4().hex}"
 
 
-def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, spark: SparkSession, path: str, by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
