@@ -13,8 +13,9 @@ from askmill.operators.associations import through, to_many, to_one
 from askmill.operators.counts import count_by, with_counts
 from askmill.operators.finders import find
 from askmill.operators.frames import overlay
-from askmill.operators.joins import ids_as, with_existing
+from askmill.operators.joins import ids_as, lookup, with_existing
 from askmill.operators.ranking import in_order, top
+from askmill.operators.sizes import fits_broadcast, with_true_size
 from askmill.sources.dataset import Tables
 from askmill.sources.warehouse import open_tables
 
@@ -191,10 +192,23 @@ class Forum:
             .withColumn("average_karma", ratio("num_likes", "num_questions"))
         )
 
-    def average_karma(self, users: DataFrame) -> DataFrame:
-        """Likes received per question written: 0.0 without likes, null without questions."""
-        karma = self.author_totals().select("user_id", "average_karma")
-        return ids_as(users, "user_id").join(karma, "user_id", "left")
+    def average_karma(self, users: DataFrame | None = None) -> DataFrame:
+        """Likes received per question written: 0.0 without likes, null without questions.
+
+        Given some ``users``, only the likes of their questions are counted. The default is all.
+        """
+        ids, totals = ids_as(self.users, "user_id"), self.author_totals
+        if users is not None:
+            ids = with_true_size(ids_as(users, "user_id"))
+            totals = self._written_by(ids).author_totals if fits_broadcast(ids) else totals
+        return ids.join(totals().select("user_id", "average_karma"), "user_id", "left")
+
+    def _written_by(self, user_ids: DataFrame) -> Forum:
+        """The questions of a few users and the likes of those."""
+        questions = self.questions.select("id", "user_id")
+        own = with_true_size(lookup(questions, user_ids, "user_id", "left_semi", spread_by="id"))
+        likes = with_existing(self.likes, "question_id", own)
+        return Forum({"questions": own, "question_likes": likes})
 
     def most_liked(self, n: int | None) -> DataFrame:
         """The ``n`` most liked questions in order, ties by lower id. None or -1 gives them all."""

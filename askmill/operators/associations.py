@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.operators.joins import ids_as, lookup
+from askmill.operators.sizes import fits_broadcast, with_true_size
 
 
 def to_one(sources: DataFrame, column: str, targets: DataFrame) -> DataFrame:
@@ -37,6 +38,10 @@ def through(
     links = edges.select(
         F.col("id").alias("_edge"), F.col(near).alias("source_id"), F.col(far).alias("id")
     )
-    wanted = lookup(links, ids_as(sources, "source_id"), "source_id", spread_by="_edge")
+    source_ids = with_true_size(ids_as(sources, "source_id"))
+    wanted = lookup(links, source_ids, "source_id", spread_by="_edge")
+    if fits_broadcast(source_ids):
+        # A few sources usually have few edges, and then the targets need no shuffle.
+        wanted = with_true_size(wanted)
     found = lookup(wanted, targets, "id", spread_by="_edge", skew_of=links, whole_texts=True)
     return found.select("source_id", *targets.columns)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from askmill.functions.numbers import or_zero
 from askmill.functions.text import text_key
 from askmill.operators.associations import through
+from askmill.operators.constraints import stored_ids
 from askmill.operators.counts import count_by
 from askmill.operators.frames import union_all
-from askmill.operators.joins import ids_as, lookup
+from askmill.operators.joins import likely_in, lookup
 from askmill.operators.sizes import with_true_size
 from askmill.schema import FORUM_TABLES, STRING, parent_of
 from askmill.sources.dataset import Tables
-from askmill.sources.scratch import materialize
+from askmill.sources.scratch import materialize_with
 
 
 class Returns(Enum):
@@ -115,7 +116,7 @@ def find(tables: Tables, name: str, *arguments: int | str | None) -> DataFrame:
             return matches.orderBy("id").limit(1)
         case Returns.FAR_ENDS:
             edges = matches.select(F.col("id").alias("_edge"), F.col(finder.far).alias("id"))
-            targets = tables[finder.far_table]
+            edges, targets = with_true_size(edges), tables[finder.far_table]
             return lookup(edges, targets, "id", spread_by="_edge", whole_texts=True).drop("_edge")
         case Returns.COUNT:
             return matches.agg(F.count("*").alias(finder.label))
@@ -148,8 +149,10 @@ def answer(tables: Tables, name: str, log: DataFrame) -> DataFrame:
         case Returns.CHECKED_RECORD:
             records = _fail_on_repeated_id(table.join(asked, "id", "left_semi"), finder.table)
         case Returns.FIRST:
-            firsts = first_matches(table, finder.columns).join(asked, finder.columns, "left_semi")
-            records = table.join(firsts.select("id"), "id", "left_semi")
+            records = first_matches(table, finder.columns).drop("num_matches")
+            if set(table.columns) - set(records.columns):
+                firsts = records.join(asked, finder.columns, "left_semi")
+                records = table.join(firsts.select("id"), "id", "left_semi")
         case Returns.RECORD:
             records = table
     found = lookup(calls, records, finder.columns, spread_by="call_id", whole_texts=True)
@@ -159,16 +162,23 @@ def answer(tables: Tables, name: str, log: DataFrame) -> DataFrame:
 def count_results(tables: Tables, log: DataFrame) -> DataFrame:
     """How many records each call of a mixed log finds: ``call_id``, ``finder``, ``num_results``.
 
-    Every finder is reduced to a count per argument, and the calls meet all counts in one join. So
-    no call is ever paired with its records. ``num_results`` is null for an unknown finder.
+    Each table that the log asks about is scanned once for all its finders, and the rows that were
+    asked for are counted per request. The calls then meet all counts in one join, so no call is
+    ever paired with its records. ``num_results`` is null for an unknown finder.
     """
     requests = {name: _request(name, list(finder.arguments)) for name, finder in FINDERS.items()}
     request = {
         part: F.coalesce(*[F.when(log.finder == name, requests[name][part]) for name in FINDERS])
         for part in _REQUEST
     }
-    calls = materialize(log.withColumns(request).select("call_id", "finder", *_REQUEST).distinct())
-    counts = union_all(_result_counts(tables, name) for name in FINDERS)
+    calls, used = materialize_with(
+        log.withColumns(request).select("call_id", "finder", *_REQUEST).distinct(),
+        kinds=F.collect_set("kind"),
+    )
+    names = [name for kind, name in enumerate(FINDERS) if kind in used["kinds"]]
+    if not names:
+        return calls.select("call_id", "finder", F.lit(None).cast("bigint").alias("num_results"))
+    counts = _result_counts(tables, names, calls)
     answered = lookup(calls, counts, _REQUEST, "left", spread_by="call_id")
     num_results = F.when(F.col("kind").isNotNull(), or_zero("num_results"))
     return answered.select("call_id", "finder", num_results.alias("num_results"))
@@ -185,19 +195,33 @@ def _request(name: str, columns: Sequence[str]) -> dict[str, Column]:
     return dict(zip(_REQUEST, [F.lit(list(FINDERS).index(name)), number, text]))
 
 
-def _result_counts(tables: Tables, name: str) -> DataFrame:
-    """``num_results`` for every request of one finder that finds anything."""
+def _result_counts(tables: Tables, names: Sequence[str], calls: DataFrame) -> DataFrame:
+    """``num_results`` for every request of ``calls`` that finds anything, and for a few others."""
+    by_table: dict[str, list[Column]] = {}
+    for name in names:
+        by_table.setdefault(FINDERS[name].table, []).append(_offer(name))
+    offers = union_all(
+        tables[table].select(F.col("id").alias("row"), F.inline(F.array(*each)))
+        for table, each in by_table.items()
+    )
+    found = likely_in(offers, calls, _REQUEST)
+    if far_tables := sorted({FINDERS[name].far_table for name in names} - {None}):
+        known = stored_ids(tables, far_tables).withColumn("known", F.lit(True))
+        found = lookup(found, known, ["target", "id"], "left", spread_by="row", exploded=True)
+        found = found.where(F.col("target").isNull() | F.col("known"))
+    finds_one = [kind for kind, finder in enumerate(FINDERS.values()) if finder.finds_one]
+    count = F.when(F.col("kind").isin(finds_one), 1).otherwise(F.count("*"))
+    return found.groupBy(*_REQUEST).agg(count.alias("num_results"))
+
+
+def _offer(name: str) -> Column:
+    """The request that a row answers, and the ``target`` table and ``id`` that it leads on to."""
     finder = FINDERS[name]
-    rows = tables[finder.table]
-    if finder.far:
-        known = ids_as(tables[finder.far_table], finder.far)
-        rows = lookup(rows, known, finder.far, spread_by="id")
-    if finder.finds_one:
-        rows = rows.withColumn("num_results", F.lit(1).cast("bigint"))
-    else:
-        rows = count_by(rows, finder.columns[0], "num_results")
-    counts = rows.withColumns(_request(name, finder.columns)).select(*_REQUEST, "num_results")
-    return counts.distinct() if finder.returns is Returns.FIRST else counts
+    parts = _request(name, finder.columns) | {
+        "target": F.lit(finder.far_table).cast("string"),
+        "id": F.col(finder.far) if finder.far else F.lit(None).cast("bigint"),
+    }
+    return F.struct(*[value.alias(part) for part, value in parts.items()])
 
 
 def _fail_on_repeated_id(records: DataFrame, table_name: str) -> DataFrame:

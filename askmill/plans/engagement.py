@@ -46,7 +46,7 @@ def user_average_karma(spark: SparkSession, data_dir: str) -> DataFrame:
     An author whom nobody liked has 0.0. A user who never asked has no rating, which is null.
     """
     forum = Forum.open(spark, data_dir)
-    return forum.average_karma(forum.users)
+    return forum.average_karma()
 
 
 def most_followed_questions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

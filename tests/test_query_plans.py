@@ -8,7 +8,7 @@ import pytest
 
 from askmill import Forum
 from askmill.jobs import JOBS
-from tests.support import assert_same, plan_of, run_sql, settings, sql_of, write_tables
+from tests.support import assert_same, plan_of, rows_of, run_sql, settings, sql_of, write_tables
 
 
 @pytest.fixture
@@ -16,6 +16,15 @@ def plan(spark, odd_folder, as_if_large):
     return lambda name: plan_of(JOBS[name](spark, odd_folder))
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """All that a job stores on the way, which the plan of its result no longer shows."""
+    frames, kind = [], type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or writer(rows)))
+    return frames
+
+
 def test_a_single_lookup_reaches_the_scan(spark, odd_folder):
     forum = Forum.open(spark, odd_folder)
     assert "EqualTo(id,7)" in plan_of(forum.question_by_id(7))
@@ -64,6 +73,70 @@ def test_texts_that_are_small_only_on_disk_are_not_broadcast(spark, odd, tmp_pat
         assert_same(result, run_sql(sql_of(name), folder))
 
 
+@pytest.mark.parametrize("name", ["question_summary", "question_pages", "user_save_outcomes"])
+def test_names_that_are_small_only_on_disk_are_not_broadcast(spark, odd, tmp_path, written, name):
+    users = [(user, "long " * 2000, "") for user in range(1000)]
+    folder = write_tables(tmp_path, **{**odd, "users": users})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        steps = [JOBS[name](spark, folder), *written]
+        assert not re.search("fname|_stored", str([broadcast_columns(step) for step in steps]))
+
+
+@pytest.fixture(scope="module")
+def large_forum(tmp_path_factory):
+    rows = range(30_000)
+    edges = [(edge, edge * 7 % 9000, edge * 11 % 9000) for edge in rows]
+    return write_tables(
+        tmp_path_factory.mktemp("large"),
+        users=[(user, f"f{user}", "") for user in rows],
+        questions=[(question, f"t{question}", "", question // 2) for question in rows],
+        question_likes=edges,
+        question_follows=edges,
+    )
+
+
+@pytest.mark.parametrize(
+    "call",
+    [
+        lambda forum: forum.followers_for_question(7),
+        lambda forum: forum.followed_questions_for_user(7),
+        lambda forum: forum.likers_for_question(7),
+        lambda forum: forum.liked_questions_for_user(7),
+        lambda forum: forum.liked_questions(forum.user_by_id(7)),
+    ],
+)
+def test_one_call_shuffles_no_table(spark, large_forum, call):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        result = call(Forum.open(spark, large_forum))
+        assert result.collect() and "Exchange hashpartitioning" not in plan_of(result)
+
+
+def test_the_karma_of_one_user_counts_only_their_questions(spark, large_forum):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        forum = Forum.open(spark, large_forum)
+        result = forum.average_karma(forum.user_by_id(7))
+        semi_join_below_count = r"partial_count.*\n.*BroadcastHashJoin \[question_id.*LeftSemi"
+        assert re.search(semi_join_below_count, plan_of(result))
+        assert rows_of(result) == rows_of(forum.average_karma().where("user_id = 7"))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("answer_finder_calls", "question_likes"), ("user_by_name", "users")]
+)
+def test_a_table_is_scanned_once_for_all_calls(spark, plan, name, table):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert plan(name).count(f"/{table}.parquet") == 1
+
+
+def test_the_texts_of_the_feed_are_joined_and_shuffled_once(plan, written):
+    plan("ingest_records")
+    with_texts = [text for text in map(plan_of, written) if "fname#" in text and "Join" in text]
+    [decision] = [text for text in with_texts if "sent_at" in text]
+    assert decision.count("from_json") == 1
+    pruned = [text for text in map(plan_of, written) if re.search(r"Filters: .*destination", text)]
+    assert len(pruned) == 8 and not any("Join" in text for text in pruned)
+
+
 def broadcast_columns(result):
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
