@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from askmill.functions.time import utc_hour
 from askmill.operators import finders
-from askmill.operators.frames import union_all
 from askmill.operators.joins import lookup
 from askmill.sources.dataset import Dataset
 from askmill.sources.scratch import materialize
@@ -16,7 +15,7 @@ from askmill.streaming.runner import Changes, Pace, run
 
 __all__ = ["stream_reply_parents", "stream_question_lookups"]
 
-QUESTION_FINDERS = ("question_by_id", "question_by_title")
+BY_ID, BY_TITLE = "question_by_id", "question_by_title"
 
 _REPLY_AUTHORS = "parent_id bigint, parent_user_id bigint"
 _WAITING_REPLIES = "id bigint, question_id bigint, user_id bigint, parent_id bigint"
@@ -30,26 +29,29 @@ def stream_reply_parents(
     """Feed "someone answered you" notices: one row as soon as a reply and its parent are both in.
 
     A stream-stream join would keep all children of a popular reply in one partition of its state.
-    Instead ``reply_authors`` holds every reply seen and ``waiting_replies`` those that came before
-    their parent. A parent arrives once, so a waiting reply is matched once and need not be removed.
+    Instead ``reply_authors`` holds every reply seen, in id order so that a batch can skip what lies
+    outside the range of its parents, and ``waiting_replies`` those whose parent has yet to come.
     """
     warehouse = open_output(spark, data_dir, output_dir, reads=[])
 
     def match(batch: DataFrame) -> Changes:
         arrived = batch.select("id", "user_id").toDF("parent_id", "parent_user_id")
-        authors = warehouse.get("reply_authors", _REPLY_AUTHORS).unionByName(arrived)
-        waiting = warehouse.get("waiting_replies", _WAITING_REPLIES)
         children = batch.where(F.col("parent_id").isNotNull())
-        tried = materialize(lookup(children, authors, "parent_id", "left", spread_by="id"))
+        in_range = F.col("parent_id").between(
+            *map(F.lit, batch.agg(F.min("parent_id"), F.max("parent_id")).first())
+        )
+        authors = warehouse.get("reply_authors", _REPLY_AUTHORS).where(in_range).union(arrived)
+        waiting = warehouse.get("waiting_replies", _WAITING_REPLIES)
+        tried = materialize(
+            lookup(children.unionByName(waiting), authors, "parent_id", "left", spread_by="id")
+        ).select(*batch.columns, "parent_user_id")
         found = F.col("parent_user_id").isNotNull()
-        released = lookup(waiting, arrived, "parent_id", spread_by="id")
-        matches = tried.where(found).unionByName(released)
         return {
             "append": {
-                "reply_authors": arrived,
-                "waiting_replies": tried.where(~found).select(*batch.columns),
-                "reply_parents": matches.select(*batch.columns, "parent_user_id"),
-            }
+                "reply_authors": arrived.sortWithinPartitions("parent_id"),
+                "reply_parents": tried.where(found),
+            },
+            "replace": {"waiting_replies": tried.where(~found).drop("parent_user_id")},
         }
 
     replies = Dataset(spark, data_dir).stream("replies", pace.files_per_batch)
@@ -67,11 +69,18 @@ def stream_question_lookups(
     """
     warehouse = open_output(spark, data_dir, output_dir, reads=["questions"])
 
+    # The questions are at rest, so their ids and titles are indexed once for all batches.
+    questions = warehouse["questions"]
+    titles = finders.first_matches(questions.withColumn("key", text_key("title")), ["key"])
+    by_id = questions.select(F.lit(BY_ID), F.col("id").cast("string"), "id")
+    by_title = titles.select(F.lit(BY_TITLE), "key", "id")
+    index = materialize(by_id.union(by_title).toDF("finder", "key", "id").distinct())
+
     def answer(batch: DataFrame) -> Changes:
-        tables = {"questions": warehouse["questions"].select("id", "title")}
-        hits = union_all(finders.answer(tables, name, batch) for name in QUESTION_FINDERS)
-        calls = batch.select("call_id", "called_at", "finder")
-        answers = materialize(calls.join(hits.select("call_id", "id"), "call_id", "left"))
+        asked_id = F.when(F.col("finder") == BY_ID, F.col("question_id").cast("string"))
+        calls = batch.withColumn("key", asked_id.otherwise(text_key("title")))
+        found = lookup(calls, index, ["finder", "key"], "left", spread_by="call_id")
+        answers = materialize(found.select("call_id", "called_at", "finder", "id"))
         increments = answers.select(
             utc_hour("called_at").alias("hour_start"),
             "finder",
@@ -89,7 +98,7 @@ def stream_question_lookups(
     calls = (
         Dataset(spark, data_dir)
         .stream("finder_calls", pace.files_per_batch)
-        .where(F.col("called_at").isNotNull() & F.col("finder").isin(*QUESTION_FINDERS))
+        .where(F.col("called_at").isNotNull() & F.col("finder").isin(BY_ID, BY_TITLE))
         .select("call_id", "called_at", "finder", "question_id", "title")
     )
     run(calls, warehouse, "question_lookups", answer, pace, once_per="call_id")

@@ -1,10 +1,13 @@
 """The streams on rows that come out of order and twice, with a stop in the middle."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from askmill import Warehouse
 from askmill.jobs import JOBS
+from askmill.operators import finders
 from askmill.schema import STORED_TABLES
 from askmill.streaming import engagement
 from askmill.streaming.runner import STATE_SETTINGS, Pace
@@ -50,6 +53,22 @@ def test_stops_and_batch_sizes_do_not_change_the_result(spark, arrivals, tmp_pat
     assert_same(result, run_sql(sql_of(name), arrivals))
 
 
+def test_only_unmatched_replies_wait_after_many_batches_and_stops(spark, odd, tmp_path):
+    folder = write_in_pieces(tmp_path / "in", odd, 20)
+    result, _ = run_with_stops(spark, "stream_reply_parents", folder, tmp_path / "out")
+    assert_same(result, run_sql(sql_of("stream_reply_parents"), folder))
+    final, ids = Warehouse(spark, str(tmp_path / "out")), {reply[0] for reply in odd["replies"]}
+    orphans = [reply[:1] for reply in odd["replies"] if reply[2] not in {None, *ids}]
+    assert final.has_batch("reply_parents", 19)
+    assert rows_of(final["waiting_replies"].select("id")) == sorted(orphans)
+
+
+def test_titles_are_indexed_once_for_all_batches(spark, arrivals, tmp_path):
+    with mock.patch.object(finders, "first_matches", wraps=finders.first_matches) as index:
+        JOBS["stream_question_lookups"](spark, arrivals, str(tmp_path), Pace(files_per_batch=1))
+    assert index.call_count == 1
+
+
 def test_the_highest_seq_wins_and_new_users_keep_their_ids(spark, odd, arrivals, tmp_path):
     result, early = run_with_stops(spark, "stream_user_save", arrivals, tmp_path)
     expected = {("stored", user): names for user, *names in odd["users"]}
