@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from askmill.jobs import JOBS
 from askmill.session import build_session
+from askmill.sources.warehouse import Warehouse
 from askmill.streaming.runner import Pace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
-    job = JOBS[options["job"]]
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(argv))
+    job = jobs[options["job"]]
     options["pace"] = Pace(options.get("files_per_batch"), options.get("interval"))
     parameters = inspect.signature(job).parameters
     arguments = {name: options[name] for name in parameters if name in options}
@@ -22,12 +23,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(options["result_dir"])
     else:
         result.show(truncate=40)
+    if "output_dir" in arguments:
+        _report(Warehouse(result.sparkSession, options["output_dir"]), options["compact"])
 
 
-def _parser() -> argparse.ArgumentParser:
+def _report(warehouse: Warehouse, compact: bool) -> None:
+    """Say which folders are current, since those of earlier states stay beside them."""
+    for name in warehouse:
+        if compact and len(warehouse.folders(name)) > 1:
+            warehouse.compact(name)
+        folders = warehouse.folders(name)
+        advice = " (--compact merges them for other readers)" if len(folders) > 1 else ""
+        print(f"{name}: {' '.join(folders)}{advice}")
+
+
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askmill", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
@@ -40,6 +53,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "output_dir":
             command.add_argument("--output-dir", required=True, help="folder to write tables to")
+            command.add_argument("--compact", action="store_true", help="leave one folder a table")
+        elif name.endswith("_file"):
+            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default)
         elif name == "pace":
             command.add_argument("--files-per-batch", type=int, help="size of a micro-batch")
             command.add_argument("--interval", help="keep running at a pace such as '1 minute'")

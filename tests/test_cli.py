@@ -34,3 +34,12 @@ def test_a_writing_job_needs_an_output(spark, odd_folder, tmp_path, capsys):
     main([*command, "--output-dir", str(tmp_path)])
     assert "parent_user_id" in capsys.readouterr().out
     assert len(Warehouse(spark, str(tmp_path)).folders("reply_parents")) == 2
+
+
+def test_a_writing_job_says_where_its_tables_are(spark, odd_folder, tmp_path, capsys):
+    options = ["--data-dir", odd_folder, "--output-dir", str(tmp_path)]
+    main(["bulk_insert", *options])
+    main(["user_save", *options, "--compact"])
+    *_, line = [line for line in capsys.readouterr().out.splitlines() if line.startswith("users: ")]
+    plain = pq.read_table(line.removeprefix("users: "))
+    assert rows_of(plain) == rows_of(Warehouse(spark, str(tmp_path))["users"])
