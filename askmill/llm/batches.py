@@ -22,6 +22,11 @@ from askmill.sources.scratch import store_file
 # time, or on one text where that is longer.
 PIECE_BYTES = 1 << 20
 
+# Both the JVM and its worker hold several copies of a batch, outside the heap. Spark's default of
+# 64 MB suits narrow rows, which never reach it, but not documents.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -79,14 +84,20 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast a model of bounded size, along with the code that it needs."""
-    supply_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(value)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send askmill's source to the executors, once, so that it need not be installed there."""
-    if spark.sparkContext in _supplied:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has chosen a size, and send the library."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    if spark.sparkContext not in _supplied:
+        _send_library(spark)
+
+
+def _send_library(spark: SparkSession) -> None:
+    """Give the executors askmill's source, so that it need not be installed there."""
     package, archive = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
         for source in sorted(package.rglob("*.py")):

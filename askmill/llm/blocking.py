@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from askmill.llm.arrays import Ragged, offsets_of, ranges
-from askmill.llm.batches import pieces, share, supply_library, text_pieces, whole_text
+from askmill.llm.batches import pieces, prepare_workers, share, text_pieces, whole_text
 from askmill.llm.rows import document_key
 from askmill.llm.words import Words
 from askmill.operators.joins import lookup
@@ -106,7 +106,7 @@ def blocks(profiles: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _counter_ranks(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """The position of each counter when all are sorted by the shingles that fell into them."""
-    supply_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     partial_counts = texts.mapInArrow(partial(_count, similarity), _COUNTS)
     counters = np.zeros((_STRIPES, (1 << _COUNTER_BITS) // _STRIPES), np.float32)
     for stripe, counts in partial_counts.repartition("stripe").mapInArrow(_add, _COUNTS).collect():

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.batches import supply_library
+from askmill.llm.batches import prepare_workers
 from askmill.operators.joins import lookup
 from askmill.sources.scratch import materialize, materialize_with
 
@@ -22,7 +22,7 @@ def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     Every task merges the nodes that its own links connect into the one with the lowest hash. The
     links that still run between merged nodes form a smaller graph, which is solved in the same way.
     """
-    supply_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     ends = links.select(F.least("source", "target"), F.greatest("source", "target"))
     simple = ends.toDF("source", "target").where("source != target").distinct()
     links, measured = materialize_with(simple, count=F.count("*"))

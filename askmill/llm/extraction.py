@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.batches import supply_library, whole_text
+from askmill.llm.batches import prepare_workers, whole_text
 from askmill.llm.markup import Box, Page
 from askmill.llm.urls import host_of
 from askmill.operators.joins import lookup
@@ -34,7 +34,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, templates: int = 32)
     A null or empty page, or one of boilerplate only, gives an empty text. Repeated rows are
     repeated and vote each time, null ids and URLs stay null, and other columns are ignored.
     """
-    supply_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     pages = pages.select(
         "page_id", "url", host_of("url").alias("host"), whole_text("html").alias("html")
     )
