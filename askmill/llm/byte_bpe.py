@@ -6,28 +6,27 @@ import json
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import batched
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from askmill.llm.arrays import Ragged
-
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+# How the byte-level pre-tokenizer splits a text before anything is merged.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # In a vocabulary file these bytes stand for themselves, and the others count up from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# The bytes that a white-space character can end with in UTF-8. U+3000 is the last such character.
-_ENDS_SPACE = np.isin(range(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()])
-
 # A re-encoded window must agree with each side in at least this many tokens.
 _MIN_AGREEMENT = 16
 
+# tiktoken merges several times faster than tokenizers, but fails on a million spaces in a row.
+_MAX_FAST_CHARS = 500_000
+
 
 @dataclass(frozen=True)
 class ByteBpe:
@@ -46,28 +45,19 @@ class ByteBpe:
         """
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         definition = file.read_text("utf-8")
-        if not _is_lossless(json.loads(definition)):
+        if not _is_plain_byte_bpe(json.loads(definition)):
             raise ValueError("only byte-level BPE that leaves the text as it is can be joined")
         return cls(definition)
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of texts without nulls. Each distinct word of the batch is encoded once."""
-        words, first_words = _cut_before_spaces(texts)
-        distinct = words.dictionary_encode()
-        tokenizer = _tokenizer(self.definition)
-        parts = [
-            [each.ids for each in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            for part in batched(distinct.dictionary.to_numpy(False), 4096)
-        ]
-        per_word = Ragged.from_arrow(pa.chunked_array(parts, pa.list_(pa.int32())))
-        encoded = per_word.take(distinct.indices.to_numpy())
-        return Ragged(encoded.values, encoded.offsets[first_words])
-
-    def decode(self, ids: Ragged) -> list[str]:
-        """The texts. Unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
-        known = ids.where((ids.values >= 0) & (ids.values < len(self._bytes)))
-        tokens = known.with_values(self._bytes.take(known.values)).to_arrow()
-        return [each.decode(errors="replace") for each in pc.binary_join(tokens, b"").to_pylist()]
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) > _MAX_FAST_CHARS:
+            encoded = _tokenizer(self.definition).encode(text, add_special_tokens=False)
+            return np.array(encoded.ids, np.int32)
+        return self._merger.encode_to_numpy(text, allowed_special="all").view(np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text. Unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
+        return self._merger.decode(ids[(ids >= 0) & (ids < self._merger.n_vocab)].tolist())
 
     def concatenate(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of a text from those of its consecutive parts, joined as a binary tree."""
@@ -83,81 +73,65 @@ class ByteBpe:
         side does and end as the right side does. Beyond such a stretch the seam has no effect,
         because BPE leaves two neighbouring tokens apart whatever stands further away.
         """
-        reach = 2 * self._agreement
+        # A special token that the seam has cut must lie wholly between the two stretches.
+        specials = [len(token.encode()) for token in self._merger.special_tokens_set]
+        stretch = max([_MIN_AGREEMENT, *specials])
+        reach = 2 * stretch
         while True:
             start = self._character_start(left, max(len(left) - reach, 0), -1)
             stop = self._character_start(right, min(reach, len(right)), 1)
             old = np.concatenate([left[start:], right[:stop]])
-            [text] = self.decode(Ragged(old, np.array([0, len(old)])))
-            new = _tokenizer(self.definition).encode(text, add_special_tokens=False).ids
-            head, tail = slice(self._agreement), slice(-self._agreement, None)
-            left_agrees = start == 0 or new[head] == old[head].tolist()
-            if left_agrees and (stop == len(right) or new[tail] == old[tail].tolist()):
-                return np.concatenate([left[:start], np.array(new, np.int32), right[stop:]])
+            new = self.encode(self.decode(old))
+            left_agrees = start == 0 or np.array_equal(new[:stretch], old[:stretch])
+            right_agrees = stop == len(right) or np.array_equal(new[-stretch:], old[-stretch:])
+            if left_agrees and right_agrees:
+                return np.concatenate([left[:start], new, right[stop:]])
             reach *= 2
 
     def _character_start(self, ids: np.ndarray, position: int, step: int) -> int:
         """The nearest position in the direction of ``step`` that is not inside a character."""
-        while 0 < position < len(ids) and self._bytes[ids[position]].as_py()[0] & 0xC0 == 0x80:
+        bytes_of = self._merger.decode_single_token_bytes
+        while 0 < position < len(ids) and bytes_of(ids[position])[0] & 0xC0 == 0x80:
             position += step
         return position
 
-    @cached_property
-    def _agreement(self) -> int:
-        """Long enough that a special token cut by the seam lies wholly inside the window."""
-        added = json.loads(self.definition)["added_tokens"]
-        return max([_MIN_AGREEMENT, *(len(token["content"].encode()) for token in added)])
+    @property
+    def _merger(self) -> tiktoken.Encoding:
+        return _merger(self.definition)
 
-    @cached_property
-    def _bytes(self) -> pa.Array:
-        """What each id stands for."""
-        others = sorted(set(range(256)) - set(_PRINTABLE))
-        to_byte = {0x100 + number: byte for number, byte in enumerate(others)}
-        parsed = json.loads(self.definition)
-        vocabulary = parsed["model"]["vocab"].items()
-        known = {number: token.translate(to_byte).encode("latin-1") for token, number in vocabulary}
-        known |= {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}
-        return pa.array([known.get(number, b"") for number in range(max(known) + 1)], pa.binary())
+
+@lru_cache(maxsize=1)
+def _merger(definition: str) -> tiktoken.Encoding:
+    parsed, others = json.loads(definition), sorted(set(range(256)) - set(_PRINTABLE))
+    to_byte = {0x100 + number: byte for number, byte in enumerate(others)}
+    specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    ranks = {
+        token.translate(to_byte).encode("latin-1"): number
+        for token, number in parsed["model"]["vocab"].items()
+        if token not in specials
+    }
+    return tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=specials)
 
 
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> Tokenizer:
-    # Spark already runs one task for each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
-def _is_lossless(parsed: dict) -> bool:
-    splitter = parsed["pre_tokenizer"] or {}
-    return (
-        parsed["model"]["type"] == "BPE"
-        and not parsed["model"].get("dropout")
-        and parsed["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
-            for token in parsed["added_tokens"]
-        )
-    )
-
-
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts as words with their leading space, and where each text's words begin.
-
-    No token reaches across a space that follows a visible character, so these cuts are free.
-    """
-    _, offsets, content = (texts := texts.cast(pa.large_string())).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = content or pa.py_buffer(b"")
-    data = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & ~_ENDS_SPACE[data[:-1]]
-    is_cut[offsets - offsets[0]] = True
-    cuts = np.flatnonzero(is_cut) + offsets[0]
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return words, cuts.searchsorted(offsets)
+def _is_plain_byte_bpe(parsed: dict) -> bool:
+    model, splitter = parsed["model"], parsed["pre_tokenizer"] or {}
+    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or parsed["normalizer"]:
+        return False
+    options = [
+        splitter["add_prefix_space"] or not splitter.get("use_regex", True),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *[t["lstrip"] or t["rstrip"] or t["single_word"] for t in parsed["added_tokens"]],
+    ]
+    if any(options):
+        return False
+    # The ids serve as the ranks of the merges.
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    return merged == sorted(merged)

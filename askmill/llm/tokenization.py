@@ -7,7 +7,8 @@ together, up the same tree, into exactly the ids that encoding the text in one g
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -22,25 +23,24 @@ from askmill.llm.batches import apply_to_groups, share, text_pieces, whole_text
 from askmill.llm.byte_bpe import ByteBpe
 from askmill.llm.rows import document_key
 
-# Larger pieces repeat more of their words, and each distinct word is encoded once.
-_PIECE_BYTES = 4 << 20
-_ROWS_PER_DECODE = 256
-
 _LEAF = "doc_id bigint, key binary, leaf bigint"
-_ENCODED_LEAF = f"{_LEAF}, count bigint, token_ids array<int>"
 
 
-def encode(docs: DataFrame, bpe: ByteBpe, leaf_chars: int = 1 << 15) -> DataFrame:
+def encode(
+    docs: DataFrame, bpe: ByteBpe, leaf_chars: int = 1 << 15, decode_again: bool = False
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row. Only texts over ``leaf_chars`` are shuffled.
 
+    ``decode_again`` adds the text that the ids stand for as ``decoded``, in the same worker.
+
     A null text is empty and has no ids. Repeated rows are repeated, a null id stays null, and
     other columns are ignored.
     """
-    shared = share(docs.sparkSession, bpe)
+    tasks = _Tasks(share(docs.sparkSession, bpe), decode_again)
+    leaf_tasks = replace(tasks, decode_again=False)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    encode_texts = partial(_encode_texts, shared)
-    short = texts.where(~is_long).mapInArrow(encode_texts, "doc_id bigint, token_ids array<int>")
+    short = texts.where(~is_long).mapInArrow(tasks.encode, f"doc_id bigint, {tasks.columns}")
     leaves = (
         texts.where(is_long)
         .select("doc_id", document_key(), "text")
@@ -48,9 +48,10 @@ def encode(docs: DataFrame, bpe: ByteBpe, leaf_chars: int = 1 << 15) -> DataFram
         # This deals the leaves out, and folds repeated rows into a count on the way.
         .groupBy("doc_id", "key", "leaf", "text")
         .count()
-        .mapInArrow(encode_texts, _ENCODED_LEAF)
+        .mapInArrow(leaf_tasks.encode, f"{_LEAF}, count bigint, {leaf_tasks.columns}")
+        .groupBy("key")
     )
-    joined = apply_to_groups(leaves.groupBy("key"), partial(_join_leaves, shared), _ENCODED_LEAF)
+    joined = apply_to_groups(leaves, tasks.join, f"doc_id bigint, count bigint, {tasks.columns}")
     long = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
     return short.unionByName(long.select(*short.columns))
 
@@ -61,9 +62,7 @@ def decoded(spark: SparkSession, bpe: ByteBpe, token_ids: Column | str = "token_
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        parts = (lists[at : at + _ROWS_PER_DECODE] for at in range(0, len(lists), _ROWS_PER_DECODE))
-        texts = [pa.array(shared.value.decode(Ragged.from_arrow(part))) for part in parts]
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
+        return _decode(shared.value, Ragged.from_arrow(lists))
 
     return decode(token_ids)
 
@@ -74,15 +73,48 @@ def round_trip(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     ``ids_sha256`` digests the decimal ids joined by commas. ``decoded_sha256`` equals the SHA-256
     of the original text if the ids have kept all of it.
     """
-    return encode(docs, bpe).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
-            "decoded_sha256": F.sha2(decoded(docs.sparkSession, bpe), 256),
-        }
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encode(docs, bpe, decode_again=True).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
+@dataclass(frozen=True)
+class _Tasks:
+    """The work of the executors: encoding texts or leaves, and joining the leaves of one text."""
+
+    bpe: Broadcast[ByteBpe]
+    decode_again: bool
+
+    @property
+    def columns(self) -> str:
+        return "token_ids array<int>" + (", decoded string" if self.decode_again else "")
+
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches):
+            ids = [self.bpe.value.encode(text) for text in batch["text"].to_pylist()]
+            yield self._add(batch.drop_columns("text"), ids)
+
+    def join(self, leaves: pa.Table) -> pa.Table:
+        parts = Ragged.from_arrow(leaves.sort_by("leaf")["token_ids"])
+        ids = self.bpe.value.concatenate(list(parts))
+        return self._add(leaves.select(["doc_id", "count"])[:1], [ids])
+
+    def _add[Rows: (pa.Table, pa.RecordBatch)](self, rows: Rows, ids: list[np.ndarray]) -> Rows:
+        rows = rows.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
+        if self.decode_again:
+            rows = rows.append_column("decoded", _decode(self.bpe.value, ids))
+        return rows
+
+
+def _decode(bpe: ByteBpe, lists: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array(map(bpe.decode, lists), pa.string())
+
+
 def _halve(leaf_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, value in enumerate(batch["text"]):
@@ -92,17 +124,3 @@ def _halve(leaf_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             leaves = batch.select(["doc_id", "key"]).take([row] * count)
             leaves = leaves.append_column("leaf", pa.array(range(count)))
             yield leaves.append_column("text", pa.array(text[a:b] for a, b in pairwise(cuts)))
-
-
-def _encode_texts(
-    bpe: Broadcast[ByteBpe], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_pieces(batches, _PIECE_BYTES):
-        token_ids = bpe.value.encode(batch["text"]).to_arrow()
-        yield batch.drop_columns("text").append_column("token_ids", token_ids)
-
-
-def _join_leaves(bpe: Broadcast[ByteBpe], leaves: pa.Table) -> pa.Table:
-    ids = bpe.value.concatenate(list(Ragged.from_arrow(leaves.sort_by("leaf")["token_ids"])))
-    whole = Ragged(ids, np.array([0, len(ids)])).to_arrow()
-    return leaves[:1].drop_columns("token_ids").append_column("token_ids", whole)

@@ -1,6 +1,6 @@
 import hashlib
 import os
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pytest
@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from askmill.llm.byte_bpe import DEFAULT_FILE, ByteBpe
 from askmill.llm.tokenization import decoded, encode, round_trip
-from tests.llm.corpus import documents, prose, texts_of, with_clashing_columns
+from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import in_order, rows_of
 
 # What a seam can tear apart: contractions, runs, characters of many bytes and a special token.
@@ -40,10 +40,23 @@ def ids_of(library, text):
 def test_parts_cut_anywhere_join_into_the_ids_of_the_whole(bpe, library, text, shares):
     cuts = [0, *sorted(int(share * len(text)) for share in shares), len(text)]
     parts = [text[start:stop] for start, stop in pairwise(cuts)]
-    encoded = bpe.encode(texts_of("skipped", *parts)[1:])
+    encoded = [bpe.encode(part) for part in parts]
     assert [ids.tolist() for ids in encoded] == [ids_of(library, part) for part in parts]
-    assert bpe.decode(encoded) == parts
-    assert bpe.concatenate(list(encoded)).tolist() == ids_of(library, text)
+    assert [bpe.decode(ids) for ids in encoded] == parts
+    assert bpe.concatenate(encoded).tolist() == ids_of(library, text)
+
+
+def test_every_character_is_split_as_the_library_does(bpe, library):
+    characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"{c}'s\n\n{c}a" for c in some) for some in batched(characters, 256)]
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    assert all(bpe.encode(text).tolist() == each.ids for text, each in zip(texts, expected))
+
+
+def test_a_seam_in_an_endless_run_is_mended(bpe, library):
+    parts = ["\n" * 300_001, "\n" * 1_200_000 + "a"]
+    joined = bpe.concatenate([bpe.encode(part) for part in parts])
+    assert joined.tolist() == ids_of(library, "".join(parts))
 
 
 def test_odd_rows_are_encoded_as_the_library_does(spark, bpe, library):
