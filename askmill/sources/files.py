@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -23,12 +24,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """Of the names in ``folder`` that end in ``suffix``, the one that sorts last."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    system, pattern = _locate(spark, f"{literal}/*{suffix}")
+    # Matches come sorted, so only one of them has to be fetched from the JVM.
+    matches = system.globStatus(pattern)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def parquet_columns(scan: DataFrame) -> set[str] | None:

@@ -6,6 +6,7 @@ A written table cuts the lineage, outlives any executor and gives the optimizer
 from __future__ import annotations
 
 import tempfile
+import warnings
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -30,11 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] == "local":
+        return (folder or _local_folder()).rstrip("/")
+    if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
+    if folder.startswith("file:"):
+        warnings.warn(f"{folder} must be a mount that all executors share", stacklevel=1)
+    return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, path: str | None) -> str:

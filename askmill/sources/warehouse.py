@@ -38,9 +38,8 @@ class Warehouse:
         self._base = Dataset(spark, path) if base is None else base
         self._commits = f"{path}/_commits"
         self._state = {"number": 0, "tables": {}, "batches": {}}
-        names = [name for name in files.list_names(spark, self._commits) if name.endswith(".json")]
-        if names:
-            self._state = json.loads(files.read_text(spark, f"{self._commits}/{max(names)}"))
+        if latest := files.last_name(spark, self._commits, ".json"):
+            self._state = json.loads(files.read_text(spark, f"{self._commits}/{latest}"))
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -121,9 +120,10 @@ class Warehouse:
         """Change several tables at once, or none of them.
 
         ``upsert`` matches rows on a table's first column, or on the leading columns that ``keys``
-        gave when the table was made. ``export`` replaces a table with JSON lines. The first change
-        to a stored table copies its rows from the base; later ones write only what changed.
-        ``batch`` names the stream and the micro-batch that the changes come from.
+        gave when the table was made. ``export`` replaces a table with JSON lines, or with plain
+        text if its only column is ``value``. The first change to a stored table copies its rows
+        from the base; later ones write only what changed. ``batch`` names the stream and the
+        micro-batch that the changes come from.
         """
 
         def write(change: tuple[str, DataFrame, str]) -> tuple[str, dict]:
@@ -164,8 +164,9 @@ class Warehouse:
             table = self._state["tables"][name]
             added = self._write(name, table, rows.to(StructType.fromDDL(table["schema"])), overlays)
             return table | {"folders": self._fold(name, table, [*table["folders"], added])}
+        exported = "text" if rows.columns == ["value"] else "json"
         table = {
-            "format": "json" if kind == "export" else "parquet",
+            "format": exported if kind == "export" else "parquet",
             "schema": ", ".join(f"{column} {column_type}" for column, column_type in rows.dtypes),
             "key": key or rows.columns[:1],
         }

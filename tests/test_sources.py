@@ -125,6 +125,13 @@ def test_a_failed_commit_changes_no_table(spark, warehouse):
         assert rows_of(each["departments"]) == [(1, "kept")] and "other" not in each
 
 
+def test_the_latest_of_many_commits_is_found_under_any_name(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out [1] {a,b}*"))
+    for batch in range(12):
+        warehouse.commit(batch=("stream", batch))
+    assert Warehouse(spark, warehouse.path).has_batch("stream", 11)
+
+
 def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, warehouse):
     warehouse.commit(replace=departments(spark, (1, "before")))
     before = warehouse["departments"]
@@ -191,5 +198,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_folder(session_without_shared_folder(master))
 
 
+def test_a_cluster_is_warned_of_a_folder_that_may_be_local():
+    session = session_without_shared_folder("yarn")
+    session.conf["spark.checkpoint.dir"] = "file:///scratch/"
+    with pytest.warns(UserWarning, match="all executors share"):
+        assert scratch.shared_folder(session) == "file:///scratch"
+
+
 def test_a_local_session_need_not():
     assert Path(scratch.shared_folder(session_without_shared_folder("local[2]"))).is_dir()
