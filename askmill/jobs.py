@@ -15,6 +15,7 @@ from askmill.plans import (
     learning,
     loading,
     lookups,
+    maintenance,
     network,
     relationships,
     reports,
@@ -39,6 +40,7 @@ _MODULES = (
     imports,
     saves,
     feeds,
+    maintenance,
     live_writes,
     live_engagement,
     live_lookups,

@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.operators import finders
+from askmill.functions.text import text_key, words
+from askmill.operators import finders, text_search
 from askmill.operators.frames import union_all
+from askmill.operators.joins import lookup
+from askmill.sources.scratch import materialize
 from askmill.sources.warehouse import open_tables
 
 __all__ = [
@@ -30,6 +33,7 @@ __all__ = [
     "likers_for_question",
     "liked_questions_for_user",
     "num_likes_for_question",
+    "search_questions",
 ]
 
 
@@ -130,6 +134,26 @@ def num_likes_for_question(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer(spark, data_dir, "num_likes_for_question")
 
 
+def search_questions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Treat each title lookup as a search, and list the most relevant questions with all its words.
+
+    Titles and bodies both count. Calls that ask for the same words are searched once.
+    """
+    tables = open_tables(spark, data_dir)
+    calls = materialize(
+        tables["finder_calls"]
+        .where(F.col("finder") == "question_by_title")
+        .select("call_id", F.array_sort(F.array_distinct(words("title"))).alias("words"))
+        .distinct()
+        .withColumn("query", text_key(F.array_join("words", " ")))
+    )
+    texts = tables["questions"].select("id", words("title", "body")).toDF("item", "words")
+    best = text_search.search(texts, calls.drop("call_id").distinct(), n)
+    hit = F.struct("position", F.col("item").alias("question_id"), "score")
+    lists = materialize(best.groupBy("query").agg(F.collect_list(hit).alias("hits")))
+    return lookup(calls, lists, "query", spread_by="call_id").select("call_id", F.inline("hits"))
+
+
 def _answer(spark: SparkSession, data_dir: str, finder: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     return finders.answer(tables, finder, tables["finder_calls"])

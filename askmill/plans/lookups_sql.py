@@ -98,3 +98,26 @@ SELECT DISTINCT call_id, question_id,
        (SELECT count(*) FROM question_likes WHERE question_id = c.question_id) AS num_likes
 FROM finder_calls c WHERE finder = 'num_likes_for_question'
 """
+
+SEARCH_QUESTIONS = r"""
+WITH texts AS (
+    SELECT id, regexp_extract_all(title || ' ' || body, '[\pL\pM\pN]+') AS words FROM questions),
+uses AS (
+    SELECT id, length, lower(word) AS term, count(*) AS f
+    FROM (SELECT id, len(words) AS length, unnest(words) AS word FROM texts) GROUP BY ALL),
+postings AS (SELECT *, count(*) OVER (PARTITION BY term) AS n FROM uses),
+terms AS (
+    SELECT DISTINCT call_id, lower(unnest(regexp_extract_all(title, '[\pL\pM\pN]+'))) AS term
+    FROM finder_calls WHERE finder = 'question_by_title'),
+asked AS (SELECT *, count(*) OVER (PARTITION BY call_id) AS needed FROM terms),
+scores AS (
+    SELECT call_id, id AS question_id,
+           sum(ln(1 + ((SELECT count(*) FROM texts) - n + 0.5) / (n + 0.5)) * 2.2 * f
+               / (f + 1.2 * (0.25 + 0.75 * length / (SELECT avg(len(words)) FROM texts)))) AS score
+    FROM asked JOIN postings USING (term) GROUP BY call_id, id, needed HAVING count(*) = needed)
+SELECT call_id,
+       row_number() OVER (PARTITION BY call_id ORDER BY round(score, 6) DESC, question_id)
+           AS position,
+       question_id, score
+FROM scores QUALIFY position <= 10
+"""
