@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.operators.sizes import fits_broadcast
+from askmill.operators.joins import likely_in
 
 
 def packed(docs: DataFrame) -> Column:
@@ -22,13 +22,12 @@ def document_key() -> Column:
 def fetch(docs: DataFrame, wanted: DataFrame, value: Column) -> DataFrame:
     """``wanted``, whose ``key`` is unique, with the ``value`` of one row that has that key.
 
-    Repeated rows are reduced before any shuffle. Where they differ beyond id and text, the one
-    whose other columns sort first as text is taken.
+    Unwanted and repeated rows are thinned out before the shuffle. Of rows that differ only beyond
+    id and text, the one whose other columns sort first as text is taken.
     """
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     rows = docs.select(document_key(), value.alias("value"), F.struct(*others).alias("others"))
-    if fits_broadcast(wanted):
-        rows = rows.join(F.broadcast(wanted), "key", "left_semi")
+    rows = likely_in(rows, wanted, "key")
     first = F.min_by("value", F.col("others").cast("string")).alias("value")
     # The hint keeps Spark from broadcasting texts, whose size it underestimates.
     return rows.groupBy("key").agg(first).join(wanted.hint("merge"), "key")
