@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from askmill.llm.arrays import Ragged
@@ -63,8 +63,8 @@ def top_inner_products(
     time, while queries with one id share one list. A score beyond 64 bits raises an error.
     """
     rows, queries = _usable(rows), _usable(queries).distinct()
-    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(layout.sample_rows).toArrow()
-    pivots = share(rows.sparkSession, choose_pivots(_matrix(sample["vector"]), layout.pivots))
+    sample = _sample(rows, layout.sample_rows)
+    pivots = share(rows.sparkSession, choose_pivots(sample, layout.pivots))
 
     @F.arrow_udf("array<float>")
     def to_pivots(vectors: pa.Array) -> pa.Array:
@@ -147,7 +147,14 @@ def _usable(frame: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
 
 
-def _tiled(frame: DataFrame, own: tuple[str, int], other: tuple[str, int]):
+def _sample(rows: DataFrame, size: int) -> np.ndarray:
+    """At most ``size`` vectors. They are thinned out first, or every task would offer that many."""
+    draw = F.xxhash64("vec_id", "vector")
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count() // size, 1))) == 0).distinct()
+    return _matrix(thinned.orderBy(draw).limit(size).toArrow()["vector"])
+
+
+def _tiled(frame: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
     """Group each row into one part of its own side, once for every part of the other side."""
     dealt = frame.withColumn(own[0], F.pmod("number", F.lit(own[1])).cast("int"))
     copied = dealt.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
