@@ -51,6 +51,7 @@ _BOILERPLATE_WORDS = _names(
     " header masthead footer contentinfo copyright sidebar aside complementary widget related"
     " recommended share sharing social cookie cookies consent gdpr notice alert popup modal dialog"
     " newsletter subscribe signup login search comment comments reply replies respond discussion"
+    " adsbygoogle adbox topnav subnav sidenav side rail foot legal disclaimer teaser disqus"
 )
 _CONTENT_WORDS = _names("article main content post entry story")
 
@@ -104,7 +105,7 @@ class Box:
     @property
     def score(self) -> float:
         """Nearby text outside links, raised for an article's markup and for the headline."""
-        return self.weight * self.element.bonus * (2 if "h1" in self.holds else 1)
+        return self.weight * self.element.bonus * (2 if self.holds & _HEADINGS else 1)
 
     @property
     def steps(self) -> str:
@@ -225,8 +226,12 @@ class Page:
                 box.parent.link_chars += box.link_chars
                 box.parent.links += box.links
                 box.parent.holds |= box.holds
-        headers = set()
+        headers, has_headline = set(), "h1" in self._boxes[0].holds
         for box in self._boxes[1:]:
+            # Where the site keeps the first-level heading to itself, an article opens with an h2.
+            opens_parent = box.first_block == box.parent.first_block
+            if box.element.tag == "h2" and opens_parent and not has_headline:
+                box.parent.holds.add("h2")
             # Of an article's own header, only the headline belongs to the article.
             beside_headline = box.parent in headers and "h1" not in box.holds
             box.is_dropped = box.is_dropped or box.parent.is_dropped or beside_headline

@@ -20,6 +20,8 @@ LAYOUTS = [
     f"<aside>{NOISE}</aside><footer>{NOISE}</footer>",
     f"<div id=top>{MENU}</div><div class='wrap has-sidebar'><div class='post post-17'>"
     f"<h1>Title</h1><div class=text>{BODY}</div></div><div class=sideWidget>{NOISE}</div></div>",
+    f"<div id=header><h1>Site</h1></div><div class=k1><h2>Title</h2><div class=k2>{BODY}</div>"
+    f"</div><div class=k3><h3>More</h3>{NOISE}</div>",
     f"<table><tr><td>{MENU}<td><h1>Title</h1>{FIRST}<br><br>{SECOND}<tr><td>Small print</table>",
     f"<form><main><article><header><h1>Title</h1><p>By someone</p></header>{BODY}"
     f"<section id=comments><article><p>{NOISE * 9}</p></article></section></article></main></form>",
