@@ -1,7 +1,13 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import askmill
 from askmill.llm.arrays import HashIndex, Ragged
 from askmill.llm.batches import pieces
 from askmill.llm.blocking import Similarity
@@ -62,3 +68,17 @@ def test_calibration_undoes_overconfidence():
     calibration = Calibration.fit(8 * logits + [3, 0, 0], sizes, classes, np.ones(len(logits)))
     calibrated = calibration.probabilities(8 * logits + [3, 0, 0], sizes)
     assert np.abs(calibrated - softmax(logits)).max() < 0.05
+
+
+def test_workers_need_no_installed_copy_of_the_library(tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(askmill.__file__).parents[1])!r})
+from askmill import build_session
+from askmill.llm.toxicity import ToxicityScorer
+spark = build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+print(ToxicityScorer(None).score(spark.sql("SELECT 1 AS doc_id, 'a' AS text")).first().score)
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path, env=environment)
+    assert printed.split()[-1] == b"0.0"
