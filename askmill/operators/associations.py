@@ -40,7 +40,7 @@ def through(
     )
     source_ids = with_true_size(ids_as(sources, "source_id"))
     wanted = lookup(links, source_ids, "source_id", spread_by="_edge")
-    if fits_broadcast(source_ids):
+    if fits_broadcast(source_ids) and not fits_broadcast(targets):
         # A few sources usually have few edges, and then the targets need no shuffle.
         wanted = with_true_size(wanted)
     found = lookup(wanted, targets, "id", spread_by="_edge", skew_of=links, whole_texts=True)
