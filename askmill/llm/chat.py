@@ -44,7 +44,7 @@ def format_branches(
     come last. Ties go to the longer branch and then to the lower leaf id. A null role or text is
     empty, and a null ``conv_id`` is a conversation like any other. A message whose parent is null
     or missing is a root. One in or below a cycle is on no path. Of the rows with one message id,
-    null included, the one with the highest score counts.
+    null included, the one with the highest score counts. Invalid UTF-8 is replaced.
     """
     messages = materialize(_distinct_messages(messages))
     jumps, rooted = _climb(messages)
@@ -77,8 +77,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     content = F.struct(
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
         F.when(F.isnotnull("parent_id"), _node("parent_id")).alias("up"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        *[F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")],
     )
     best = messages.groupBy("conv_id", "message_id").agg(F.max(content).alias("content"))
     return best.select(_node("message_id").alias("node"), "content.*")

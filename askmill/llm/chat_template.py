@@ -6,6 +6,8 @@ texts every control string is replaced by a backslash and a letter, so no text c
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ OPEN, AFTER_ROLE, CLOSE = "### ", ":\n", "</turn>\n"
 _TEXT_ESCAPES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
 _ROLE_ESCAPES = {**_TEXT_ESCAPES, "\n": r"\n"}
 
+# A decoder swallows one leading byte order mark. Given this one, it leaves a text's own alone.
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
+
 
 def heading(role: Column) -> Column:
     """What stands before the text of a turn."""
@@ -45,9 +50,17 @@ def read_turns(formatted: Column | str) -> Column:
 
 
 def read_masked(formatted: Column | str, spans: Column | str) -> Column:
-    """All text under the loss mask, unescaped and with nothing in between."""
+    """All text under the loss mask, unescaped and with nothing in between.
+
+    The spans are cut out of UTF-32. In UTF-8, each would be sought from the start of the text.
+    """
+
+    def read_all(points: Column) -> Column:
+        def read(span: Column) -> Column:
+            piece = F.substring(points, 4 * span["start"] + 1, 4 * span["length"])
+            return unescaped(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
 
-    def read(span: Column) -> Column:
-        return unescaped(F.substr(formatted, span["start"] + 1, span["length"]))
+        return F.array_join(F.transform(spans, read), "")
 
-    return F.array_join(F.transform(spans, read), "")
+    # As the argument of a function, the text is encoded once and not once for every span.
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), read_all)[0]

@@ -2,8 +2,11 @@
 
 import random
 import re
+import time
 from statistics import mean
 
+from pyspark.sql import functions as F
+
 from askmill.llm.chat import as_reply_chains, format_branches
 from askmill.llm.chat_template import read_masked, read_turns
 from tests.llm.corpus import with_clashing_columns
@@ -70,7 +73,7 @@ def test_broken_trees(spark):
 
 def test_any_text_and_role_survive_a_long_conversation(spark):
     chance = random.Random(0)
-    marks = ["\\", "#", "###", "</turn>", "</turn", ">", "\n", ":", " ", *"bhen🙂"]
+    marks = ["\\", "#", "###", "</turn>", "</turn", ">", "\n", ":", " ", *"bhen🙂\ufeff"]
 
     def noise():
         return "".join(chance.choices(marks, k=chance.randrange(9)))
@@ -87,3 +90,25 @@ def test_tied_repeated_and_missing_turns_are_all_kept(spark):
     turns = with_clashing_columns(spark.createDataFrame([*rows, (1, 0, None, None)], TURN))
     expected = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "z")]
     assert read_back(format_branches(as_reply_chains(turns))) == {(1, 1): (expected, "")}
+
+
+def test_the_mask_of_a_huge_conversation_is_read_in_linear_time(spark):
+    turns, text = 50_000, "ä" * 99
+    huge = spark.range(1).select(
+        F.repeat(F.concat(F.lit(text), F.col("id").cast("string")), turns).alias("formatted"),
+        F.transform(
+            F.sequence(F.col("id").cast("int"), F.lit(turns - 1)),
+            lambda turn: F.struct((100 * turn).alias("start"), F.lit(len(text)).alias("length")),
+        ).alias("spans"),
+    )
+    started = time.monotonic()
+    assert huge.select(read_masked("formatted", "spans")).first()[0] == text * turns
+    assert time.monotonic() - started < 30
+
+
+def test_invalid_bytes_do_not_shift_the_mask(spark):
+    rows = [(1, 0, "user", b"a\xf0b"), (1, 1, "assistant", b"\xffok")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text binary")
+    messages = as_reply_chains(turns.withColumn("text", F.col("text").cast("string")))
+    expected = [("user", "a\ufffdb"), ("assistant", "\ufffdok")]
+    assert read_back(format_branches(messages)) == {(1, 1): (expected, "\ufffdok")}
