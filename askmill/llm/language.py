@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 
 from askmill.llm.batches import map_text, struct_of
 from askmill.llm.sampling import SampleSize, draw_sample
-from askmill.llm.subwords import SubwordModel, Training, train
+from askmill.llm.subwords import SubwordModel, Training, pace_by_frequency, train
 
 UNDETERMINED = "und"
 
-_TRAINING = Training(lengths=(1, 2, 3, 4))
+_TRAINING = Training(lengths=(1, 2, 3, 4), pace=pace_by_frequency)
 _VERDICT = "struct<lang_pred: string, score: double, rejected: boolean>"
 
 

@@ -7,7 +7,7 @@ A word that was never seen, such as a misspelling, shares most vectors with the
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,6 +24,9 @@ BUCKET_BITS = 20
 # One model is trained without each fold, so every example has a prediction to calibrate on.
 FOLDS = 3
 
+# Every n-gram is taken to occur in this many more unmarked texts, so a few hits prove little.
+_DOUBT = 9
+
 _LINE_BREAK, _GAP = ord("\n"), ord(" ")
 
 
@@ -32,9 +35,12 @@ class Training:
     """The lengths of the n-grams, the size of an embedding and the schedule of the descent.
 
     A small sample gets more than ``epochs`` passes, so that at least ``min_steps`` steps are made.
+    ``pace`` gives each embedding a step size of its own. With one size for all, a few telling
+    words in a long text would drown in the common ones.
     """
 
     lengths: tuple[int, ...]
+    pace: Callable[[list[_Bag], np.ndarray, tuple[int, int]], np.ndarray]
     dimensions: int = 8
     epochs: int = 2
     min_steps: int = 2000
@@ -113,6 +119,34 @@ def train(sample: Sample, training: Training) -> tuple[SubwordModel, Reading]:
     return model, Reading(calibration.probabilities(logits, sizes), sizes, familiarity)
 
 
+def pace_by_frequency(bags: list[_Bag], classes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Fast for rare n-grams, and for those whose frequency the label explains.
+
+    This suits labels that colour a whole text, as its language does.
+    """
+    roots, totals = np.zeros(shape[::-1]), np.zeros(shape[0])
+    for (rows, shares, _), label in zip(bags, classes):
+        roots[label, rows] += np.sqrt(shares)
+        totals[rows] += shares
+    counts = np.maximum(np.bincount(classes, minlength=shape[1]), 1)
+    chance = roots.sum(axis=0) ** 2 / len(bags)
+    explained = ((roots**2 / counts[:, None]).sum(axis=0) - chance) / (totals - chance + 1e-12)
+    return explained**3 / (totals + 1e-12)
+
+
+def pace_by_markers(bags: list[_Bag], classes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Fast for n-grams that occur with the last label and hardly without it, however seldom.
+
+    This suits a label that any of many rare words can earn, and whose absence has no words.
+    """
+    is_marked, holders = classes == shape[1] - 1, np.zeros((2, shape[0]))
+    for bag, marked in zip(bags, is_marked):
+        holders[int(marked), bag.rows] += 1
+    by_chance = holders.sum(axis=0) * (1 - is_marked.mean())
+    missing = 1 - (holders[0] + _DOUBT) / (by_chance + _DOUBT)
+    return np.maximum(missing, 0) ** 4
+
+
 def _ngrams(text: str, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the line and the hash bucket of every n-gram inside a run of letters.
 
@@ -161,7 +195,7 @@ def _descend(
     if len(set(classes)) < 2:
         return embeddings, output, bias
 
-    pace = _pace(bags, classes, shape)
+    pace = _scaled(training.pace(bags, classes, shape), bags, classes)
     epochs = max(training.epochs, -(-training.min_steps // len(bags)))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for i, rate in zip(order, np.linspace(training.rate, 0, len(order), dtype=np.float32)):
@@ -181,22 +215,11 @@ def _descend(
     return embeddings, output, bias
 
 
-def _pace(bags: list[_Bag], classes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """A step size per embedding: large for rare n-grams, and for those that go with a label.
-
-    With one size for all, a few telling words in a long text would drown in the common ones.
-    """
-    roots, totals = np.zeros(shape[::-1]), np.zeros(shape[0])
-    for (rows, shares, _), label in zip(bags, classes):
-        roots[label, rows] += np.sqrt(shares)
-        totals[rows] += shares
-    counts = np.maximum(np.bincount(classes, minlength=shape[1]), 1)
-    chance = roots.sum(axis=0) ** 2 / len(bags)
-    explained = ((roots**2 / counts[:, None]).sum(axis=0) - chance) / (totals - chance + 1e-12)
-    pace = explained**3 / (totals + 1e-12)
+def _scaled(pace: np.ndarray, bags: list[_Bag], classes: np.ndarray) -> np.ndarray:
+    """The step sizes, scaled so that a step moves the mean of a typical text by about one."""
     reach = np.array([pace[rows] @ shares**2 for rows, shares, _ in bags])
     typical = max(np.median(reach[classes == label]) for label in set(classes))
-    return (pace / max(typical, 1e-30)).astype(np.float32)
+    return (pace / (typical or reach.max() or 1)).astype(np.float32)
 
 
 def _shared_with_others(bags: list[_Bag], num_rows: int) -> np.ndarray:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from askmill.llm.batches import map_text
 from askmill.llm.sampling import SampleSize, draw_sample
-from askmill.llm.subwords import SubwordModel, Training, train
+from askmill.llm.subwords import SubwordModel, Training, pace_by_markers, train
 
-_TRAINING = Training(lengths=(3, 4, 5), epochs=3, rate=4.0)
+_TRAINING = Training(lengths=(3, 4, 5, 6), pace=pace_by_markers, epochs=3, rate=16.0)
 
 
 @dataclass(frozen=True)

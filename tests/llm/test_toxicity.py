@@ -40,6 +40,22 @@ def test_unseen_misspellings_are_caught(spark, scorer):
     assert predictions(spark, scorer, texts) == [1] * len(texts)
 
 
+def test_rare_stems_are_learned_beside_common_insults(spark):
+    # Made-up stems that sound like the clean words, each with many endings.
+    stems = ["kalus", "mirap", "sutew", "ponih", "wahom", "netik"]
+
+    def rare(seed):
+        stem = stems[seed % len(stems)]
+        return f"{prose(seed, 150)} {' '.join(stem + ending for ending in words(-seed, 3))}"
+
+    toxic = [insulting(i, INSULTS) for i in range(60)] + [rare(i) for i in range(60, 90)]
+    texts = toxic + [prose(i, 150) for i in range(90, 700)]
+    labels = frame(spark, [(i, int(i < 90)) for i in range(700)], "doc_id", "toxic")
+    scorer = ToxicityScorer.fit(documents(spark, enumerate(texts)), labels)
+    assert sum(predictions(spark, scorer, [rare(i) for i in range(1000, 1100)])) >= 95
+    assert sum(predictions(spark, scorer, [prose(i, 150) for i in range(2000, 2100)])) == 0
+
+
 def test_the_end_of_a_long_text_counts(spark, scorer):
     clean = prose(1, 200_000)
     assert predictions(spark, scorer, [clean, f"{clean} {' '.join(INSULTS * 5000)}"]) == [0, 1]
