@@ -54,6 +54,7 @@ _BOILERPLATE_WORDS = _names(
     " adsbygoogle adbox topnav subnav sidenav side rail foot legal disclaimer teaser disqus"
 )
 _CONTENT_WORDS = _names("article main content post entry story")
+_OTHER_HEADERS = _BOILERPLATE_WORDS - {"header"} | {"site"}
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"""
@@ -99,6 +100,7 @@ class Box:
     link_chars: int = 0
     links: int = 0
     holds: set[str] = field(default_factory=set)
+    has_heading: bool = False
     in_article: bool = False
     is_dropped: bool = False
 
@@ -178,7 +180,9 @@ class Page:
     def _start(self, element: _Element, closes_itself: bool) -> None:
         if element.tag not in _TEXT_BOXES and element.tag not in _CONTAINERS:
             _, is_muted, is_link = self._top.inline[-1]
-            is_muted = is_muted or element.is_hidden or element.is_boilerplate
+            # In a listing, classes such as "comment" only colour the code.
+            is_furniture = element.is_boilerplate and not self._open["pre"]
+            is_muted = is_muted or element.is_hidden or is_furniture
             self._top.links += element.tag == "a"
             if not closes_itself:
                 self._top.inline.append((element.tag, is_muted, is_link or element.tag == "a"))
@@ -219,6 +223,7 @@ class Page:
         for box in reversed(self._boxes[1:]):
             if box.element.tag in ("h1", "main"):
                 box.holds.add(box.element.tag)
+            box.has_heading |= box.element.tag in _HEADINGS or box.element.tag == "th"
             box.is_dropped = _is_boilerplate(box, page_chars)
             if not box.is_dropped:
                 box.parent.weight += box.weight * (1 if box.element.tag in _TEXT_BOXES else _DECAY)
@@ -226,15 +231,16 @@ class Page:
                 box.parent.link_chars += box.link_chars
                 box.parent.links += box.links
                 box.parent.holds |= box.holds
+                box.parent.has_heading |= box.has_heading
         headers, has_headline = set(), "h1" in self._boxes[0].holds
         for box in self._boxes[1:]:
             # Where the site keeps the first-level heading to itself, an article opens with an h2.
             opens_parent = box.first_block == box.parent.first_block
             if box.element.tag == "h2" and opens_parent and not has_headline:
                 box.parent.holds.add("h2")
-            # Of an article's own header, only the headline belongs to the article.
-            beside_headline = box.parent in headers and "h1" not in box.holds
-            box.is_dropped = box.is_dropped or box.parent.is_dropped or beside_headline
+            # Of the header of an article, a section or a table, only the headings belong to it.
+            beside_heading = box.parent in headers and not box.has_heading
+            box.is_dropped = box.is_dropped or box.parent.is_dropped or beside_heading
             if box.parent in headers or _is_article_header(box, page_chars):
                 headers.add(box)
 
@@ -250,7 +256,7 @@ def _wraps_article(box: Box, page_chars: int) -> bool:
 
 
 def _is_article_header(box: Box, page_chars: int) -> bool:
-    heads_article = box.element.is_header and box.in_article and "h1" in box.holds
+    heads_article = box.element.is_header and box.in_article and box.has_heading
     return heads_article and not _wraps_article(box, page_chars)
 
 
@@ -296,7 +302,7 @@ def _element(tag: str, attributes: str) -> _Element:
             or values.get("aria-hidden") == "true"
             or bool(_INVISIBLE.search(values.get("style", "")))
         ),
-        is_header=tag == "header" or "header" in words,
+        is_header=(tag == "header" or "header" in words) and not words & _OTHER_HEADERS,
         is_boilerplate=tag in _FURNITURE or tag == "form" or bool(words & _BOILERPLATE_WORDS),
         bonus=2.0 if tag == "article" else 1.5 if tag == "main" or words & _CONTENT_WORDS else 1.0,
     )

@@ -52,6 +52,32 @@ def test_blocks_are_cleaned_and_none_is_lost():
     assert article(html) == "a &amp; <p> é🙂 1 < 2\nx\nx\nunbroken\na link\ntail\n1 2"
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<header><h2>kept</h2><p>By someone</p></header>",
+        "<section><header><div><h3>kept</h3></div><p>Yesterday</p></header></section>",
+        "<h2 class=section-header>kept</h2>",
+        "<table><tr class=header><th>kept</table>",
+        "<pre><code><span class=hl-comment>kept</span></code></pre>",
+    ],
+)
+def test_parts_of_an_article_that_are_named_like_furniture_stay(part):
+    assert article(f"<article>{part}{BODY}</article>") == f"kept\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<header class=site-header><h1>Site</h1></header>",
+        "<header role=banner><h2>Site</h2></header>",
+        "<div class=comments-header><h3>Two comments</h3></div>",
+    ],
+)
+def test_the_headers_of_furniture_go_even_inside_the_content(part):
+    assert article(f"<div id=content>{part}{BODY}</div>") == f"{FIRST}\n{SECOND}"
+
+
 @pytest.mark.parametrize("noise", ["<div>", "<b></i>", "<a x='", "<!--", "<p>", "<"])
 def test_hostile_pages_take_linear_time(noise):
     assert article(f"<article>kept</article>{noise * 100_000}")
