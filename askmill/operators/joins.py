@@ -31,6 +31,10 @@ MIN_HOT_ROWS = 1000
 
 FILTER_WORDS = 1 << 20
 
+# The hot slots that were found, by the plan that sought them and the size of its input.
+_measurements: dict[tuple[int, int], list[dict[str, int]]] = {}
+_MAX_MEASUREMENTS = 128
+
 
 def hash_slot(keys: Sequence[Column | str], slots: int) -> Column:
     """Which of ``slots`` counters the key belongs to. Null keys have a slot too."""
@@ -51,7 +55,7 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Find the hot keys in one pass over the key columns."""
+        """Find the hot keys in one pass over the key columns, unless that was done before."""
         spark = rows.sparkSession
         partitions = shuffle_partitions(spark)
         # Equal keys of different types hash differently, so both sides are hashed as these types.
@@ -61,7 +65,7 @@ class Salting:
         share = counts.agg(F.sum("count") / partitions).scalar()
         pieces = F.ceil(F.col("count") * PIECES_PER_PARTITION / share).alias("_pieces")
         is_hot = F.col("count") > F.greatest(share / 2, F.lit(MIN_HOT_ROWS))
-        hot = [row.asDict() for row in counts.where(is_hot).select("_slot", pieces).collect()]
+        hot = _collect_once(counts.where(is_hot).select("_slot", pieces), estimated_size(rows))
         listed = F.from_json(F.lit(json.dumps(hot)), "array<struct<_slot: long, _pieces: long>>")
         return cls(keys, slot, spark.range(0, 1, 1, 1).select(F.inline(listed)) if hot else None)
 
@@ -89,6 +93,16 @@ class Salting:
         )
 
 
+def _collect_once(hot_slots: DataFrame, input_bytes: int) -> list[dict[str, int]]:
+    """The rows of ``hot_slots``. An outdated answer can unbalance a join, but changes no row."""
+    identity = (hot_slots.semanticHash(), input_bytes)
+    if (found := _measurements.get(identity)) is None:
+        if len(_measurements) >= _MAX_MEASUREMENTS:
+            _measurements.clear()
+        found = _measurements[identity] = [row.asDict() for row in hot_slots.collect()]
+    return found
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

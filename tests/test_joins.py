@@ -1,5 +1,7 @@
 """The skew-proof join gives what a plain join gives, and spreads a hot key over the tasks."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,20 @@ def test_even_keys_are_not_salted(table, as_if_large):
     assert Salting.measure(table, ["key"]).pieces is None
 
 
+def test_a_table_is_measured_again_only_once_it_has_grown(spark, rows, tmp_path, as_if_large):
+    path, kind = str(tmp_path / "rows"), type(rows)
+
+    def passes_to_measure():
+        with mock.patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect:
+            assert Salting.measure(spark.read.parquet(path), ["key"]).pieces is not None
+        return collect.call_count
+
+    rows.write.parquet(path)
+    assert [passes_to_measure(), passes_to_measure()] == [1, 0]
+    rows.write.parquet(path, mode="append")
+    assert passes_to_measure() == 1
+
+
 def test_keys_of_different_widths_still_meet(rows, table, as_if_large):
     narrow = rows.withColumn("key", F.col("key").cast("int"))
     joined = lookup(narrow, table, "key", spread_by="id")
