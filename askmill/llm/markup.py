@@ -10,86 +10,53 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+from askmill.llm.tags import (
+    BREAKS,
+    CONTAINERS,
+    EMPTY,
+    ENDED_BY,
+    FURNITURE,
+    HEADINGS,
+    TEXT_BOXES,
+    Element,
+    element_of,
+    tokens,
+)
 
-def _names(words: str) -> frozenset[str]:
-    return frozenset(words.split())
+# A container passes this share of its weight on to the one around it.
+_DECAY = 0.6
 
+# The factors for holding a headline somewhere, and for being the very box that it heads.
+_HOLDS_HEADLINE, _IS_HEADED = 2.0, 4.0
 
-# HTML elements by the part that they play here. Any other element is inline text.
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_TEXT_BOXES = _HEADINGS | _names(
-    "p pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot tr th figure"
-    " figcaption details summary hgroup"
-)
-_FURNITURE = _names("nav header footer aside menu dialog")
-_CONTAINERS = _FURNITURE | _names("article main section div center td form fieldset")
-_UNREAD = _names("script style title textarea noscript noframes iframe template")
-_CONTROLS = _names("button select label svg object canvas audio video")
-_EMPTY = _names("html head body area base col embed img input link meta param source track wbr")
-_BREAKS = _names("br hr")
-
-# The open elements that a start tag ends, besides a paragraph or heading.
-_ENDED_BY = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-
-# Words in a class, id or role that speak against the article, and for it.
-_BOILERPLATE_WORDS = _names(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner"
-    " nav navbar navigation menu menubar toolbar topbar breadcrumb breadcrumbs pagination pager"
-    " header masthead footer contentinfo copyright sidebar aside complementary widget related"
-    " recommended share sharing social cookie cookies consent gdpr notice alert popup modal dialog"
-    " newsletter subscribe signup login search comment comments reply replies respond discussion"
-    " adsbygoogle adbox topnav subnav sidenav side rail foot legal disclaimer teaser disqus"
-)
-_CONTENT_WORDS = _names("article main content post entry story")
-_OTHER_HEADERS = _BOILERPLATE_WORDS - {"header"} | {"site"}
+_SENTENCE_ENDS = tuple(".!?…。\"”»")
 
-_TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
-    re.DOTALL,
+# Headings over reader comments and teasers, in English, French, German and Spanish.
+_AFTERWORD = re.compile(
+    r"(?:\d+ |no |readers?'? )?(?:comments?|responses|replies|commentaires?|kommentare?"
+    r"|comentarios?)(?: ?\(\d+\))?:?|leave a (?:reply|comment)|related (?:posts|articles|stories)",
+    re.IGNORECASE,
 )
-_END_OF = {name: re.compile(rf"</{name}\b[^>]*+>?", re.IGNORECASE) for name in _UNREAD}
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*")
-# Classes that describe a state or a subject, and the serial numbers in others, vary within a site.
-_PASSING_CLASS = re.compile(r"(?<![^\s_-])(?:has|is|no|with|tag|category)[-_]\S*")
-_SERIAL_NUMBER = re.compile(r"[-_]\d+\b|\d{3,}")
-
-# A container passes this share of its weight on to the one around it.
-_DECAY = 0.6
 
 
-class _Element(NamedTuple):
-    """What a start tag says: its generalised ``step``, its classes as written, and its hints."""
+class _Totals(NamedTuple):
+    """The unlinked text of a page, and what lies outside everything named like boilerplate."""
 
-    tag: str
-    step: str
-    written: str
-    is_hidden: bool
-    is_header: bool
-    is_boilerplate: bool
-    bonus: float
+    chars: int
+    plain_chars: int
+    has_plain_headline: bool
 
 
 @dataclass(eq=False, slots=True)
 class Box:
     """A block element. ``path`` hashes the steps from the root, and counts include children."""
 
-    element: _Element
+    element: Element
     parent: Box | None
     path: int
     inline: list[tuple[str, bool, bool]]
@@ -99,47 +66,64 @@ class Box:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    paragraphs: int = 0
+    bonus: float | None = None
     holds: set[str] = field(default_factory=set)
+    has_boxes: bool = False
     has_heading: bool = False
     in_article: bool = False
+    in_boilerplate: bool = False
+    is_response: bool = False
     is_dropped: bool = False
 
     @property
     def score(self) -> float:
         """Nearby text outside links, raised for an article's markup and for the headline."""
-        return self.weight * self.element.bonus * (2 if self.holds & _HEADINGS else 1)
+        usual = self.element.bonus * (_HOLDS_HEADLINE if self.holds & HEADINGS else 1)
+        return self.weight * (self.bonus or usual)
 
     @property
     def steps(self) -> str:
-        steps, box = [], self
+        return " > ".join(reversed([box.element.step for box in self.upwards()]))
+
+    @property
+    def is_text(self) -> bool:
+        """Whether it is part of its container's own text. Some sites write paragraphs as divs."""
+        is_bare = self.element.step == "div" and not self.has_boxes
+        return self.element.tag in TEXT_BOXES or is_bare and self.parent.parent is not None
+
+    def upwards(self) -> Iterator[Box]:
+        """This box and those around it."""
+        box = self
         while box:
-            steps.append(box.element.step)
+            yield box
             box = box.parent
-        return " > ".join(reversed(steps))
 
 
 class Page:
     """The ``containers`` of a page that might be its article, in page order."""
 
     def __init__(self, html: str):
-        self._top = Box(_element("body", ""), None, 0, [("", False, False)], 0)
+        self._top = Box(element_of("body", ""), None, 0, [("", False, False)], 0)
         self._boxes, self._open = [self._top], Counter()
         self._blocks: list[tuple[Box, str]] = []
         self._pending: list[str] = []
         self._pending_links = 0
-        for text, is_end, tag, attributes in _tokens(html):
+        self._article_has_begun = False
+        for text, is_end, tag, attributes in tokens(html):
             if text:
                 self._add_text(unescape(text))
-            if tag in _BREAKS:
+            if tag in BREAKS:
                 self._end_block()
             elif is_end:
                 self._close(tag)
-            elif tag not in _EMPTY:
-                self._start(_element(tag, attributes), attributes.endswith("/"))
+            elif tag not in EMPTY:
+                self._start(element_of(tag, attributes), attributes.endswith("/"))
         self._end_block()
         self._weigh()
+        self._favour_headed_box()
         self.containers = [
-            box for box in self._boxes if box.element.tag not in _TEXT_BOXES and not box.is_dropped
+            box for box in self._boxes if box.element.tag not in TEXT_BOXES and not box.is_dropped
         ]
 
     def best(self) -> Box | None:
@@ -150,12 +134,14 @@ class Page:
         """The blocks of a container without its boilerplate, one per line.
 
         An article may come in several parts, so containers with the same path and name count too.
+        Only an ``article`` element with the headline is complete in itself.
         """
         is_named = box.element.written or box.element.tag in ("article", "section")
+        is_part = is_named and not (box.element.tag == "article" and "h1" in box.holds)
         parts = [
             other
             for other in self.containers
-            if other is box or is_named and (other.path, other.element) == (box.path, box.element)
+            if other is box or is_part and (other.path, other.element) == (box.path, box.element)
         ]
         runs = (self._blocks[part.first_block : part.end_block] for part in parts)
         return "\n".join(text for run in runs for owner, text in run if not owner.is_dropped)
@@ -174,27 +160,37 @@ class Page:
             self._blocks.append((self._top, text))
             self._top.chars += len(text)
             self._top.link_chars += linked
-            self._top.weight += len(text) - 0.9 * linked
+            self._top.weight += _weight(len(text), linked)
+            if text.endswith(_SENTENCE_ENDS) and self._top.element.tag not in HEADINGS:
+                self._top.paragraphs += 1
+                self._article_has_begun |= not self._open["header"]
         self._pending, self._pending_links = [], 0
 
-    def _start(self, element: _Element, closes_itself: bool) -> None:
-        if element.tag not in _TEXT_BOXES and element.tag not in _CONTAINERS:
+    def _start(self, element: Element, closes_itself: bool) -> None:
+        if element.tag not in TEXT_BOXES and element.tag not in CONTAINERS:
             _, is_muted, is_link = self._top.inline[-1]
             # In a listing, classes such as "comment" only colour the code.
             is_furniture = element.is_boilerplate and not self._open["pre"]
-            is_muted = is_muted or element.is_hidden or is_furniture
+            names_site = element.is_home_link and self._open["h1"] and not self._top.in_article
+            is_muted = is_muted or element.is_hidden or is_furniture or bool(names_site)
             self._top.links += element.tag == "a"
             if not closes_itself:
                 self._top.inline.append((element.tag, is_muted, is_link or element.tag == "a"))
             return
         self._end_block()
-        ended = _ENDED_BY.get(element.tag, ())
-        while (tag := self._top.element.tag) == "p" or tag in _HEADINGS or tag in ended:
+        ended = ENDED_BY.get(element.tag, ())
+        while (tag := self._top.element.tag) == "p" or tag in HEADINGS or tag in ended:
             self._pop()
         parent, around = self._top, ("", *self._top.inline[-1][1:])
         path = xxh3_64_intdigest(element.step.encode(), parent.path) >> 1
         self._top = Box(element, parent, path, [around], len(self._blocks))
         self._top.in_article = parent.in_article or element.bonus > 1
+        self._top.in_boilerplate = parent.in_boilerplate or element.is_boilerplate
+        parent.has_boxes = True
+        if element.tag == "article":
+            # By the HTML standard, an article inside the text of another is a response to it.
+            self._article_has_begun &= self._open["article"] > 0
+            self._top.is_response = self._article_has_begun and not element.names_article
         self._boxes.append(self._top)
         self._open[element.tag] += 1
 
@@ -219,17 +215,23 @@ class Page:
 
     def _weigh(self) -> None:
         """Add up the boxes from the inside out, and drop the boilerplate from the outside in."""
-        page_chars = sum(box.chars - box.link_chars for box in self._boxes)
+        plain = [box for box in self._boxes if not box.in_boilerplate]
+        totals = _Totals(
+            sum(box.chars - box.link_chars for box in self._boxes),
+            sum(box.chars - box.link_chars for box in plain),
+            any(map(_is_headline, plain)),
+        )
         for box in reversed(self._boxes[1:]):
-            if box.element.tag in ("h1", "main"):
+            if box.element.tag in ("main", "article") or _is_headline(box):
                 box.holds.add(box.element.tag)
-            box.has_heading |= box.element.tag in _HEADINGS or box.element.tag == "th"
-            box.is_dropped = _is_boilerplate(box, page_chars)
+            box.has_heading |= box.element.tag in HEADINGS or box.element.tag == "th"
+            box.is_dropped = _is_boilerplate(box, totals) or self._is_afterword(box)
             if not box.is_dropped:
-                box.parent.weight += box.weight * (1 if box.element.tag in _TEXT_BOXES else _DECAY)
+                box.parent.weight += box.weight * (1 if box.is_text else _DECAY)
                 box.parent.chars += box.chars
                 box.parent.link_chars += box.link_chars
                 box.parent.links += box.links
+                box.parent.paragraphs += box.paragraphs
                 box.parent.holds |= box.holds
                 box.parent.has_heading |= box.has_heading
         headers, has_headline = set(), "h1" in self._boxes[0].holds
@@ -241,68 +243,78 @@ class Page:
             # Of the header of an article, a section or a table, only the headings belong to it.
             beside_heading = box.parent in headers and not box.has_heading
             box.is_dropped = box.is_dropped or box.parent.is_dropped or beside_heading
-            if box.parent in headers or _is_article_header(box, page_chars):
+            if box.parent in headers or _is_article_header(box, totals):
                 headers.add(box)
 
+    def _is_afterword(self, box: Box) -> bool:
+        """Whether a container has comments or teasers, going by its place or its own heading."""
+        if box.element.tag in TEXT_BOXES or not box.chars or "h1" in box.holds:
+            return False
+        owner, text = self._blocks[box.first_block]
+        if owner.element.tag not in HEADINGS or not _AFTERWORD.fullmatch(text):
+            return box.is_response
+        # A tutorial may well have a section that is called just "Comments".
+        return not (box.in_article and text.isalpha() and box.chars > len(text))
+
+    def _favour_headed_box(self) -> None:
+        """Raise the container that the headline heads above the layout around it."""
+        headlines = [box for box in self._boxes if _is_headline(box) and not box.is_dropped]
+        headline = max(headlines, key=lambda box: box.in_article, default=None)
+        if not headline or not (headed := _headed_by(headline)):
+            return
+        for box in headed.upwards():
+            box.bonus = 1.0
+        headed.bonus = headed.element.bonus * _IS_HEADED
+        if headed.element.tag == "article" or headed.element.names_article:
+            # All that is marked as the article belongs to it, however deeply it is wrapped.
+            headed.weight = _weight(headed.chars, headed.link_chars)
+
 
 def _score(box: Box) -> float:
     return box.score
 
 
-def _wraps_article(box: Box, page_chars: int) -> bool:
+def _weight(chars: int, link_chars: int) -> float:
+    return chars - 0.9 * link_chars
+
+
+def _is_headline(box: Box) -> bool:
+    return box.element.tag == "h1" and box.chars > 0
+
+
+def _headed_by(headline: Box) -> Box | None:
+    """The ``article`` around a headline, or else the nearest container with prose.
+
+    A single paragraph decides nothing, as it may be the summary above a body that stands apart.
+    """
+    around = [box for box in headline.upwards() if box.element.tag in CONTAINERS]
+    if article := next((box for box in around if box.element.tag == "article"), None):
+        return article
+    nearest = [box for box in around if box.paragraphs][:2]
+    if not nearest or nearest[0].paragraphs < 2:
+        return None
+    return max(nearest, key=lambda box: box.element.names_article)
+
+
+def _wraps_article(box: Box, page: _Totals) -> bool:
     """Layouts put whole pages inside a form, or inside a class that is named after a sidebar."""
-    has_most_text = box.element.tag not in _FURNITURE and 2 * box.chars > page_chars
-    return "main" in box.holds or "h1" in box.holds and has_most_text
+    if "main" in box.holds or box.element.tag == "form" and "article" in box.holds:
+        return True
+    if "h1" not in box.holds or box.element.tag in FURNITURE:
+        return False
+    has_only_headline = not page.has_plain_headline and not box.element.is_masthead
+    return 2 * box.chars > page.chars or has_only_headline and box.chars > page.plain_chars
 
 
-def _is_article_header(box: Box, page_chars: int) -> bool:
+def _is_article_header(box: Box, page: _Totals) -> bool:
     heads_article = box.element.is_header and box.in_article and box.has_heading
-    return heads_article and not _wraps_article(box, page_chars)
+    return heads_article and not _wraps_article(box, page)
 
 
-def _is_boilerplate(box: Box, page_chars: int) -> bool:
+def _is_boilerplate(box: Box, page: _Totals) -> bool:
     if box.element.is_hidden:
         return True
     if box.element.is_boilerplate:
-        return not _wraps_article(box, page_chars) and not _is_article_header(box, page_chars)
-    is_link_list = box.links > 1 and box.link_chars > 0.6 * box.chars and not box.holds
+        return not _wraps_article(box, page) and not _is_article_header(box, page)
+    is_link_list = box.links > 1 and box.link_chars > 0.6 * box.chars and box.holds <= {"article"}
     return is_link_list and box.element.tag in ("div", "section", "td", "ul", "ol")
-
-
-def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
-    """The text before each tag, whether that is an end tag, its name and its attributes."""
-    position = 0
-    while match := _TAG.search(html, position):
-        text, position = html[position : match.start()], match.end()
-        slash, tag, attributes = match.groups("")
-        tag = tag.lower()
-        if tag in _UNREAD and not slash and not attributes.endswith("/"):
-            end = _END_OF[tag].search(html, position)
-            position = end.end() if end else len(html)
-        yield text, bool(slash) or not tag or tag in _UNREAD, tag, attributes
-    yield html[position:], True, "", ""
-
-
-@lru_cache(maxsize=1024)
-def _element(tag: str, attributes: str) -> _Element:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes, name = _PASSING_CLASS.sub("", values.get("class", "")), values.get("id", "")
-    hints = f"{classes} {name} {values.get('role', '')} {values.get('itemprop', '')}"
-    # The id of a heading or an anchor is usually made from its text, and so is no hint.
-    words = {word.lower() for word in _WORD.findall(hints if tag in _CONTAINERS else classes)}
-    general = sorted(set(_SERIAL_NUMBER.sub("", classes).split()))
-    suffix = "".join(f".{each}" for each in general) or name and f"#{_SERIAL_NUMBER.sub('', name)}"
-    return _Element(
-        tag=tag,
-        step=tag + suffix,
-        written=values.get("class", ""),
-        is_hidden=(
-            tag in _CONTROLS
-            or "hidden" in values
-            or values.get("aria-hidden") == "true"
-            or bool(_INVISIBLE.search(values.get("style", "")))
-        ),
-        is_header=(tag == "header" or "header" in words) and not words & _OTHER_HEADERS,
-        is_boilerplate=tag in _FURNITURE or tag == "form" or bool(words & _BOILERPLATE_WORDS),
-        bonus=2.0 if tag == "article" else 1.5 if tag == "main" or words & _CONTENT_WORDS else 1.0,
-    )

@@ -13,6 +13,8 @@ PAGES = "page_id long, url string, html string"
 
 FIRST, SECOND, NOISE = prose(1, 40), prose(2, 30), prose(3, 25)
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+HEADED = f"<h1>Title</h1>{BODY}"
+CHATTER = f"<p>{NOISE}</p>" * 6
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/b'>About us</a></ul>"
 
 LAYOUTS = [
@@ -44,6 +46,55 @@ def test_the_article_is_found_in_any_layout(html):
     assert article(html) == f"Title\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article class='post comments-open'>{HEADED}</article><div id=comments>{CHATTER}</div>",
+        f"<div class=layout-sidebar><article>{HEADED}</article><aside>{CHATTER}</aside></div>",
+        f"<form><div class=content>{HEADED}</div><div class=comments>{CHATTER}</div></form>",
+        f"<form><article><h2>Title</h2>{BODY}</article></form>",
+    ],
+    ids=["state class", "layout class", "form", "form without h1"],
+)
+def test_a_short_article_survives_a_wrapper_that_looks_like_boilerplate(html):
+    assert article(html) == f"Title\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<main><div class=k>{HEADED}</div><div class=q>{CHATTER}</div></main>",
+        f"<main><article>{HEADED}</article><article>{CHATTER}</article></main>",
+        f"<article>{HEADED}<section><h3>Comments</h3><article>{CHATTER}</article></section>",
+        f"<article>{HEADED}<div class=q><h3>6 comments</h3>{CHATTER}</div></article>",
+        f"<div class=k>{HEADED}</div><div class=q><h3>Kommentare</h3>{CHATTER * 9}</div>",
+        f"<div><h1><a href='/'>Site</a></h1></div><div class=k><h2>Title</h2>{BODY}</div>{NOISE}",
+    ],
+    ids=["beside", "sibling article", "nested article", "counted", "far longer", "site name"],
+)
+def test_comments_and_furniture_go_even_if_no_class_names_them(html):
+    assert article(html) == f"Title\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article><h1>Title</h1><div><div><div><div class=entry-content>{BODY}</article>",
+        f"<div class=k><h1>Title</h1><div class=entry-content>{BODY}</div></div>",
+        f"<div class=k><div class=a><h1>Title</h1><p>{FIRST}</div><div class=b><p>{SECOND}</div>",
+        f"<div class=k><div>Title</div><div>{FIRST}<br>{SECOND}</div></div>",
+    ],
+    ids=["deep body", "named body", "summary apart", "divs as paragraphs"],
+)
+def test_the_headline_stays_with_a_body_in_another_box(html):
+    assert article(html) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_a_section_about_comments_is_part_of_the_article():
+    html = f"<article><h1>Title</h1><p>{FIRST}<section><h2>Comments</h2><p>{SECOND}</article>"
+    assert article(html) == f"Title\n{FIRST}\nComments\n{SECOND}"
+
+
 def test_blocks_are_cleaned_and_none_is_lost():
     html = (
         "<article><p> a&nbsp;&amp;amp;\n\t&lt;p&gt; &#233;&#x1F642; 1 < 2 </p><p> </p><p>x</p><p>x"
