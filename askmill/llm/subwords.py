@@ -25,7 +25,7 @@ BUCKET_BITS = 20
 FOLDS = 3
 
 # Every n-gram is taken to occur in this many more unmarked texts, so a few hits prove little.
-_DOUBT = 9
+_DOUBT = 4
 
 _LINE_BREAK, _GAP = ord("\n"), ord(" ")
 
@@ -37,6 +37,9 @@ class Training:
     A small sample gets more than ``epochs`` passes, so that at least ``min_steps`` steps are made.
     ``pace`` gives each embedding a step size of its own. With one size for all, a few telling
     words in a long text would drown in the common ones.
+
+    For the same reason the softmax may be sharper for longer texts. With ``half_trust`` n-grams it
+    is half as sharp as it gets; with the default, length makes no difference to the descent.
     """
 
     lengths: tuple[int, ...]
@@ -45,6 +48,13 @@ class Training:
     epochs: int = 2
     min_steps: int = 2000
     rate: float = 1.0
+    half_trust: int = 0
+
+    def sharpness(self, bags: list[_Bag]) -> np.ndarray:
+        """The factor on the mean of each text, which is 1 for a typical one."""
+        sizes = np.array([max(bag.size, 1) for bag in bags], np.float32)
+        trust = sizes / (sizes + self.half_trust)
+        return trust / np.median(trust)
 
 
 class Reading(NamedTuple):
@@ -195,11 +205,12 @@ def _descend(
     if len(set(classes)) < 2:
         return embeddings, output, bias
 
-    pace = _scaled(training.pace(bags, classes, shape), bags, classes)
+    sharpness = training.sharpness(bags)
+    pace = _scaled(training.pace(bags, classes, shape), bags, sharpness, classes)
     epochs = max(training.epochs, -(-training.min_steps // len(bags)))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for i, rate in zip(order, np.linspace(training.rate, 0, len(order), dtype=np.float32)):
-        rows, shares, _ = bags[i]
+        rows, shares = bags[i].rows, bags[i].shares * sharpness[i]
         vectors = embeddings.take(rows, axis=0)
         mean = shares @ vectors
         error = softmax(mean @ output + bias)
@@ -212,12 +223,15 @@ def _descend(
         embeddings[rows] = vectors - np.outer(moves, output @ error)
         output -= np.outer(mean, error) * (rate / max(mean @ mean, 1) / 10)
         bias -= error * (rate / 10)
-    return embeddings, output, bias
+    # Calibration would scale the bias by length too, so its own shifts take the bias's place.
+    return embeddings, output, np.zeros_like(bias) if training.half_trust else bias
 
 
-def _scaled(pace: np.ndarray, bags: list[_Bag], classes: np.ndarray) -> np.ndarray:
+def _scaled(
+    pace: np.ndarray, bags: list[_Bag], sharpness: np.ndarray, classes: np.ndarray
+) -> np.ndarray:
     """The step sizes, scaled so that a step moves the mean of a typical text by about one."""
-    reach = np.array([pace[rows] @ shares**2 for rows, shares, _ in bags])
+    reach = np.array([pace[rows] @ shares**2 for rows, shares, _ in bags]) * sharpness**2
     typical = max(np.median(reach[classes == label]) for label in set(classes))
     return (pace / (typical or reach.max() or 1)).astype(np.float32)
 

@@ -13,7 +13,8 @@ from askmill.llm.batches import map_text
 from askmill.llm.sampling import SampleSize, draw_sample
 from askmill.llm.subwords import SubwordModel, Training, pace_by_markers, train
 
-_TRAINING = Training(lengths=(3, 4, 5, 6), pace=pace_by_markers, epochs=3, rate=16.0)
+# A few insults make a text toxic whether it has twenty words or two thousand.
+_TRAINING = Training((3, 4, 5, 6), pace_by_markers, epochs=3, rate=4.0, half_trust=30_000)
 
 
 @dataclass(frozen=True)

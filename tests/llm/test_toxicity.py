@@ -56,6 +56,20 @@ def test_rare_stems_are_learned_beside_common_insults(spark):
     assert sum(predictions(spark, scorer, [prose(i, 150) for i in range(2000, 2100)])) == 0
 
 
+def test_a_few_insults_are_caught_in_texts_of_any_length(spark):
+    def text(seed, is_toxic):
+        chance = random.Random(seed)
+        insults = chance.choices(INSULTS, k=3 if is_toxic else int(chance.random() < 0.03))
+        return " ".join([prose(seed, chance.choice([8, 30, 100, 300, 1500])), *insults])
+
+    # One rude word alone is not labelled toxic, although it fills more of a short text.
+    labels = frame(spark, [(i, int(i % 5 == 0)) for i in range(800)], "doc_id", "toxic")
+    docs = documents(spark, [(i, text(i, i % 5 == 0)) for i in range(800)])
+    unseen = [text(i, i < 1100) for i in range(1000, 1300)]
+    found = predictions(spark, ToxicityScorer.fit(docs, labels), unseen)
+    assert sum(found[:100]) >= 97 and sum(found[100:]) <= 2
+
+
 def test_the_end_of_a_long_text_counts(spark, scorer):
     clean = prose(1, 200_000)
     assert predictions(spark, scorer, [clean, f"{clean} {' '.join(INSULTS * 5000)}"]) == [0, 1]
