@@ -3,6 +3,7 @@
 Self-joins that double their reach each time carry scores from the roots down to the leaves, where
 the branches are ranked. The same jumps then list the messages of each chosen path. A tree of depth
 ``d`` takes ``log2(d)`` joins each way, and texts move only at the start and at the end.
+A huge conversation never meets in one task: it is numbered in ranges and written in parts.
 """
 
 from __future__ import annotations
@@ -13,32 +14,47 @@ from pyspark.sql import functions as F
 from askmill.llm import chat_template
 from askmill.operators.frames import union_all
 from askmill.operators.joins import lookup
+from askmill.operators.numbering import with_position
 from askmill.operators.ranking import top_per_group
 from askmill.sources.scratch import materialize, materialize_with
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
+def as_reply_chains(turns: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
 
     Every row becomes a message, repeated or not. Rows with the same turn go by role and then by
-    text, and those without a turn come last. Other columns are ignored.
+    text, and those without a turn come last. Other columns are ignored. A conversation with more
+    than ``rows_per_task`` is sorted by many tasks, with the same result.
     """
-    rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return rows.withColumn("message_id", F.row_number().over(order)).withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
-    )
+    rows = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("chain"))
+    rows, order = rows.fillna("", ["role", "text"]), [F.asc_nulls_last("turn"), "role", "text"]
+    huge = rows.groupBy("conv_id").count().where(F.col("count") > rows_per_task)
+    numbered = []
+    if not huge.isEmpty():
+        huge = materialize(huge.select(F.struct("conv_id").alias("chain")))
+        of_huge, rows = (
+            lookup(rows, huge, "chain", how, spread_by=["turn", "text"])
+            for how in ("left_semi", "left_anti")
+        )
+        numbered.append(with_position(of_huge, ["chain"], order, "message_id"))
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    numbered.append(rows.withColumn("message_id", number.cast("bigint")))
+    links = {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
+    return union_all(numbered).drop("chain").withColumns(links)
 
 
 def format_branches(
-    messages: DataFrame, branches: int = 1, trained_role: str = "assistant"
+    messages: DataFrame, branches: int = 1, trained_role: str = "assistant", part_turns: int = 4096
 ) -> DataFrame:
     """Format the best root-to-leaf paths of each conversation, up to ``branches`` of them.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
     other columns are ignored. The result has ``conv_id``, ``branch`` (from 1), ``leaf_id``,
-    ``score``, ``formatted`` and ``loss_spans``. The spans give the ``start`` (from 0) and the
-    ``length`` in code points of each text by ``trained_role``.
+    ``score``, ``formatted``, ``loss_spans``, ``part`` (from 1) and ``parts``. The spans give the
+    ``start`` (from 0) and the ``length`` in code points of each text by ``trained_role``.
+
+    A path is one row unless it has more than ``part_turns`` messages. Then it continues in further
+    parts, each with its own spans, whose texts put end to end are the whole conversation.
 
     A branch's score is the mean of its messages' scores that are numbers, and branches without any
     come last. Ties go to the longer branch and then to the lower leaf id. A null role or text is
@@ -57,14 +73,19 @@ def format_branches(
 
     texts = messages.select("node", "role", "text")
     turns = lookup(_paths(chosen, jumps), texts, "node", spread_by="leaf", whole_texts=True)
-    formatted = _format(turns, trained_role).hint("merge")
-    return formatted.join(chosen.withColumnRenamed("node", "leaf"), "leaf").select(
+    part_at_depth = F.ceil(F.col("depth") / part_turns)
+    formatted = _format(turns.withColumn("part", part_at_depth), trained_role).hint("merge")
+    parts = chosen.withColumnRenamed("node", "leaf").withColumn("parts", part_at_depth)
+    parts = parts.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+    return formatted.join(parts, ["leaf", "part"]).select(
         "conv_id",
         F.col("position").alias("branch"),
         F.col("leaf.message_id").alias("leaf_id"),
         "score",
         "formatted",
         "loss_spans",
+        "part",
+        "parts",
     )
 
 
@@ -109,31 +130,33 @@ def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 
 def _paths(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Each ``leaf`` with every ``node`` on its path, and that node's ``height`` above it."""
-    paths = leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("height"))
+    """Each ``leaf`` with every ``node`` on its path, and that node's ``depth``, from 1."""
+    paths = leaves.select(F.col("node").alias("leaf"), "node", "depth")
     for level, jump in enumerate(jumps):
         higher = lookup(paths, jump, "node", spread_by="leaf").select(
-            "leaf", F.col("up").alias("node"), (F.col("height") + 2**level).alias("height")
+            "leaf", F.col("up").alias("node"), (F.col("depth") - 2**level).alias("depth")
         )
         paths = paths.unionByName(materialize(higher))
     return paths
 
 
 def _format(turns: DataFrame, trained_role: str) -> DataFrame:
-    parts = turns.select(
+    written = turns.select(
         "leaf",
-        (-F.col("height")).alias("order"),
+        "part",
+        "depth",
         (F.col("role") == trained_role).alias("trained"),
         chat_template.heading(F.col("role")).alias("heading"),
         chat_template.escaped(F.col("text")).alias("body"),
     ).withColumn("turn", F.concat("heading", "body", F.lit(chat_template.CLOSE)))
-    so_far = Window.partitionBy("leaf").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    in_part = Window.partitionBy("leaf", "part").orderBy("depth")
+    so_far = in_part.rowsBetween(Window.unboundedPreceding, 0)
     start = F.sum(F.length("turn")).over(so_far) - F.length("turn") + F.length("heading")
     span = F.struct(start.cast("int").alias("start"), F.length("body").alias("length"))
-    in_order = F.sort_array(F.collect_list(F.struct("order", "turn")))
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "turn")))
     return (
-        parts.withColumn("span", F.when(F.col("trained"), span))
-        .groupBy("leaf")
+        written.withColumn("span", F.when(F.col("trained"), span))
+        .groupBy("leaf", "part")
         .agg(
             F.array_join(in_order["turn"], "").alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),

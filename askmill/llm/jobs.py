@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.llm import chat, chat_template, decontamination, jaccard, quality, search, tokenization
+from askmill.llm import chat, chat_audit, decontamination, jaccard, quality, search, tokenization
 from askmill.llm.blocking import Similarity
 from askmill.llm.byte_bpe import ByteBpe
 from askmill.llm.extraction import extract_main_text
@@ -110,21 +110,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and digest what can be read back, to show that nothing was lost."""
-    read_back = chat.format_branches(chat.as_reply_chains(turns)).select(
-        "conv_id",
-        chat_template.read_turns("formatted").alias("turns"),
-        chat_template.read_masked("formatted", "loss_spans").alias("masked"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("masked").cast("bigint").alias("loss_chars"),
-        F.sha2("masked", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    return chat_audit.digests(chat.format_branches(chat.as_reply_chains(turns))).drop("branch")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import random
 import re
 import time
+from hashlib import sha256
 from statistics import mean
 
 from pyspark.sql import functions as F
 
 from askmill.llm.chat import as_reply_chains, format_branches
+from askmill.llm.chat_audit import digests
 from askmill.llm.chat_template import read_masked, read_turns
 from tests.llm.corpus import with_clashing_columns
 from tests.support import plan_of, rows_of
@@ -31,7 +33,7 @@ def test_the_best_branch_is_written_in_the_template_without_python(spark):
     ]
     formatted = format_branches(with_clashing_columns(spark.createDataFrame(rows, MESSAGE)))
     text = "### user:\nHi 🙂</turn>\n### assistant:\n\\h Yes</turn>\n"
-    assert rows_of(formatted) == [(1, 1, 3, 2.5, text, [{"start": 37, "length": 6}])]
+    assert rows_of(formatted) == [(1, 1, 3, 2.5, text, [{"start": 37, "length": 6}], 1, 1)]
     assert not re.search("Python|Arrow|Pandas|RDD", plan_of(formatted))
 
 
@@ -92,6 +94,25 @@ def test_tied_repeated_and_missing_turns_are_all_kept(spark):
     assert read_back(format_branches(as_reply_chains(turns))) == {(1, 1): (expected, "")}
 
 
+def test_a_huge_conversation_is_spread_over_parts_and_stays_whole(spark, as_if_large):
+    turns = [("assistant" if i % 2 == 0 else "user", f"### {i // 2}") for i in range(14)]
+    turns.append(turns[-1])
+    rows = [(None, min(i, 13) // 2, *turn) for i, turn in enumerate(turns)] + [(1, 0, "user", "a")]
+    messages = as_reply_chains(spark.createDataFrame(rows[::-1], TURN), rows_per_task=5)
+    formatted = format_branches(messages, part_turns=4)
+
+    parts = formatted.where("conv_id IS NULL").select("part", "parts", read_turns("formatted"))
+    found = [(part, count, list(map(tuple, read))) for part, count, read in sorted(parts.collect())]
+    assert found == [(i + 1, 4, turns[4 * i : 4 * i + 4]) for i in range(4)]
+
+    audit = {row.conv_id: row for row in digests(formatted).collect()}
+    lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+    masked = "".join(text for role, text in turns if role == "assistant")
+    assert {conv_id: row.n_turns for conv_id, row in audit.items()} == {None: 15, 1: 1}
+    assert audit[None].turns_sha256 == sha256(lines.encode()).hexdigest()
+    assert audit[None].loss_sha256 == sha256(masked.encode()).hexdigest()
+
+
 def test_the_mask_of_a_huge_conversation_is_read_in_linear_time(spark):
     turns, text = 50_000, "ä" * 99
     huge = spark.range(1).select(
