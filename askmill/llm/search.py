@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,10 @@ from askmill.sources.scratch import materialize_with
 _ROUNDING = 1e-6
 
 _FIRST_BATCH = 32
+
+# Number types, fastest first, and the size below which their sums of integers are exact.
+_EXACT_BELOW = {np.float32: 2.0**24, np.float64: 2.0**53, np.int64: 2.0**63, object: np.inf}
+
 _HIT = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -110,8 +114,10 @@ class PivotTable:
     """The rows of one shard. ``evaluated`` counts the inner products that searches have needed."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, to_pivots: np.ndarray):
-        self._ids, self._vectors, self._table = ids, vectors, to_pivots.T.copy()
+        self._ids, self._table = ids, to_pivots.T.copy()
+        self._gaps = np.empty_like(self._table)
         self._squares, self._radius = _squared_lengths(vectors), to_pivots.max(axis=1).astype(float)
+        self._converted = cache(vectors.astype)
         self.evaluated = 0
 
     def search(
@@ -119,22 +125,26 @@ class PivotTable:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` rows, in order."""
         squares = self._squares + _squared_lengths(query)
-        nearest = np.abs(self._table - to_pivots[:, None]).max(axis=0)
+        gaps = np.subtract(self._table, to_pivots[:, None], out=self._gaps)
+        nearest = np.abs(gaps, out=gaps).max(axis=0)
         nearest = np.maximum(nearest - _ROUNDING * (self._radius + to_pivots.max()), 0)
         bounds = (squares * (1 + _ROUNDING) - nearest**2) / 2
         order = np.argsort(-bounds)
         order = order[self._ids[order] != own_id]
-        # Where 64 bits might overflow unnoticed, Python's integers do the sums.
-        query = query.astype(object) if squares.max() >= 2.0**63 else query
+        # No partial sum of an inner product exceeds half of the two squared lengths.
+        kind = next(kind for kind, limit in _EXACT_BELOW.items() if squares.max() < limit)
+        vectors, query = self._converted(kind), query.astype(kind)
 
         ids = scores = np.zeros(0, np.int64)
         done, needed = 0, -np.inf
         while done < len(order) and bounds[order[done]] >= needed:
             batch = order[done : done + max(done // 2, _FIRST_BATCH)]
             done += len(batch)
-            exact = (self._vectors[batch] @ query).astype(np.int64)
-            ids = np.concatenate([ids, self._ids[batch[exact >= needed]]])
-            scores = np.concatenate([scores, exact[exact >= needed]])
+            exact = np.einsum("rd,d->r", vectors.take(batch, axis=0), query).astype(np.int64)
+            if not (entering := np.flatnonzero(exact >= needed)).size:
+                continue
+            ids = np.concatenate([ids, self._ids[batch[entering]]])
+            scores = np.concatenate([scores, exact[entering]])
             best = np.lexsort((ids, ~scores))[:k]
             ids, scores = ids[best], scores[best]
             needed = scores[-1] if len(scores) == k else needed

@@ -43,6 +43,16 @@ def test_elimination_is_exact_and_skips_other_clusters(spread, most_evaluated):
     assert table.evaluated <= most_evaluated * 30 * 2000
 
 
+@pytest.mark.parametrize("bits", [9, 10, 12, 24, 25, 27, 29])
+def test_scores_are_exact_at_every_magnitude(bits):
+    matrix = 2**bits + np.random.default_rng(bits).integers(-3, 4, (100, 8))
+    to_pivots = distances(matrix, choose_pivots(matrix, 4))
+    table, rows = PivotTable(np.arange(100), matrix, to_pivots), list(enumerate(matrix.tolist()))
+    for i in range(10):
+        found = zip(*table.search(i, matrix[i], to_pivots[i], 5))
+        assert list(found) == [row[2:] for row in brute_force(rows, [rows[i]], 5)]
+
+
 def test_shards_and_blocks_give_the_brute_force_result_with_many_ties(spark, as_if_large):
     matrix = np.random.default_rng(0).integers(-2, 3, (300, 4))
     matrix[::3] = matrix[0]
