@@ -49,7 +49,7 @@ class _Totals(NamedTuple):
 
     chars: int
     plain_chars: int
-    has_plain_headline: bool
+    has_plain_article: bool
 
 
 @dataclass(eq=False, slots=True)
@@ -219,7 +219,7 @@ class Page:
         totals = _Totals(
             sum(box.chars - box.link_chars for box in self._boxes),
             sum(box.chars - box.link_chars for box in plain),
-            any(map(_is_headline, plain)),
+            any(_is_headline(box) or box.element.tag == "article" for box in plain),
         )
         for box in reversed(self._boxes[1:]):
             if box.element.tag in ("main", "article") or _is_headline(box):
@@ -286,6 +286,7 @@ def _headed_by(headline: Box) -> Box | None:
     """The ``article`` around a headline, or else the nearest container with prose.
 
     A single paragraph decides nothing, as it may be the summary above a body that stands apart.
+    Nor does a headline in a box of its own or beside an ``article``, which may name the site.
     """
     around = [box for box in headline.upwards() if box.element.tag in CONTAINERS]
     if article := next((box for box in around if box.element.tag == "article"), None):
@@ -293,7 +294,9 @@ def _headed_by(headline: Box) -> Box | None:
     nearest = [box for box in around if box.paragraphs][:2]
     if not nearest or nearest[0].paragraphs < 2:
         return None
-    return max(nearest, key=lambda box: box.element.names_article)
+    headed = max(nearest, key=lambda box: box.element.names_article)
+    is_its_own = headed is around[0] or headed.element.bonus > 1
+    return headed if is_its_own and "article" not in headed.holds else None
 
 
 def _wraps_article(box: Box, page: _Totals) -> bool:
@@ -302,7 +305,7 @@ def _wraps_article(box: Box, page: _Totals) -> bool:
         return True
     if "h1" not in box.holds or box.element.tag in FURNITURE:
         return False
-    has_only_headline = not page.has_plain_headline and not box.element.is_masthead
+    has_only_headline = not page.has_plain_article and not box.element.is_masthead
     return 2 * box.chars > page.chars or has_only_headline and box.chars > page.plain_chars
 
 

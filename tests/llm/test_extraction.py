@@ -90,6 +90,20 @@ def test_the_headline_stays_with_a_body_in_another_box(html):
     assert article(html) == f"Title\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div><h1>Site</h1><article><h2>Title</h2>{BODY}</article><div class=q>{NOISE}</div>",
+        f"<div><div class=k><h1>Site</h1></div><div class=post><h2>Title</h2>{BODY}</div></div>",
+        f"<div class=sidebar><h1>Site</h1>{CHATTER}</div><article><h2>Title</h2>{BODY}</article>"
+        f"<footer>{CHATTER}</footer>",
+    ],
+    ids=["above an article", "in its own box", "in a sidebar"],
+)
+def test_the_headline_of_a_site_does_not_outrank_a_marked_article(html):
+    assert article(html) == f"Title\n{FIRST}\n{SECOND}"
+
+
 def test_a_section_about_comments_is_part_of_the_article():
     html = f"<article><h1>Title</h1><p>{FIRST}<section><h2>Comments</h2><p>{SECOND}</article>"
     assert article(html) == f"Title\n{FIRST}\nComments\n{SECOND}"
