@@ -16,80 +16,95 @@ from askmill.llm.batches import prepare_workers, whole_text
 from askmill.llm.markup import Box, Page
 from askmill.llm.urls import host_of
 from askmill.operators.joins import lookup
-from askmill.operators.ranking import top_per_group
 from askmill.sources.scratch import materialize
 
 _BALLOT = pa.list_(pa.struct({"path": pa.int64(), "is_best": pa.bool_()}))
-_ARTICLE = pa.struct({"text": pa.string(), "container": pa.string(), "by_consensus": pa.bool_()})
+_ARTICLE = pa.struct({"text": pa.string(), "container": pa.string()})
 
 
-def extract_main_text(pages: DataFrame, min_votes: int = 2, templates: int = 32) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars``, ``container`` and ``by_consensus`` for each row.
 
     The text is the article in the whole ``html``, one block per line, with character references
-    decoded and white space reduced. A path needs ``min_votes`` to win, and a host keeps the winners
-    of its most used ``templates``. A page that has none of these paths, or no host in its ``url``,
-    is extracted along its own best container, the first among equals.
+    decoded and white space reduced. A path needs ``min_votes`` to win, and a page follows the most
+    reliable of its host's winners that it has. A page that has none of them, or no host in its
+    ``url``, is extracted along its own best container, the first among equals.
 
     A null or empty page, or one of boilerplate only, gives an empty text. Repeated rows are
     repeated and vote each time, null ids and URLs stay null, and other columns are ignored.
     """
     prepare_workers(pages.sparkSession)
+    # Ids and URLs may be null or repeated, so a page is known by all that decides its path.
+    key = F.unhex(F.sha2(F.concat_ws("/", "host", "html"), 256))
     pages = pages.select(
         "page_id", "url", host_of("url").alias("host"), whole_text("html").alias("html")
-    )
-    winners = materialize(winning_paths(pages, min_votes, templates))
-    joined = lookup(pages, winners, "host", "left", spread_by=["page_id", "url"])
-    extract = F.arrow_udf(_articles, "text string, container string, by_consensus boolean")
-    return joined.withColumn("article", extract("html", "paths")).select(
+    ).withColumns({"key": key, "copy": F.xxhash64("page_id", "url")})
+    has_host = F.col("host") != ""
+    vote = F.arrow_udf(_ballots, "array<struct<path: bigint, is_best: boolean>>")
+    cast = pages.where(has_host).select("key", "copy", "host", vote("html").alias("ballot"))
+    ballots = materialize(cast).select("key", "copy", "host", F.inline("ballot"))
+    winners = materialize(winning_paths(ballots, min_votes))
+    exceptions = materialize(_unconfirmed_pages(ballots, winners))
+    joined = lookup(pages, exceptions, "key", "left", spread_by="copy")
+    extract = F.arrow_udf(_articles, "text string, container string")
+    return joined.withColumn("article", extract("html", "path")).select(
         "page_id",
         "url",
         "article.text",
         F.length("article.text").cast("bigint").alias("n_chars"),
         "article.container",
-        "article.by_consensus",
+        F.coalesce("has_winner", has_host, F.lit(False)).alias("by_consensus"),
     )
 
 
-def winning_paths(pages: DataFrame, min_votes: int, templates: int) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, those that won most reliably first."""
-    vote = F.arrow_udf(_ballots, "array<struct<path: bigint, is_best: boolean>>")
-    tally = (
-        pages.where(F.col("host") != "")
-        .select("host", F.inline(vote("html")))
+def winning_paths(ballots: DataFrame, min_votes: int) -> DataFrame:
+    """Every ``host`` and ``path`` that won, with its ``votes`` and their ``share`` of its pages."""
+    return (
+        ballots.where(F.col("is_best").isNotNull())
         .groupBy("host", "path")
         .agg(F.count_if("is_best").alias("votes"), F.count("*").alias("pages"))
-        .withColumn("share", F.col("votes") / F.col("pages"))
+        .select("host", "path", "votes", (F.col("votes") / F.col("pages")).alias("share"))
         .where((F.col("votes") >= min_votes) & (F.col("share") > 0.5))
     )
-    leading = top_per_group(tally, ["host"], [F.desc("votes"), "path"], templates)
-    ranked = F.sort_array(F.collect_list(F.struct("share", "votes", "path")), asc=False)
-    return leading.groupBy("host").agg(ranked["path"].alias("paths"))
+
+
+def _unconfirmed_pages(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``key`` of each page with the ``path`` of its most reliable winner, if it ``has_winner``.
+
+    Most pages voted for that very path and need no row, which often spares shuffling any HTML.
+    """
+    matched = lookup(
+        ballots, winners, ["host", "path"], "left", spread_by=["key", "copy"], exploded=True
+    )
+    merit = F.when(F.col("votes").isNotNull(), F.struct("share", "votes", "path", "is_best"))
+    return (
+        matched.groupBy("key")
+        .agg(F.max(merit).alias("winner"))
+        .where(~F.col("winner.is_best").eqNullSafe(True))
+        .select("key", "winner.path", F.col("winner").isNotNull().alias("has_winner"))
+    )
 
 
 def _ballots(htmls: pa.Array) -> pa.Array:
+    """The paths of each page. A page without text abstains, with ``is_best`` null throughout."""
     ballots = []
     for html in htmls:
         page = Page(html.as_py())
         best = page.best()
-        present = {box.path for box in page.containers} if best else ()
-        ballots.append([(path, path == best.path) for path in present])
+        present = {box.path for box in page.containers}
+        ballots.append([(path, path == best.path if best else None) for path in present])
     return pa.array(ballots, _BALLOT)
 
 
-def _articles(htmls: pa.Array, winners: pa.Array) -> pa.Array:
+def _articles(htmls: pa.Array, paths: pa.Array) -> pa.Array:
     articles = []
-    for html, paths in zip(htmls, winners):
+    for html, path in zip(htmls, paths):
         page = Page(html.as_py())
-        agreed = _along(page, paths.as_py() or [])
-        box = agreed or page.best()
-        articles.append((page.text(box), box.steps, box is agreed) if box else ("", None, False))
+        box = _along(page, path.as_py()) if path.is_valid else page.best()
+        articles.append((page.text(box), box.steps) if box else ("", None))
     return pa.array(articles, _ARTICLE)
 
 
-def _along(page: Page, paths: list[int]) -> Box | None:
-    """The best container on the first of the paths that the page has."""
-    for path in paths:
-        if boxes := [box for box in page.containers if box.path == path]:
-            return max(boxes, key=lambda box: box.score)
-    return None
+def _along(page: Page, path: int) -> Box:
+    """The best container on one of the page's paths."""
+    return max((box for box in page.containers if box.path == path), key=lambda box: box.score)

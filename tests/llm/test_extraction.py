@@ -168,6 +168,30 @@ def test_a_host_overrules_its_misleading_pages_for_each_template(spark, as_if_la
     ]
 
 
+def themed(theme, text):
+    name = "".join(chr(ord("a") + digit) for digit in divmod(theme, 26))
+    return f"<div><div class=k{name}><p>{text}</div></div><div class=zz><p>{NOISE}</div>"
+
+
+def test_every_template_of_a_host_keeps_its_consensus(spark, as_if_large):
+    texts = [prose(4, 200), prose(5, 200), "Short."] * 50
+    rows = [(i, f"http://a.test/{i}", themed(i // 3, text)) for i, text in enumerate(texts)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES))
+    assert rows_of(found.select("page_id", "text", "by_consensus")) == [
+        (i, text, True) for i, text in enumerate(texts)
+    ]
+
+
+def test_pages_with_the_same_id_and_url_follow_their_own_winners(spark):
+    long = prose(4, 200)
+    pages = [(themed(theme, text), text) for theme in (0, 1) for text in [long] * 3 + ["Hi."] * 2]
+    pages += [(themed(0, "").replace(NOISE, ""), "")] * 2
+    expected = [(text, True) for _, text in pages] + [(NOISE, False)]
+    rows = [(None, "http://a.test/", html) for html, _ in [*pages, (themed(2, "Hi."), NOISE)]]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES))
+    assert rows_of(found.select("text", "by_consensus")) == sorted(expected)
+
+
 def test_odd_rows(spark):
     lines = [prose(i, 20) for i in range(10_000)]
     rows = [(None, None, None), (1, "?", ""), (2, None, "<nav>menu</nav>"), (3, None, "🙂")]
