@@ -4,8 +4,9 @@ An item has leaked into a document that holds enough of its word shingles. MinHa
 similarity, which for a short item and a long document is near zero however much is contained. So
 items are partitioned by size, and each partition is probed with overlapping windows of twice its
 upper size. That bound turns the containment threshold into a similarity that MinHash can detect
-(after Zhu et al., "LSH Ensemble", 2016). Every candidate is then verified by its exact containment
-in the whole document, so nothing clean is reported.
+(after Zhu et al., "LSH Ensemble", 2016). The places in which signatures agree are counted over all
+windows of a document, so an item may be quoted in far-apart pieces. Every candidate is then
+verified by its exact containment in the whole document, so nothing clean is reported.
 
 Words are compared without case or punctuation. An item with fewer words than a shingle matches
 only a document of just those words. Null and wordless texts match nothing, on either side.
@@ -30,7 +31,7 @@ from askmill.sources.scratch import materialize, materialize_with
 
 NUM_HASHES = 128
 
-# The chance to miss an item that just reaches the threshold within one passage of its own length.
+# The chance to miss an item that just reaches the threshold, however its shingles are scattered.
 MISS_RATE = 1e-6
 
 _MULTIPLIERS = np.random.default_rng(0).integers(1 << 32, size=NUM_HASHES, dtype=np.uint32) | 1
@@ -117,13 +118,10 @@ class ContainmentIndex:
         return Ragged.from_owners(found, rows[leaked], len(texts)).to_arrow()
 
     def _candidates(self, shingles: Ragged) -> np.ndarray:
-        """The distinct pairs of a text and an item that agree in some window, sorted by text."""
+        """The distinct pairs of a text and an item that agree in enough places, sorted by text."""
         pairs = [np.zeros((2, 0), np.int64)]
         for stride, owners, signatures in _windows(shingles, sorted(self._partitions)):
-            for start in range(0, len(owners), _WINDOWS_PER_PROBE):
-                probe = signatures[start : start + _WINDOWS_PER_PROBE]
-                windows, items = self._partitions[stride].probe(probe)
-                pairs.append(np.stack([owners[start + windows], items]))
+            pairs.extend(self._partitions[stride].probe(owners, signatures))
         return np.unique(np.hstack(pairs), axis=1)
 
 
@@ -136,15 +134,22 @@ class _Partition:
         minima = [np.minimum.reduceat(short * each, own.offsets[:-1]) for each in _MULTIPLIERS]
         self._items, self._index = items, HashIndex(_keys(np.stack(minima, axis=1)))
         shared = containment.threshold * own.sizes.min()
-        self._votes_needed = _votes_needed(shared / (2 * size + own.sizes.min() - shared))
-
-    def probe(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows and items whose signatures agree in enough places."""
-        probes, keys = self._index.find(_keys(signatures))
-        pairs = probes // NUM_HASHES * len(self._items) + keys // NUM_HASHES
-        pairs, votes = np.unique(pairs, return_counts=True)
-        windows, members = np.divmod(pairs[votes >= self._votes_needed], len(self._items))
-        return windows, self._items[members]
+        # A place agrees if a shared shingle is the least of the item and of a window around it. At
+        # worst, that window holds no other shingle of the item.
+        self._votes_needed = _votes_needed(shared / (2 * size + own.sizes.min() - 1))
+
+    def probe(self, owners: np.ndarray, signatures: np.ndarray) -> Iterator[np.ndarray]:
+        """The texts and items that agree in enough distinct places, each in any of the windows."""
+        places, carried = len(self._items) * NUM_HASHES, np.zeros(0, np.int64)
+        for start in range(0, len(owners), _WINDOWS_PER_PROBE):
+            stop = min(start + _WINDOWS_PER_PROBE, len(owners))
+            probes, keys = self._index.find(_keys(signatures[start:stop]))
+            agreed = np.union1d(carried, owners[start + probes // NUM_HASHES] * places + keys)
+            pairs, votes = np.unique(agreed // NUM_HASHES, return_counts=True)
+            texts, members = np.divmod(pairs[votes >= self._votes_needed], len(self._items))
+            yield np.stack([texts, self._items[members]])
+            # Only the last text can have more windows in the next probe.
+            carried = agreed[agreed >= owners[stop - 1] * places]
 
 
 def _windows(shingles: Ragged, strides: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -38,6 +38,21 @@ def test_the_index_finds_what_brute_force_finds(threshold):
         assert [tuple(leak.values()) for leak in leaks] == expected
 
 
+@pytest.mark.parametrize("windows_per_probe", [3, 512])
+@pytest.mark.parametrize(
+    ("starts", "length"), [(range(0, 133, 19), 19), (range(104), 5)], ids=["pieces", "shingles"]
+)
+def test_an_item_quoted_in_far_apart_pieces_is_found(starts, length, windows_per_probe):
+    # The items, and the texts that quote them in pieces, are made up for the test.
+    tests = [words(i, 133) for i in range(40)]
+    gap = f" {passage(1000, 600)} "
+    texts = [gap.join(" ".join(test[at : at + length]) for at in starts) for test in tests]
+    index = ContainmentIndex(pa.array(range(40)), texts_of(*map(" ".join, tests)), Containment())
+    with mock.patch.object(decontamination, "_WINDOWS_PER_PROBE", windows_per_probe):
+        found = index.leaks(texts_of(*texts)).to_pylist()
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[i] for i in range(40)]
+
+
 ITEM = "a b c d e f g h i j k l m n"
 BENCHMARK = [(1, ITEM), (1, ITEM), (2, "yes"), (3, None), (4, "?"), (None, passage(1, 80))]
 ROWS = [
