@@ -113,6 +113,22 @@ def largest_task_share(result):
     return max(tasks.values()) / tasks.total()
 
 
+def shuffled_rows(result):
+    """The rows that all shuffles write while the result is computed from its stored steps."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children, metric = node.children(), node.metrics().get("shuffleRecordsWritten")
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
