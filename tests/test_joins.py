@@ -103,3 +103,12 @@ def test_a_filter_of_fixed_size_loses_no_match_and_passes_few_strangers(spark, m
     wanted = spark.range(-5000, 5000, 20)
     passed = set(rows_of(likely_in(spark.range(-5000, 5000), wanted, "id")))
     assert set(rows_of(wanted)) <= passed and len(passed) < 800
+
+
+@pytest.mark.parametrize("how", KINDS)
+def test_more_rows_are_joined_in_more_tasks(spark, table, as_if_large, monkeypatch, how):
+    monkeypatch.setattr("askmill.operators.sizes.ROWS_PER_TASK", 40)
+    rows = spark.range(6000).withColumn("key", F.col("id"))
+    joined = lookup(rows, table, "key", how, spread_by="id")
+    assert largest_task_share(joined) < 1 / 40
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
