@@ -1,10 +1,12 @@
 """PageRank against a dense matrix, and components against merging sets."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from askmill.operators import graphs
 from askmill.operators.graphs import connected_components, pagerank
 from tests.support import frame, rows_of
 
@@ -33,3 +35,11 @@ def test_components_of_a_chain_a_star_and_scattered_pairs(spark):
         groups |= dict.fromkeys(merged, merged)
     found = connected_components(spark.range(650), frame(spark, edges, "source", "target"))
     assert rows_of(found) == [(node, min(group), len(group)) for node, group in groups.items()]
+
+
+def test_edges_of_nodes_that_gain_nothing_are_joined_once(spark):
+    edges = [(source, target) for source in range(100) for target in range(3) if source != target]
+    with mock.patch.object(graphs, "lookup", wraps=graphs.lookup) as lookup:
+        ranked = pagerank(spark.range(100), frame(spark, edges, "source", "target"), 2, 0.85)
+    assert sum(score for _, score in rows_of(ranked)) == pytest.approx(1)
+    assert sum(call.args[0].count() for call in lookup.call_args_list) < 1.1 * len(edges)

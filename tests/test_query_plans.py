@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest import mock
 
 import pytest
 
@@ -141,3 +142,9 @@ def broadcast_columns(result):
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return re.findall(r"BroadcastExchange\nInput (.*)", text.getvalue())
+
+
+def test_links_are_counted_without_another_shuffle(spark, large_forum, as_if_large, written):
+    with mock.patch("askmill.operators.sizes.ROWS_PER_TASK", 400):
+        JOBS["user_influence"](spark, large_forum, iterations=1)
+    assert not re.search(r"hashpartitioning\(source#\w+, target", plan_of(written[0]))
