@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from askmill.operators import similarity
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, shuffled_rows
 
 
 def all_pairs(members, n):
@@ -65,3 +65,11 @@ def test_many_heavy_users_are_compared_a_word_at_a_time(spark, heavy_users, word
     assert rows_of(found) == in_order(all_pairs(members, 5))
     _, _, bitmaps, _ = improve.call_args.args
     assert bitmaps.count() <= words * len(items)
+
+
+def test_pairs_of_light_users_are_not_shuffled_one_by_one(spark):
+    dice, users, liked = random.Random(9), 10, 150
+    members = [(item, user) for user in range(users) for item in dice.sample(range(900), liked)]
+    found = similarity.most_similar(frame(spark, members, "item", "user"), 3)
+    assert shuffled_rows(found) < users * liked * (liked - 1) / 2 / 3
+    assert rows_of(found) == in_order(all_pairs(members, 3))
