@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from askmill.llm.batches import map_text, struct_of
-from askmill.llm.sampling import SampleSize, draw_sample
+from askmill.llm.sampling import Sample, SampleSize, fit_on_sample
 from askmill.llm.subwords import SubwordModel, Training, pace_by_frequency, train
 
 UNDETERMINED = "und"
@@ -46,7 +47,10 @@ class LanguageIdentifier:
         ``confidence``, or less if that would reject over ``max_loss`` of the right predictions.
         The one for familiarity is half of what all but ``max_loss`` of them reach.
         """
-        sample = draw_sample(docs, "lang", sample_size)
+        return fit_on_sample(partial(cls._learn, confidence, max_loss), docs, "lang", sample_size)
+
+    @classmethod
+    def _learn(cls, confidence: float, max_loss: float, sample: Sample) -> LanguageIdentifier:
         if not sample.texts:
             return cls(None)
         model, held_back = train(sample, _TRAINING)

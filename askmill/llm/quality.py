@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from askmill.llm.batches import map_text
 from askmill.llm.fitting import logistic_loss, minimize
 from askmill.llm.rows import packed
-from askmill.llm.sampling import SampleSize, draw_sample
+from askmill.llm.sampling import Sample, SampleSize, fit_on_sample
 from askmill.llm.text_statistics import text_statistics
 from askmill.operators.joins import lookup
 from askmill.sources.scratch import materialize, materialize_with
@@ -48,7 +48,10 @@ class TextClassifier:
         Without examples of both, no text is evidence for either, and even odds are assumed.
         """
         rated = labels.where(F.col("quality").isin(0, 1))
-        sample = draw_sample(docs, "quality", sample_size, rated)
+        return fit_on_sample(cls._learn, docs, "quality", sample_size, rated)
+
+    @classmethod
+    def _learn(cls, sample: Sample) -> TextClassifier:
         statistics = np.vstack([text_statistics(piece) for piece in sample.pieces()])
         if len(sample.labels) < 2:
             width = statistics.shape[1]

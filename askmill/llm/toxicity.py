@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.llm.batches import map_text
-from askmill.llm.sampling import SampleSize, draw_sample
+from askmill.llm.sampling import Sample, SampleSize, fit_on_sample
 from askmill.llm.subwords import SubwordModel, Training, pace_by_markers, train
 
 # A few insults make a text toxic whether it has twenty words or two thousand.
@@ -31,7 +31,11 @@ class ToxicityScorer:
 
         Toxic texts are rare, so they get up to half of the sample; calibration undoes that.
         """
-        sample = draw_sample(docs, "toxic", sample_size, labels.where(F.col("toxic").isin(0, 1)))
+        rated = labels.where(F.col("toxic").isin(0, 1))
+        return fit_on_sample(cls._learn, docs, "toxic", sample_size, rated)
+
+    @classmethod
+    def _learn(cls, sample: Sample) -> ToxicityScorer:
         return cls(train(sample, _TRAINING)[0] if 1 in sample.labels else None)
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:

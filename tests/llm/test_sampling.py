@@ -1,8 +1,12 @@
+import tracemalloc
 from collections import Counter
 
 import pytest
 
+from askmill.llm.language import LanguageIdentifier
+from askmill.llm.quality import TextClassifier
 from askmill.llm.sampling import SampleSize, draw_sample
+from askmill.llm.toxicity import ToxicityScorer
 from tests.llm.corpus import documents, prose
 
 ROWS = [(i, prose(i, 20), "rare" if i < 30 else "common") for i in range(600)]
@@ -28,3 +32,32 @@ def test_ids_order_copies_and_nulls_make_no_difference(spark):
         draw_sample(documents(spark, rows), "lang", SampleSize(rows=50)) for rows in (ROWS, others)
     )
     assert first.texts == second.texts
+
+
+def test_a_sample_is_empty_if_no_text_fits(spark):
+    sample = draw_sample(documents(spark, ROWS), "lang", SampleSize(text_bytes=5))
+    assert sample.texts == [] and sample.labels == []
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [lambda docs, _: LanguageIdentifier.fit(docs), TextClassifier.fit, ToxicityScorer.fit],
+    ids=["language", "quality", "toxicity"],
+)
+def test_fitting_on_longer_texts_takes_no_more_memory_in_the_submitting_process(spark, fit):
+    short = documents(spark, ROWS[:60])
+    labels = short.selectExpr("doc_id", "doc_id % 2 AS quality", "doc_id % 2 AS toxic")
+
+    def peak_bytes(repeats):
+        docs = short.selectExpr("doc_id", "lang", f"repeat(text || ' ', {repeats}) AS text")
+        tracemalloc.start()
+        try:
+            fit(docs, labels)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    # The first fit also pays for imports.
+    fit(short, labels)
+    text_bytes = 500 * sum(len(text) for _, text, _ in ROWS[:60])
+    assert peak_bytes(500) - peak_bytes(1) < text_bytes / 4
